@@ -10,11 +10,13 @@ observed pairs plus a small "pool" of unobserved candidates:
   neighbours need padding, from the K+1 highest product ids.
 * hybrid: every seed ranks its observed pairs plus the first K+1 products by
   (frequency, id) descending; any other unobserved candidate scores lower than all of them.
+  With lam = 1 the popularity term vanishes and hybrid pads like gc.
 * pmi: observed pairs can score below 0 and then rank after unobserved ones. A seed with
   fewer than K positive pairs takes the K+1+d highest ids, d being its negative pairs.
 
-Pools of K+1 rows are broadcast (their size is bounded by K). Deeper pmi pools use a
-numbering of the whole catalogue computed in parallel. The top-K window is planned with a
+Pools of K+1 rows are broadcast (their size is bounded by K). A deep pmi pool is
+broadcast only while its measured depth stays under a fixed limit; beyond it the
+catalogue is numbered in parallel and joined on the slot. The top-K window is planned with a
 partial limit before the shuffle, so a seed paired with every product sends at most K
 rows per map task.
 """
@@ -31,6 +33,9 @@ from cartwise.operators.numbering import first_rows, number_rows
 
 LIST_COLUMNS = ("item_id", "recommended_id", "rank_item", "rank_score")
 
+# Largest padding pool taken with one ordered limit and broadcast (ids of 8 bytes each).
+POOL_BROADCAST_LIMIT = 100_000
+
 
 def rank_candidates(cands: DataFrame, k: int) -> DataFrame:
     """Keep the k best (item_id, recommended_id, score) rows per seed, numbered 1..k."""
@@ -78,7 +83,7 @@ def _padding(co: Cooccurrence, model: str, scored: DataFrame, p: Params, all_see
     stats = _seed_stats(scored)
     catalogue = co.freq.select(F.col("product_id").alias("recommended_id"), F.col("freq").alias("f_j"))
 
-    if model == "hybrid":
+    if model == "hybrid" and (1 - p.lam) != 0:
         pool = first_rows(catalogue, [F.desc("f_j"), F.desc("recommended_id")], k + 1, "slot")
         pool = pool.select("slot", "recommended_id", rank_base("hybrid", co.f_max, p).alias("score"))
         seeds = co.freq.select(F.col("product_id").alias("item_id"), F.lit(k + 1).alias("n_slots"))
@@ -95,17 +100,25 @@ def _padding(co: Cooccurrence, model: str, scored: DataFrame, p: Params, all_see
             seeds = stats.filter(F.col("deg") < k)
         return _pad_from_pool(seeds.select("item_id", F.lit(k + 1).alias("n_slots")), pool, observed)
 
-    # pmi: a seed with fewer than k positive pairs needs k+1+d zero candidates' worth of ids.
+    # pmi: a seed with fewer than k positive pairs needs the k+1+d highest ids, d being
+    # its negative pairs. The deepest pool decides the plan: up to POOL_BROADCAST_LIMIT ids
+    # are taken in one ordered limit and broadcast; beyond that the catalogue is numbered
+    # in parallel and joined on the slot.
     needy = stats.filter(F.col("n_pos") < k).select(
-        "item_id", (F.lit(k + 1) + F.col("n_neg")).cast("int").alias("depth")
+        "item_id", (F.lit(k + 1) + F.col("n_neg")).cast("int").alias("n_slots")
     )
+    deepest = needy.agg(F.max("n_slots")).first()[0] or 0
+    if deepest <= POOL_BROADCAST_LIMIT:
+        pool = first_rows(catalogue.select("recommended_id"), [F.desc("recommended_id")], max(deepest, 1), "slot")
+        pool = pool.select("slot", "recommended_id", F.lit(0.0).alias("score"))
+        return _pad_from_pool(needy, pool, observed)
     shallow = _pad_from_pool(
-        needy.select("item_id", F.least(F.col("depth"), F.lit(k + 1)).alias("n_slots")), pool, observed
+        needy.select("item_id", F.least(F.col("n_slots"), F.lit(k + 1)).alias("n_slots")), pool, observed
     )
-    deep_seeds = needy.filter(F.col("depth") > k + 1)
+    deep_seeds = needy.filter(F.col("n_slots") > k + 1)
     numbered = number_rows(catalogue.select("recommended_id"), [F.desc("recommended_id")], "slot")
     deep_slots = deep_seeds.select(
-        "item_id", F.explode(F.sequence(F.lit(k + 2), F.col("depth"))).alias("slot")
+        "item_id", F.explode(F.sequence(F.lit(k + 2), F.col("n_slots"))).alias("slot")
     )
     deep_rows = deep_slots.join(numbered.filter(F.col("slot") > k + 1), "slot").filter(
         F.col("item_id") != F.col("recommended_id")

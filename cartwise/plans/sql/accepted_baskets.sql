@@ -1,5 +1,3 @@
--- Shared definitions: accepted order lines, binary baskets, N, item frequencies and
--- dense pair counts over the whole catalogue (catalogue x catalogue, unobserved pairs 0).
 ol AS (
     SELECT DISTINCT l.order_id, l.product_id, l.product_qty AS prod_qty,
            COALESCE(h.customer_id, l.customer_id) AS customer_id,
