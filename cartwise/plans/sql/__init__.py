@@ -1,7 +1,9 @@
 """DuckDB SQL stating the expected result of jobs, used to test them.
 
 Each `<job>.sql` file holds the job's final common table expressions and SELECT; it is
-prefixed with the shared definitions of `accepted_baskets.sql`. The statements read the
+prefixed with the shared definitions of `accepted_baskets.sql`. A first line
+`-- train_filter: <condition>` restricts the lines the models are trained on (all
+accepted lines by default). The statements read the
 tables order_product_lookup, order_stats and product_meta_lookup, and score pairs densely
 (catalogue x catalogue), independently of the sparse Spark plans.
 """
@@ -19,7 +21,14 @@ def _read(name: str) -> str:
 
 def statement(name: str) -> str:
     """The complete SQL statement of job `name`."""
-    return "WITH " + _read(SHARED).rstrip() + ",\n" + _read(name)
+    body = _read(name)
+    train_filter = "TRUE"
+    first, _, rest = body.partition("\n")
+    if first.startswith("-- train_filter:"):
+        train_filter = first.split(":", 1)[1].strip()
+        body = rest
+    shared = _read(SHARED).rstrip().replace("{train_filter}", train_filter)
+    return "WITH " + shared + ",\n" + body
 
 
 def names() -> list[str]:
