@@ -96,23 +96,44 @@ class Cooccurrence:
     freq    (product_id, freq), the catalogue: every product in a basket
     edges   (item_id, recommended_id, co_count, f_i, f_j), observed ordered pairs, no self pairs
     n       N as a scalar column; f_max the largest frequency; p the catalogue size
+
+    The scalars are scalar subqueries, built once so that a plan using them many times
+    runs each subquery once; `with_totals` replaces them with their computed values.
     """
 
     baskets: DataFrame
     freq: DataFrame
     edges: DataFrame
+    totals: dict | None = None
+
+    def __post_init__(self) -> None:
+        self._scalars: dict[str, Column] = {}
+
+    def _scalar(self, name: str, build) -> Column:
+        if self.totals is not None:
+            return F.lit(self.totals[name])
+        if name not in self._scalars:
+            self._scalars[name] = build()
+        return self._scalars[name]
 
     @property
     def n(self) -> Column:
-        return n_orders(self.baskets)
+        return self._scalar("n", lambda: n_orders(self.baskets))
 
     @property
     def f_max(self) -> Column:
-        return self.freq.select(F.max("freq")).scalar()
+        return self._scalar("f_max", lambda: self.freq.select(F.max("freq")).scalar())
 
     @property
     def p(self) -> Column:
-        return self.freq.select(F.count(F.lit(1))).scalar()
+        return self._scalar("p", lambda: self.freq.select(F.count(F.lit(1))).scalar())
+
+    def with_totals(self) -> "Cooccurrence":
+        """The same tables with N, f_max and P computed now (three single aggregates)."""
+        n = self.baskets.agg(F.countDistinct("order_id").alias("n")).first()["n"]
+        row = self.freq.agg(F.max("freq").alias("f_max"), F.count(F.lit(1)).alias("p")).first()
+        totals = {"n": int(n), "f_max": int(row["f_max"] or 0), "p": int(row["p"])}
+        return Cooccurrence(self.baskets, self.freq, self.edges, totals)
 
 
 def cooccurrence(baskets_df: DataFrame) -> Cooccurrence:
@@ -122,9 +143,12 @@ def cooccurrence(baskets_df: DataFrame) -> Cooccurrence:
     carries f_i and f_j without two extra shuffles of the (much larger) pair table.
     """
     freq = item_frequency(baskets_df)
-    bf = baskets_df.join(freq, "product_id")
-    edges = mirror_pairs(unordered_pair_counts(bf))
-    return Cooccurrence(baskets=baskets_df, freq=freq, edges=edges)
+    return Cooccurrence(baskets=baskets_df, freq=freq, edges=cooccurrence_edges(baskets_df, freq))
+
+
+def cooccurrence_edges(baskets_df: DataFrame, freq: DataFrame) -> DataFrame:
+    """(item_id, recommended_id, co_count, f_i, f_j) for every observed ordered pair."""
+    return mirror_pairs(unordered_pair_counts(baskets_df.join(freq, "product_id")))
 
 
 def pair_counts(co: Cooccurrence) -> DataFrame:

@@ -38,11 +38,11 @@ POOL_BROADCAST_LIMIT = 100_000
 
 
 def rank_candidates(cands: DataFrame, k: int) -> DataFrame:
-    """Keep the k best (item_id, recommended_id, score) rows per seed, numbered 1..k."""
-    w = Window.partitionBy("item_id").orderBy(F.desc("score"), F.desc("recommended_id"))
+    """Keep the k best (model, item_id, recommended_id, score) rows per model and seed."""
+    w = Window.partitionBy("model", "item_id").orderBy(F.desc("score"), F.desc("recommended_id"))
     ranked = cands.withColumn("rank_item", F.row_number().over(w)).filter(F.col("rank_item") <= k)
     return ranked.select(
-        "item_id", "recommended_id", F.col("rank_item").cast("int").alias("rank_item"),
+        "model", "item_id", "recommended_id", F.col("rank_item").cast("int").alias("rank_item"),
         F.col("score").alias("rank_score"),
     )
 
@@ -50,9 +50,10 @@ def rank_candidates(cands: DataFrame, k: int) -> DataFrame:
 def keep_eligible(lists: DataFrame, threshold: float) -> DataFrame:
     """Keep the lists whose best entry scores strictly above `threshold`.
 
-    Applied after the top-K cut, so the window sees at most K rows per seed.
+    Applied after the top-K cut, so the window sees at most K rows per seed and needs no
+    further shuffle.
     """
-    best = F.max("rank_score").over(Window.partitionBy("item_id"))
+    best = F.max("rank_score").over(Window.partitionBy("model", "item_id"))
     return lists.withColumn("_best", best).filter(F.col("_best") > F.lit(float(threshold))).drop("_best")
 
 
@@ -69,57 +70,38 @@ def _pad_from_pool(seeds: DataFrame, pool: DataFrame, observed: DataFrame) -> Da
     return rows.join(seen, ["item_id", "recommended_id"], "left_anti").select("item_id", "recommended_id", "score")
 
 
-def _seed_stats(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("deg"),
-        F.sum(F.when(F.col("score") > 0, 1).otherwise(0)).alias("n_pos"),
-        F.sum(F.when(F.col("score") < 0, 1).otherwise(0)).alias("n_neg"),
-    )
+def _for_models(df: DataFrame, models: list[str]) -> DataFrame:
+    """The same candidate rows for several models (a bounded fan-out by model name)."""
+    return df.select(F.explode(F.array(*[F.lit(m) for m in models])).alias("model"), "item_id", "recommended_id", "score")
 
 
-def _padding(co: Cooccurrence, model: str, scored: DataFrame, p: Params, all_seeds: bool) -> DataFrame:
-    k = p.k
-    observed = scored.select("item_id", "recommended_id")
-    stats = _seed_stats(scored)
-    catalogue = co.freq.select(F.col("product_id").alias("recommended_id"), F.col("freq").alias("f_j"))
+def _id_pool(catalogue: DataFrame, n: int) -> DataFrame:
+    pool = first_rows(catalogue.select("recommended_id"), [F.desc("recommended_id")], n, "slot")
+    return pool.select("slot", "recommended_id", F.lit(0.0).alias("score"))
 
-    if model == "hybrid" and (1 - p.lam) != 0:
-        pool = first_rows(catalogue, [F.desc("f_j"), F.desc("recommended_id")], k + 1, "slot")
-        pool = pool.select("slot", "recommended_id", rank_base("hybrid", co.f_max, p).alias("score"))
-        seeds = co.freq.select(F.col("product_id").alias("item_id"), F.lit(k + 1).alias("n_slots"))
-        return _pad_from_pool(seeds, pool, observed)
 
-    pool = first_rows(catalogue.select("recommended_id"), [F.desc("recommended_id")], k + 1, "slot")
-    pool = pool.select("slot", "recommended_id", F.lit(0.0).alias("score"))
-
-    if model != "pmi":
-        if all_seeds:
-            seeds = co.freq.select(F.col("product_id").alias("item_id")).join(stats, "item_id", "left")
-            seeds = seeds.filter(F.coalesce(F.col("deg"), F.lit(0)) < k)
-        else:
-            seeds = stats.filter(F.col("deg") < k)
-        return _pad_from_pool(seeds.select("item_id", F.lit(k + 1).alias("n_slots")), pool, observed)
-
-    # pmi: a seed with fewer than k positive pairs needs the k+1+d highest ids, d being
-    # its negative pairs. The deepest pool decides the plan: up to POOL_BROADCAST_LIMIT ids
-    # are taken in one ordered limit and broadcast; beyond that the catalogue is numbered
-    # in parallel and joined on the slot.
+def _pmi_padding(catalogue: DataFrame, scored: DataFrame, observed: DataFrame, k: int) -> DataFrame:
+    """pmi: a seed with fewer than k positive pairs needs the k+1+d highest ids, d being
+    its negative pairs. The deepest pool decides the plan: up to POOL_BROADCAST_LIMIT ids
+    are taken in one ordered limit and broadcast; beyond that the catalogue is numbered in
+    parallel and joined on the slot."""
+    stats = scored.groupBy("item_id").agg(
+        F.sum(F.when(F.col("score") > 0, 1).otherwise(0)).alias("n_pos"),
+        F.sum(F.when(F.col("score") < 0, 1).otherwise(0)).alias("n_neg"),
+    )
     needy = stats.filter(F.col("n_pos") < k).select(
         "item_id", (F.lit(k + 1) + F.col("n_neg")).cast("int").alias("n_slots")
     )
     deepest = needy.agg(F.max("n_slots")).first()[0] or 0
     if deepest <= POOL_BROADCAST_LIMIT:
-        pool = first_rows(catalogue.select("recommended_id"), [F.desc("recommended_id")], max(deepest, 1), "slot")
-        pool = pool.select("slot", "recommended_id", F.lit(0.0).alias("score"))
-        return _pad_from_pool(needy, pool, observed)
+        return _pad_from_pool(needy, _id_pool(catalogue, max(deepest, 1)), observed)
     shallow = _pad_from_pool(
-        needy.select("item_id", F.least(F.col("n_slots"), F.lit(k + 1)).alias("n_slots")), pool, observed
+        needy.select("item_id", F.least(F.col("n_slots"), F.lit(k + 1)).alias("n_slots")),
+        _id_pool(catalogue, k + 1), observed,
     )
     deep_seeds = needy.filter(F.col("n_slots") > k + 1)
     numbered = number_rows(catalogue.select("recommended_id"), [F.desc("recommended_id")], "slot")
-    deep_slots = deep_seeds.select(
-        "item_id", F.explode(F.sequence(F.lit(k + 2), F.col("n_slots"))).alias("slot")
-    )
+    deep_slots = deep_seeds.select("item_id", F.explode(F.sequence(F.lit(k + 2), F.col("n_slots"))).alias("slot"))
     deep_rows = deep_slots.join(numbered.filter(F.col("slot") > k + 1), "slot").filter(
         F.col("item_id") != F.col("recommended_id")
     )
@@ -130,26 +112,63 @@ def _padding(co: Cooccurrence, model: str, scored: DataFrame, p: Params, all_see
     return shallow.unionByName(deep)
 
 
-def model_lists(co: Cooccurrence, model: str, p: Params = Params(), thresholded: bool = True) -> DataFrame:
-    """(item_id, recommended_id, rank_item, rank_score): the top-K list of each seed.
+def all_model_lists(
+    co: Cooccurrence, p: Params = Params(), models: tuple[str, ...] = MODELS, thresholded: bool = True
+) -> DataFrame:
+    """(model, item_id, recommended_id, rank_item, rank_score): top-K lists of several models.
 
+    All models are ranked in one window keyed by (model, seed): every observed pair fans
+    out into one scored row per model, padding rows shared by several models are built
+    once, and the top-K cut runs as one partial limit before one shuffle.
     With `thresholded`, a seed keeps its list only if its best candidate scores above
     p.threshold; otherwise every catalogue product gets a list.
     """
-    check_model(model)
-    scored = co.edges.select("item_id", "recommended_id", rank_score(model, co.n, co.f_max, p).alias("score"))
-    pad = _padding(co, model, scored, p, all_seeds=not thresholded)
-    lists = rank_candidates(scored.unionByName(pad), p.k)
-    return keep_eligible(lists, p.threshold) if thresholded else lists
-
-
-def all_model_lists(co: Cooccurrence, p: Params = Params(), models: tuple[str, ...] = MODELS) -> DataFrame:
-    """(model, item_id, recommended_id, rank_item, rank_score) for several models at once."""
-    out = None
-    for m in models:
-        lists = model_lists(co, m, p).select(F.lit(m).alias("model"), *LIST_COLUMNS)
-        out = lists if out is None else out.unionByName(lists)
-    return out
+    models = tuple(check_model(m) for m in models)
+    k = p.k
+    catalogue = co.freq.select(F.col("product_id").alias("recommended_id"), F.col("freq").alias("f_j"))
+    observed = co.edges.select("item_id", "recommended_id")
+    scored = co.edges.select(
+        "item_id", "recommended_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(m).alias("model"), rank_score(m, co.n, co.f_max, p).alias("score")) for m in models
+        ])).alias("s"),
+    ).select("s.model", "item_id", "recommended_id", "s.score")
+    parts = [scored]
+
+    # Observed pairs score above 0 here, so only seeds with fewer than k neighbours pad,
+    # from the k+1 highest ids.
+    popularity_free = [m for m in models if m in ("co", "cos", "gc", "lift") or (m == "hybrid" and p.lam == 1)]
+    if popularity_free:
+        degree = observed.groupBy("item_id").agg(F.count(F.lit(1)).alias("deg"))
+        if thresholded:
+            seeds = degree.filter(F.col("deg") < k)
+        else:
+            seeds = co.freq.select(F.col("product_id").alias("item_id")).join(degree, "item_id", "left")
+            seeds = seeds.filter(F.coalesce(F.col("deg"), F.lit(0)) < k)
+        pad = _pad_from_pool(seeds.select("item_id", F.lit(k + 1).alias("n_slots")), _id_pool(catalogue, k + 1), observed)
+        parts.append(_for_models(pad, popularity_free))
+
+    if "hybrid" in models and p.lam != 1:
+        pool = first_rows(catalogue, [F.desc("f_j"), F.desc("recommended_id")], k + 1, "slot")
+        pool = pool.select("slot", "recommended_id", rank_base("hybrid", co.f_max, p).alias("score"))
+        seeds = co.freq.select(F.col("product_id").alias("item_id"), F.lit(k + 1).alias("n_slots"))
+        parts.append(_for_models(_pad_from_pool(seeds, pool, observed), ["hybrid"]))
+
+    if "pmi" in models:
+        pmi_scored = scored.filter(F.col("model") == "pmi").select("item_id", "recommended_id", "score")
+        parts.append(_for_models(_pmi_padding(catalogue, pmi_scored, observed, k), ["pmi"]))
+
+    cands = parts[0]
+    for part in parts[1:]:
+        cands = cands.unionByName(part)
+    lists = rank_candidates(cands, k)
+    lists = keep_eligible(lists, p.threshold) if thresholded else lists
+    return lists.select("model", *LIST_COLUMNS)
+
+
+def model_lists(co: Cooccurrence, model: str, p: Params = Params(), thresholded: bool = True) -> DataFrame:
+    """(item_id, recommended_id, rank_item, rank_score): the top-K list of each seed."""
+    return all_model_lists(co, p, (check_model(model),), thresholded).select(*LIST_COLUMNS)
 
 
 def eligible_seeds(lists: DataFrame) -> DataFrame:

@@ -20,13 +20,13 @@ from cartwise.operators.baskets import baskets, cooccurrence
 from cartwise.plans.export import ModelArtifacts
 from cartwise.plans.inputs import accepted_lines, shared_cooccurrence
 from cartwise.plans.training import train_recommenders
-from cartwise.session import scratch_path
+from cartwise.session import materialize, scratch_path
 from cartwise.sources import store
 
 
 def _in_sample(spark: SparkSession, root: str, params: Params = Params()):
     co = shared_cooccurrence(baskets(accepted_lines(spark, root)), persist=True)
-    return R.all_model_lists(co, params), co.baskets
+    return materialize(R.all_model_lists(co, params)), co.baskets
 
 
 def eval_cases(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def compare_models(spark: SparkSession, root: str, params: Params = Params()) ->
 def compare_models_since(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF, params: Params = Params()) -> DataFrame:
     """The four metrics on baskets rebuilt from lines at or after the cutoff."""
     ol = accepted_lines(spark, root)
-    lists = R.all_model_lists(shared_cooccurrence(baskets(ol), persist=True), params)
+    lists = materialize(R.all_model_lists(shared_cooccurrence(baskets(ol), persist=True), params))
     return E.compare_models(lists, baskets(L.lines_since(ol, cutoff)), params.k)
 
 
@@ -119,7 +119,7 @@ def _split(spark: SparkSession, root: str, cutoff: str):
 def time_split_backtest(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF, params: Params = Params()) -> DataFrame:
     """Six models trained before the cutoff, measured on baskets after it."""
     co, test = _split(spark, root, cutoff)
-    lists = R.all_model_lists(co, params)
+    lists = materialize(R.all_model_lists(co, params))
     return E.compare_models(lists, test, params.k)
 
 
@@ -142,7 +142,7 @@ def monthly_backtest(
     for start, end in zip(starts[:-1], starts[1:]):
         co = shared_cooccurrence(baskets(L.lines_before(ol, f"{start} 00:00:00")), persist=True)
         test = baskets(L.lines_between(ol, f"{start} 00:00:00", f"{end} 00:00:00"))
-        lists = R.all_model_lists(co, params)
+        lists = materialize(R.all_model_lists(co, params))
         fold = E.compare_models(lists, test, params.k).select(F.lit(start).cast("date").alias("fold_start"), "*")
         out = fold if out is None else out.unionByName(fold)
     return out
@@ -177,7 +177,7 @@ def parameter_grid_eval(
 def metrics_by_k(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF, ks=tuple(range(1, 11))) -> DataFrame:
     """The four metrics for list lengths 1..10 on the time-split holdout."""
     co, test = _split(spark, root, cutoff)
-    lists = R.all_model_lists(co, Params(k=max(ks)))
+    lists = materialize(R.all_model_lists(co, Params(k=max(ks))))
     return E.metrics_by_k(lists, test, tuple(ks))
 
 

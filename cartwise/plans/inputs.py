@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.config import EVAL_CUTOFF
 from cartwise.operators import lines as L
-from cartwise.operators.baskets import Cooccurrence, baskets, cooccurrence
+from cartwise.operators.baskets import Cooccurrence, baskets, cooccurrence, cooccurrence_edges
 from cartwise.session import materialize
 from cartwise.sources.tables import CATALOGUE_TABLE, read_catalogue, read_order_tables, table_path
 
@@ -38,7 +38,10 @@ def holdout_lines(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF) ->
 def shared_cooccurrence(baskets_df: DataFrame, persist: bool = False) -> Cooccurrence:
     """Co-occurrence of `baskets_df`; with `persist`, frequencies and edges are written to
     the shared checkpoint folder once so that several models reuse them."""
-    co = cooccurrence(baskets_df)
     if not persist:
-        return co
-    return Cooccurrence(baskets=materialize(baskets_df), freq=materialize(co.freq), edges=materialize(co.edges))
+        return cooccurrence(baskets_df)
+    bk = materialize(baskets_df)
+    co = cooccurrence(bk)
+    freq = materialize(co.freq)
+    edges = materialize(cooccurrence_edges(bk, freq))
+    return Cooccurrence(baskets=bk, freq=freq, edges=edges).with_totals()

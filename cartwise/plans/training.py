@@ -119,20 +119,20 @@ def train_recommenders(
     """Whole training job; returns the stored lists of all models read back.
 
     Writes, under `out_dir` (a new folder in the shared work folder when omitted), each
-    model's lists, pair scores and base scores, one model at a time: a model's partition is
-    replaced as a whole, so rerunning after a stop leaves exactly one copy of each model.
+    model's lists, pair scores and base scores, partitioned by model: a model's partition
+    is replaced as a whole, so rerunning after a stop leaves exactly one copy of each model.
     Co-occurrence is counted once and persisted for the six models. Logs N, P, the seeds
     per model and the share of training products without a co list.
     """
     out_dir = out_dir or scratch_path(spark, "train")
     ol = accepted_lines(spark, root)
     co = shared_cooccurrence(baskets(ol), persist=True)
-    for m in models:
-        store.write_lists(R.model_lists(co, m, params).withColumn("model", F.lit(m)), out_dir)
-        store.write_pair_scores(S.stored_pair_scores(co, m, params), out_dir)
-        store.write_base_scores(S.stored_base_scores(co, m, params), out_dir)
+    store.write_lists(R.all_model_lists(co, params, models), out_dir)
+    store.write_pair_scores(S.all_stored_pair_scores(co, params, models), out_dir)
+    store.write_base_scores(S.all_stored_base_scores(co, params, models), out_dir)
     lists = store.read_lists(spark, out_dir, models)
     stats = basket_stats(ol).first()
+    # One line of figures for the training log; all are single aggregates.
     summary = {r["model"]: r["n_seeds"] for r in R.train_summary(lists, models).collect()}
     cover = E.coverage(lists, co.baskets, ("co",)).first() if "co" in models else None
     log.info(
@@ -154,7 +154,6 @@ def save_model_scores(
     stored pair scores read back."""
     out_dir = out_dir or scratch_path(spark, "scores")
     co = shared_cooccurrence(accepted_baskets(spark, root), persist=True)
-    for m in models:
-        store.write_pair_scores(S.stored_pair_scores(co, m, params), out_dir)
-        store.write_base_scores(S.stored_base_scores(co, m, params), out_dir)
+    store.write_pair_scores(S.all_stored_pair_scores(co, params, models), out_dir)
+    store.write_base_scores(S.all_stored_base_scores(co, params, models), out_dir)
     return store.read_pair_scores(spark, out_dir, models).select("model", "item_id", "recommended_id", "score")

@@ -43,11 +43,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/cartwise-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared checkpoint folder and return a DataFrame reading it back.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write `df` as a Parquet table in the shared work folder and return a DataFrame
+    reading it back.
 
     Used where one result feeds several consumers that must see identical rows, and to
-    cut long lineages; a lost executor then recomputes nothing before this point.
+    cut long lineages: a lost executor then recomputes nothing before this point. Parquet
+    keeps the read columnar and gives the planner the table's real size.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
