@@ -19,11 +19,8 @@ REJECTION_REASONS = ("null_order", "null_product", "bad_qty", "no_header", "stat
 
 
 def is_valid_line(lines: DataFrame) -> Column:
-    return (
-        lines["order_id"].isNotNull()
-        & lines["product_id"].isNotNull()
-        & F.coalesce(lines["product_qty"] > 0, F.lit(False))
-    )
+    """Filter condition; a null quantity makes it NULL, which a filter treats as false."""
+    return lines["order_id"].isNotNull() & lines["product_id"].isNotNull() & (lines["product_qty"] > 0)
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
