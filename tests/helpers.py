@@ -38,9 +38,13 @@ def rows(df, *cols, sort=True):
 
 
 def lists_by_seed(df):
-    """{seed: [(recommended_id, rank_score), ...]} in rank order."""
+    """{seed: [(recommended_id, rank_score), ...]} in rank order; `df` is a DataFrame or rows."""
+    return _by_seed(df.collect() if hasattr(df, "collect") else df)
+
+
+def _by_seed(rows_):
     out: dict[int, list] = {}
-    for r in sorted(df.collect(), key=lambda r: (r["item_id"], r["rank_item"])):
+    for r in sorted(rows_, key=lambda r: (r["item_id"], r["rank_item"])):
         out.setdefault(r["item_id"], []).append((r["recommended_id"], r["rank_score"]))
     return out
 
