@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from cartwise.plans import basket_reports, evaluation, export, sql, training
+from cartwise.plans import basket_reports, evaluation, export, incremental, sql, training
 
 from conftest import data_root
 from helpers import frame_equal
@@ -62,6 +62,8 @@ JOBS = {
     "model_list_overlap": evaluation.model_list_overlap,
     "time_split_backtest": evaluation.time_split_backtest,
     "metrics_by_k": evaluation.metrics_by_k,
+    "merge_pair_counts_daily": incremental.merge_pair_counts_daily,
+    "upsert_serving_table": incremental.upsert_serving_table,
 }
 
 # Inputs with nulls, repeated rows and repeated keys; checked on the jobs most exposed to them.
