@@ -66,28 +66,29 @@ def hybrid_scores_with_base(co: Cooccurrence, p: Params = Params()) -> DataFrame
 
 
 def popularity_sums(pair_scores: DataFrame, base_scores: DataFrame) -> DataFrame:
-    """(product_id, popularity): the column sums of one model's stored matrix.
+    """(model, product_id, popularity): the column sums of each model's stored matrix.
 
     popularity_j adds the stored float32 score of every seed i != j, in double: the observed
     pairs plus (P - 1 - degree_j) unobserved pairs at the base score. Every catalogue
-    product appears, also those with no pairs.
+    product appears, also those with no pairs. P comes from a per-model count, one row per
+    model, joined back as a broadcast.
     """
-    observed = pair_scores.groupBy("recommended_id").agg(
+    observed = pair_scores.groupBy("model", "recommended_id").agg(
         F.sum(F.col("score").cast("double")).alias("_obs"), F.count(F.lit(1)).alias("_deg")
     )
-    p_total = base_scores.select(F.count(F.lit(1))).scalar()
-    cat = base_scores.join(observed, "recommended_id", "left")
-    unobserved = (p_total - F.lit(1) - F.coalesce(F.col("_deg"), F.lit(0))).cast("double")
-    pop = cat.select(
+    sizes = base_scores.groupBy("model").agg(F.count(F.lit(1)).alias("_p"))
+    cat = base_scores.join(observed, ["model", "recommended_id"], "left").join(F.broadcast(sizes), "model")
+    unobserved = (F.col("_p") - F.lit(1) - F.coalesce(F.col("_deg"), F.lit(0))).cast("double")
+    return cat.select(
+        "model",
         F.col("recommended_id").alias("product_id"),
         (F.coalesce(F.col("_obs"), F.lit(0.0)) + unobserved * F.col("base_score").cast("double")).alias("popularity"),
     )
-    return pop
 
 
 def score_popularity(pair_scores: DataFrame, base_scores: DataFrame) -> DataFrame:
-    """(product_id, popularity, pop_rank): popularity_sums numbered in popularity order
-    (descending, then id descending), numbered in parallel over the whole catalogue."""
-    pop = popularity_sums(pair_scores, base_scores)
+    """(product_id, popularity, pop_rank) of one model's stored scores, numbered in
+    popularity order (descending, then id descending) in parallel over the catalogue."""
+    pop = popularity_sums(pair_scores, base_scores).drop("model")
     ranked = number_rows(pop, [F.desc("popularity"), F.desc("product_id")], "pop_rank")
     return ranked.select("product_id", "popularity", F.col("pop_rank").cast("int").alias("pop_rank"))

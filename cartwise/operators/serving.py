@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cartwise.config import Params
 from cartwise.functions.scoring import export_round
-from cartwise.operators.numbering import first_rows
 
 SERVING_COLUMNS = ("item_id", "recommended_id", "rank_item", "score")
 GLOBAL_ITEM = -1
@@ -31,6 +30,7 @@ def checked_int(col: str) -> Column:
 
 
 def serving_rows(df: DataFrame) -> DataFrame:
+    """The serving columns as INT, INT, INT, FLOAT (other columns dropped)."""
     return df.select(
         checked_int("item_id").alias("item_id"),
         checked_int("recommended_id").alias("recommended_id"),
@@ -42,33 +42,37 @@ def serving_rows(df: DataFrame) -> DataFrame:
 def confident_rows(lists: DataFrame, pair_scores: DataFrame, base_scores: DataFrame, p: Params = Params()) -> DataFrame:
     """List entries whose stored score is above the threshold, renumbered in list order.
 
-    lists (item_id, recommended_id, rank_item); pair_scores (item_id, recommended_id, score);
-    base_scores (recommended_id, base_score), one row per catalogue product. Ids outside the
-    catalogue are skipped. Scores are compared as the double value of the stored float.
-    Output (item_id, recommended_id, rank_item, score) with score rounded half-even to 6
-    places; kept rows stay in list order even when scores rise with rank.
+    All inputs carry a `model` column, so several models are served in one plan.
+    lists (model, item_id, recommended_id, rank_item); pair_scores (model, item_id,
+    recommended_id, score); base_scores (model, recommended_id, base_score), one row per
+    catalogue product. Ids outside the catalogue are skipped. Scores are compared as the
+    double value of the stored float. Output (model, item_id, recommended_id, rank_item,
+    score) with score rounded half-even to 6 places; kept rows stay in list order even when
+    scores rise with rank.
     """
-    catalogue = base_scores.select(F.col("recommended_id").alias("item_id"))
-    known = lists.join(catalogue, "item_id", "left_semi").join(
-        base_scores.select("recommended_id", "base_score"), "recommended_id", "inner"
+    catalogue = base_scores.select("model", F.col("recommended_id").alias("item_id"))
+    known = lists.join(catalogue, ["model", "item_id"], "left_semi").join(
+        base_scores.select("model", "recommended_id", "base_score"), ["model", "recommended_id"], "inner"
     )
     scored = known.join(
-        pair_scores.select("item_id", "recommended_id", F.col("score").alias("_pair")),
-        ["item_id", "recommended_id"], "left",
+        pair_scores.select("model", "item_id", "recommended_id", F.col("score").alias("_pair")),
+        ["model", "item_id", "recommended_id"], "left",
     ).withColumn("_s", F.coalesce(F.col("_pair"), F.col("base_score")).cast("double"))
     passing = scored.filter(F.col("_s") > F.lit(float(p.threshold)))
-    w = Window.partitionBy("item_id").orderBy("rank_item")
+    w = Window.partitionBy("model", "item_id").orderBy("rank_item")
     renum = passing.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= p.k)
     return renum.select(
-        "item_id", "recommended_id", F.col("_r").cast("int").alias("rank_item"), export_round(F.col("_s")).alias("score")
+        "model", "item_id", "recommended_id", F.col("_r").cast("int").alias("rank_item"),
+        export_round(F.col("_s")).alias("score"),
     )
 
 
 def popularity_pool(popularity: DataFrame, n: int) -> DataFrame:
-    """The first n products of the popularity order: (slot, recommended_id, popularity)."""
-    return first_rows(popularity, [F.desc("popularity"), F.desc("product_id")], n, "slot").select(
-        "slot", F.col("product_id").alias("recommended_id"), "popularity"
-    )
+    """Per model, the first n products of the popularity order:
+    (model, slot, recommended_id, popularity). At most n rows per model."""
+    w = Window.partitionBy("model").orderBy(F.desc("popularity"), F.desc("product_id"))
+    ranked = popularity.withColumn("slot", F.row_number().over(w)).filter(F.col("slot") <= n)
+    return ranked.select("model", "slot", F.col("product_id").alias("recommended_id"), "popularity")
 
 
 def backfill_rows(lists: DataFrame, kept: DataFrame, popularity: DataFrame, base_scores: DataFrame, p: Params = Params()) -> DataFrame:
@@ -76,42 +80,54 @@ def backfill_rows(lists: DataFrame, kept: DataFrame, popularity: DataFrame, base
 
     Seeds with a list and n < K kept rows get the popularity order minus the seed and its
     kept products, as ranks n+1..K. No threshold applies, so a dropped entry may return.
-    Only the first K+1 popular products can be needed, so that pool is broadcast.
+    Only the first K+1 popular products of each model can be needed; that pool is broadcast.
     """
     k = p.k
-    catalogue = base_scores.select(F.col("recommended_id").alias("item_id"))
-    seeds = lists.select("item_id").distinct().join(catalogue, "item_id", "left_semi")
-    n_kept = kept.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_kept"))
-    needy = seeds.join(n_kept, "item_id", "left").select(
-        "item_id", F.coalesce(F.col("n_kept"), F.lit(0)).alias("n_kept")
+    catalogue = base_scores.select("model", F.col("recommended_id").alias("item_id"))
+    seeds = lists.filter(F.col("rank_item") == 1).select("model", "item_id").join(
+        catalogue, ["model", "item_id"], "left_semi"
+    )
+    n_kept = kept.groupBy("model", "item_id").agg(F.count(F.lit(1)).alias("n_kept"))
+    needy = seeds.join(n_kept, ["model", "item_id"], "left").select(
+        "model", "item_id", F.coalesce(F.col("n_kept"), F.lit(0)).alias("n_kept")
     ).filter(F.col("n_kept") < k)
     pool = popularity_pool(popularity, k + 1)
-    slots = needy.select("item_id", "n_kept", F.explode(F.sequence(F.lit(1), F.lit(k + 1))).alias("slot"))
-    cands = slots.join(F.broadcast(pool), "slot").filter(F.col("recommended_id") != F.col("item_id"))
-    cands = cands.join(kept.select("item_id", "recommended_id"), ["item_id", "recommended_id"], "left_anti")
-    w = Window.partitionBy("item_id").orderBy("slot")
+    slots = needy.select("model", "item_id", "n_kept", F.explode(F.sequence(F.lit(1), F.lit(k + 1))).alias("slot"))
+    cands = slots.join(F.broadcast(pool), ["model", "slot"]).filter(F.col("recommended_id") != F.col("item_id"))
+    cands = cands.join(
+        kept.select("model", "item_id", "recommended_id"), ["model", "item_id", "recommended_id"], "left_anti"
+    )
+    w = Window.partitionBy("model", "item_id").orderBy("slot")
     filled = cands.withColumn("_r", F.row_number().over(w)).withColumn("rank_item", F.col("n_kept") + F.col("_r"))
     filled = filled.filter(F.col("rank_item") <= k)
     return filled.select(
-        "item_id", "recommended_id", F.col("rank_item").cast("int").alias("rank_item"),
+        "model", "item_id", "recommended_id", F.col("rank_item").cast("int").alias("rank_item"),
         export_round(F.col("popularity")).alias("score"),
     )
 
 
 def global_rows(popularity: DataFrame, p: Params = Params()) -> DataFrame:
-    """The K most popular products under item_id = -1."""
+    """Per model, the K most popular products under item_id = -1."""
     pool = popularity_pool(popularity, p.k)
     return pool.select(
-        F.lit(GLOBAL_ITEM).cast("long").alias("item_id"), "recommended_id",
+        "model", F.lit(GLOBAL_ITEM).cast("long").alias("item_id"), "recommended_id",
         F.col("slot").cast("int").alias("rank_item"), export_round(F.col("popularity")).alias("score"),
     )
 
 
 def serving_table(lists: DataFrame, pair_scores: DataFrame, base_scores: DataFrame, popularity: DataFrame, p: Params = Params()) -> DataFrame:
-    """Kept rows, backfill and the global fallback, as INT, INT, INT, FLOAT."""
+    """(model, item_id, recommended_id, rank_item, score): kept rows, backfill and the
+    global fallback of every model present, as INT, INT, INT, FLOAT."""
     kept = confident_rows(lists, pair_scores, base_scores, p)
     fill = backfill_rows(lists, kept, popularity, base_scores, p)
-    return serving_rows(kept.unionByName(fill).unionByName(global_rows(popularity, p)))
+    rows = kept.unionByName(fill).unionByName(global_rows(popularity, p))
+    return rows.select(
+        "model",
+        checked_int("item_id").alias("item_id"),
+        checked_int("recommended_id").alias("recommended_id"),
+        F.col("rank_item").cast("int").alias("rank_item"),
+        F.col("score").cast("float").alias("score"),
+    )
 
 
 def serve_lookup(serving: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:

@@ -15,7 +15,7 @@ from cartwise.config import EXPORT_MODEL, MODELS, Params, check_model
 from cartwise.operators import ranking as R
 from cartwise.operators import scores as S
 from cartwise.operators import serving as V
-from cartwise.operators.baskets import Cooccurrence, cooccurrence
+from cartwise.operators.baskets import Cooccurrence
 from cartwise.plans.inputs import accepted_baskets, catalogue, shared_cooccurrence
 from cartwise.plans.training import train_recommenders
 from cartwise.session import scratch_path
@@ -23,7 +23,8 @@ from cartwise.sources import published, store
 
 
 class ModelArtifacts:
-    """A model's lists, stored pair scores, base scores and popularity, lazily."""
+    """Lists, stored pair scores, base scores and popularity of one or more models, lazily;
+    every table carries a `model` column, so several models are served in one plan."""
 
     def __init__(self, lists: DataFrame, pair_scores: DataFrame, base_scores: DataFrame):
         self.lists = lists
@@ -35,11 +36,12 @@ class ModelArtifacts:
         return S.popularity_sums(self.pair_scores, self.base_scores)
 
     @classmethod
-    def from_cooccurrence(cls, co: Cooccurrence, model: str, params: Params = Params()) -> "ModelArtifacts":
+    def from_cooccurrence(cls, co: Cooccurrence, models, params: Params = Params()) -> "ModelArtifacts":
+        models = (models,) if isinstance(models, str) else tuple(models)
         return cls(
-            R.model_lists(co, model, params),
-            S.stored_pair_scores(co, model, params),
-            S.stored_base_scores(co, model, params),
+            R.all_model_lists(co, params, models),
+            S.all_stored_pair_scores(co, params, models),
+            S.all_stored_base_scores(co, params, models),
         )
 
     @classmethod
@@ -57,7 +59,10 @@ class ModelArtifacts:
 
 
 def _artifacts(spark: SparkSession, root: str, model: str = EXPORT_MODEL, params: Params = Params()) -> ModelArtifacts:
-    return ModelArtifacts.from_cooccurrence(cooccurrence(accepted_baskets(spark, root)), check_model(model), params)
+    """Artifacts of `model` trained on all accepted lines; the co-occurrence tables they
+    all read are persisted once."""
+    co = shared_cooccurrence(accepted_baskets(spark, root), persist=True)
+    return ModelArtifacts.from_cooccurrence(co, check_model(model), params)
 
 
 def score_popularity(spark: SparkSession, root: str, model: str = EXPORT_MODEL) -> DataFrame:
@@ -86,7 +91,7 @@ def global_fallback(spark: SparkSession, root: str, model: str = EXPORT_MODEL, p
 
 def serving_table(spark: SparkSession, root: str, model: str = EXPORT_MODEL, params: Params = Params()) -> DataFrame:
     """The serving table of `model` trained on all accepted lines, not published."""
-    return _artifacts(spark, root, model, params).serving(params)
+    return _artifacts(spark, root, model, params).serving(params).drop("model")
 
 
 def export_from_store(
@@ -95,7 +100,7 @@ def export_from_store(
     """Whole export job on stored artifacts: fails when the model's lists or scores are
     missing, fails on ids outside 32-bit integers, and publishes the serving table as a
     new snapshot that replaces the previous one. Returns the published table."""
-    table = ModelArtifacts.from_store(spark, store_dir, model).serving(params)
+    table = ModelArtifacts.from_store(spark, store_dir, model).serving(params).drop("model")
     published.publish(table, publish_path)
     return published.read_published(spark, publish_path)
 
@@ -118,11 +123,7 @@ def export_recommendations(
 def serving_table_all_models(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
     """Serving tables of all six models at once, so any can be published without retraining."""
     co = shared_cooccurrence(accepted_baskets(spark, root), persist=True)
-    out = None
-    for m in MODELS:
-        t = ModelArtifacts.from_cooccurrence(co, m, params).serving(params).select(F.lit(m).alias("model"), "*")
-        out = t if out is None else out.unionByName(t)
-    return out
+    return ModelArtifacts.from_cooccurrence(co, MODELS, params).serving(params)
 
 
 def serve_lookup(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
