@@ -115,11 +115,11 @@ def test_export_popularity_is_a_column_sum(spark, co_a):
 
 
 def _serving(co, model, p):
-    lists = R.model_lists(co, model, p)
+    lists = R.all_model_lists(co, p, (model,))
     pairs = S.stored_pair_scores(co, model, p)
     base = S.stored_base_scores(co, model, p)
     pop = S.popularity_sums(pairs, base)
-    return V.serving_table(lists, pairs, base, pop, p)
+    return V.serving_table(lists, pairs, base, pop, p).drop("model")
 
 
 def test_serving_table_of_dirty_input(spark, co_a):
