@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.config import Params
-from cartwise.operators.baskets import item_frequency
+from cartwise.operators.baskets import hot_order_splits, item_frequency, join_within_orders
 from cartwise.operators.evaluation import basket_pairs
 from cartwise.operators.ranking import keep_eligible, rank_candidates
 
@@ -114,7 +114,7 @@ def approx_cosine_lists(baskets_df: DataFrame, p: Params = Params(), gamma: floa
     lo = F.least("item_id", "recommended_id")
     hi = F.greatest("item_id", "recommended_id")
     pairs = (
-        a.join(b, "order_id")
+        join_within_orders(a, b, "item_id", hot_order_splits(baskets_df))
         .filter(F.col("item_id") != F.col("recommended_id"))
         .withColumn("prob", prob)
         .filter(_unit_hash(F.col("order_id"), lo, hi, F.lit(seed)) < F.col("prob"))

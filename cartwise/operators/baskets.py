@@ -61,16 +61,61 @@ def item_popularity(freq: DataFrame) -> DataFrame:
     return freq.select("product_id", (F.col("freq").cast("double") / f_max.cast("double")).alias("popularity"))
 
 
-def unordered_pair_counts(bf: DataFrame) -> DataFrame:
+# Orders with more distinct products than this build their pairs in several tasks.
+HOT_BASKET_SIZE = 2048
+# Most hot orders whose split factors are broadcast (12 bytes each); beyond it, joined.
+HOT_ORDERS_BROADCAST_LIMIT = 500_000
+
+
+def hot_order_splits(baskets_df: DataFrame, hot_size: int = HOT_BASKET_SIZE) -> DataFrame | None:
+    """(order_id, n_split) for orders holding more than `hot_size` distinct products, or
+    None when there are none (the usual case, whose plans then stay unchanged).
+
+    An order of s products gets ceil(s / hot_size) slices. The sizes come from one partial
+    aggregation, so even an order holding a third of all lines is counted map-side. The
+    split table is broadcast only while its counted size stays under the limit.
+    """
+    sizes = basket_sizes(baskets_df).filter(F.col("basket_size") > hot_size)
+    splits = sizes.select(
+        "order_id", F.ceil(F.col("basket_size") / F.lit(hot_size)).cast("int").alias("n_split")
+    )
+    n_hot = splits.count()
+    if n_hot == 0:
+        return None
+    return F.broadcast(splits) if n_hot <= HOT_ORDERS_BROADCAST_LIMIT else splits
+
+
+def join_within_orders(left: DataFrame, right: DataFrame, left_key: str, splits: DataFrame | None) -> DataFrame:
+    """Inner join of `left` and `right` on order_id, every pair of rows of one order.
+
+    Without hot orders this is the plain join. Otherwise each hot order is cut into
+    n_split slices: a left row goes to the slice given by the hash of its `left_key`
+    column and each right row is copied to every slice of its order, so the pairs of one
+    huge order are built by n_split tasks instead of one. Other orders keep one slice.
+    """
+    if splits is None:
+        return left.join(right, "order_id")
+    n = F.coalesce(F.col("n_split"), F.lit(1))
+    sliced = left.join(splits, "order_id", "left").select(
+        *left.columns, F.pmod(F.xxhash64(left_key), n).cast("int").alias("_slice")
+    )
+    copied = right.join(splits, "order_id", "left").select(
+        *right.columns, F.explode(F.sequence(F.lit(0), n - 1)).alias("_slice")
+    )
+    return sliced.join(copied, ["order_id", "_slice"]).drop("_slice")
+
+
+def unordered_pair_counts(bf: DataFrame, splits: DataFrame | None = None) -> DataFrame:
     """Co-occurrence of unordered pairs item_a < item_b, carrying both frequencies.
 
-    `bf` is (order_id, product_id, freq). The self-join on order_id shuffles the baskets
-    once (both sides reuse the exchange); emitting each pair once halves the join output
-    and the aggregation, and the partial aggregate combines hot pairs before the shuffle.
+    `bf` is (order_id, product_id, freq). Without hot orders the self-join on order_id
+    shuffles the baskets once (both sides reuse the exchange); hot orders in `splits` are
+    sliced over several tasks. Emitting each pair once halves the join output and the
+    aggregation, and the partial aggregate combines hot pairs before the shuffle.
     """
     a = bf.select("order_id", F.col("product_id").alias("item_a"), F.col("freq").alias("f_a"))
     b = bf.select("order_id", F.col("product_id").alias("item_b"), F.col("freq").alias("f_b"))
-    pairs = a.join(b, "order_id").filter(F.col("item_a") < F.col("item_b"))
+    pairs = join_within_orders(a, b, "item_a", splits).filter(F.col("item_a") < F.col("item_b"))
     return pairs.groupBy("item_a", "item_b", "f_a", "f_b").agg(F.count(F.lit(1)).alias("co_count"))
 
 
@@ -136,19 +181,20 @@ class Cooccurrence:
         return Cooccurrence(self.baskets, self.freq, self.edges, totals)
 
 
-def cooccurrence(baskets_df: DataFrame) -> Cooccurrence:
+def cooccurrence(baskets_df: DataFrame, hot_size: int = HOT_BASKET_SIZE) -> Cooccurrence:
     """Build the frequency table and the observed-pair edge table from baskets.
 
     Frequencies are joined onto basket rows before the pair self-join, so the edge table
     carries f_i and f_j without two extra shuffles of the (much larger) pair table.
     """
     freq = item_frequency(baskets_df)
-    return Cooccurrence(baskets=baskets_df, freq=freq, edges=cooccurrence_edges(baskets_df, freq))
+    return Cooccurrence(baskets=baskets_df, freq=freq, edges=cooccurrence_edges(baskets_df, freq, hot_size))
 
 
-def cooccurrence_edges(baskets_df: DataFrame, freq: DataFrame) -> DataFrame:
+def cooccurrence_edges(baskets_df: DataFrame, freq: DataFrame, hot_size: int = HOT_BASKET_SIZE) -> DataFrame:
     """(item_id, recommended_id, co_count, f_i, f_j) for every observed ordered pair."""
-    return mirror_pairs(unordered_pair_counts(baskets_df.join(freq, "product_id")))
+    splits = hot_order_splits(baskets_df, hot_size)
+    return mirror_pairs(unordered_pair_counts(baskets_df.join(freq, "product_id"), splits))
 
 
 def pair_counts(co: Cooccurrence) -> DataFrame:

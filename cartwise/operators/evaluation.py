@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.config import MODELS
-from cartwise.operators.baskets import basket_sizes
+from cartwise.operators.baskets import HOT_BASKET_SIZE, basket_sizes, hot_order_splits, join_within_orders
 
 METRIC_COLUMNS = ("n_cases", "recall_at_k", "hit_rate_at_k", "precision_at_k", "map_at_k")
 
@@ -45,11 +45,13 @@ def eval_cases(lists: DataFrame, baskets_df: DataFrame, key: str = "model") -> D
     return sized.join(list_seeds(lists, key), "item_id").select(key, "order_id", "item_id", "n_true")
 
 
-def basket_pairs(baskets_df: DataFrame) -> DataFrame:
-    """(order_id, item_id, recommended_id): ordered pairs of distinct products per order."""
+def basket_pairs(baskets_df: DataFrame, hot_size: int = HOT_BASKET_SIZE) -> DataFrame:
+    """(order_id, item_id, recommended_id): ordered pairs of distinct products per order.
+    Orders larger than `hot_size` are paired in several tasks."""
     a = baskets_df.select("order_id", F.col("product_id").alias("item_id"))
     b = baskets_df.select("order_id", F.col("product_id").alias("recommended_id"))
-    return a.join(b, "order_id").filter(F.col("item_id") != F.col("recommended_id"))
+    pairs = join_within_orders(a, b, "item_id", hot_order_splits(baskets_df, hot_size))
+    return pairs.filter(F.col("item_id") != F.col("recommended_id"))
 
 
 def case_hit_ranks(lists: DataFrame, baskets_df: DataFrame, k: int, key: str = "model") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.config import EVAL_CUTOFF, Params
 from cartwise.operators import lines as L
-from cartwise.operators.baskets import baskets
+from cartwise.operators.baskets import baskets, hot_order_splits, join_within_orders
 from cartwise.plans.export import ModelArtifacts
 from cartwise.plans.inputs import accepted_lines, shared_cooccurrence
 from cartwise.session import scratch_path
@@ -34,8 +34,9 @@ def merge_days(order_lines_df: DataFrame, store_dir: str, days: list[str] | None
         bk = bk.filter(F.col("day").isin([F.lit(d).cast("date") for d in days]))
     freq = bk.groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("freq"))
     a = bk.select("day", "order_id", F.col("product_id").alias("item_a"))
-    b = bk.select("day", "order_id", F.col("product_id").alias("item_b"))
-    pairs = a.join(b, ["day", "order_id"]).filter(F.col("item_a") < F.col("item_b"))
+    b = bk.select("order_id", F.col("product_id").alias("item_b"))
+    # An order lies in one day, so pairing on the order alone keeps pairs within the day.
+    pairs = join_within_orders(a, b, "item_a", hot_order_splits(bk)).filter(F.col("item_a") < F.col("item_b"))
     counted = pairs.groupBy("day", "item_a", "item_b").agg(F.count(F.lit(1)).alias("co_count"))
     for df, name in ((freq, "freq"), (counted, "pairs")):
         (

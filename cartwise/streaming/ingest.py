@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from cartwise.config import ACCEPTED_STATUS, Params
 from cartwise.operators import lines as L
-from cartwise.operators.baskets import Cooccurrence
+from cartwise.operators.baskets import Cooccurrence, hot_order_splits, join_within_orders
 from cartwise.operators.ranking import all_model_lists
 from cartwise.sources import fs
 from cartwise.sources.tables import HEADERS_SCHEMA, RAW_LINES_SCHEMA
@@ -140,10 +140,13 @@ class LineIngest:
             self._write(new.groupBy("product_id").agg(F.count(F.lit(1)).alias("freq")), FREQ_DELTA, batch_id)
             earlier = known.join(new.select("order_id").distinct(), "order_id", "left_semi")
             a = new.select("order_id", F.col("product_id").alias("item_a"))
-            both = a.join(new.select("order_id", F.col("product_id").alias("item_b")), "order_id").filter(
+            b_new = new.select("order_id", F.col("product_id").alias("item_b"))
+            both = join_within_orders(a, b_new, "item_a", hot_order_splits(new)).filter(
                 F.col("item_a") != F.col("item_b")
             )
-            cross = a.join(earlier.select("order_id", F.col("product_id").alias("item_b")), "order_id")
+            # A long-running order's earlier lines are the large side: slice them, copy the new.
+            b_old = earlier.select("order_id", F.col("product_id").alias("item_b"))
+            cross = join_within_orders(b_old, a, "item_b", hot_order_splits(earlier))
             fwd = both.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("recommended_id"))
             out = cross.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("recommended_id"))
             back = cross.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("recommended_id"))
