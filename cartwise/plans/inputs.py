@@ -35,12 +35,13 @@ def holdout_lines(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF) ->
     return L.lines_since(accepted_lines(spark, root), cutoff)
 
 
-def shared_cooccurrence(baskets_df: DataFrame, persist: bool = False) -> Cooccurrence:
+def shared_cooccurrence(baskets_df: DataFrame, persist: bool = False, written: bool = False) -> Cooccurrence:
     """Co-occurrence of `baskets_df`; with `persist`, frequencies and edges are written to
-    the shared checkpoint folder once so that several models reuse them."""
+    the shared checkpoint folder once so that several models reuse them. `written` says
+    that `baskets_df` already reads a written table, which is then not copied again."""
     if not persist:
         return cooccurrence(baskets_df)
-    bk = materialize(baskets_df)
+    bk = baskets_df if written else materialize(baskets_df)
     co = cooccurrence(bk)
     freq = materialize(co.freq)
     edges = materialize(cooccurrence_edges(bk, freq))

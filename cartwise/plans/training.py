@@ -16,9 +16,9 @@ from cartwise.config import MODELS, Params, check_model
 from cartwise.operators import evaluation as E
 from cartwise.operators import ranking as R
 from cartwise.operators import scores as S
-from cartwise.operators.baskets import Cooccurrence, basket_stats, baskets, cooccurrence
+from cartwise.operators.baskets import Cooccurrence, cooccurrence
 from cartwise.plans.inputs import accepted_baskets, accepted_lines, shared_cooccurrence
-from cartwise.session import scratch_path
+from cartwise.session import materialize, scratch_path
 from cartwise.sources import store
 
 log = logging.getLogger(__name__)
@@ -125,19 +125,22 @@ def train_recommenders(
     per model and the share of training products without a co list.
     """
     out_dir = out_dir or scratch_path(spark, "train")
+    # The raw tables are read once: baskets are written with their accepted line counts,
+    # and the log's line count is summed from that much smaller table.
     ol = accepted_lines(spark, root)
-    co = shared_cooccurrence(baskets(ol), persist=True)
+    counted = materialize(ol.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n_lines")), "baskets")
+    co = shared_cooccurrence(counted.select("order_id", "product_id"), persist=True, written=True)
     store.write_lists(R.all_model_lists(co, params, models), out_dir)
     store.write_pair_scores(S.all_stored_pair_scores(co, params, models), out_dir)
     store.write_base_scores(S.all_stored_base_scores(co, params, models), out_dir)
     lists = store.read_lists(spark, out_dir, models)
-    stats = basket_stats(ol).first()
     # One line of figures for the training log; all are single aggregates.
+    n_lines = counted.agg(F.sum("n_lines")).first()[0] or 0
     summary = {r["model"]: r["n_seeds"] for r in R.train_summary(lists, models).collect()}
     cover = E.coverage(lists, co.baskets, ("co",)).first() if "co" in models else None
     log.info(
         "trained %s: lines=%s N=%s P=%s seeds=%s co_without_list_pct=%s",
-        out_dir, stats["n_lines"], stats["n_orders"], stats["n_products"], summary,
+        out_dir, n_lines, co.totals["n"], co.totals["p"], summary,
         cover["pct_without"] if cover else None,
     )
     return lists.select("model", "item_id", "recommended_id", "rank_item", "rank_score")
