@@ -61,11 +61,15 @@ def evaluate_stored(
     """Whole evaluation job on stored lists: fails when any model's lists are missing;
     reports the metrics on all holdout orders (period 'all') and since the cutoff ('since')."""
     lists = store.read_lists(spark, store_dir, models)
-    ol = accepted_lines(spark, root)
-    whole = E.compare_models(lists, baskets(ol), k, models).select(F.lit("all").alias("period"), "*")
-    since = E.compare_models(lists, baskets(L.lines_since(ol, cutoff)), k, models).select(
-        F.lit("since").alias("period"), "*"
+    # The raw tables are read once. Each basket row keeps the time of its latest accepted
+    # line; the row is in the baskets rebuilt since the cutoff exactly when that time is.
+    dated = materialize(
+        accepted_lines(spark, root).groupBy("order_id", "product_id").agg(F.max("dt").alias("dt")), "eval-baskets"
     )
+    whole_bk = dated.select("order_id", "product_id")
+    since_bk = L.lines_since(dated, cutoff).select("order_id", "product_id")
+    whole = E.compare_models(lists, whole_bk, k, models).select(F.lit("all").alias("period"), "*")
+    since = E.compare_models(lists, since_bk, k, models).select(F.lit("since").alias("period"), "*")
     return whole.unionByName(since)
 
 

@@ -1,12 +1,13 @@
 """Session settings and the shared work folder.
 
 Jobs that must cut lineage or keep state write under the folder the cluster names in
-`spark.checkpoint.dir`, which every executor can reach. Nothing is written to a
-machine-local temporary folder.
+`spark.checkpoint.dir`, which every executor can reach. Only a local-mode session without
+that setting gets a new folder on its own machine; a cluster session must name one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # Local mode runs every task on this machine, so a new folder here is shared by all.
+        configured = tempfile.mkdtemp(prefix="cartwise-work-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
