@@ -18,7 +18,7 @@ from cartwise.operators import lines as L
 from cartwise.operators import ranking as R
 from cartwise.operators.baskets import baskets, cooccurrence
 from cartwise.plans.export import ModelArtifacts
-from cartwise.plans.inputs import accepted_lines, shared_cooccurrence
+from cartwise.plans.inputs import accepted_lines, dated_lines, shared_cooccurrence
 from cartwise.plans.training import train_recommenders
 from cartwise.session import materialize, scratch_path
 from cartwise.sources import store
@@ -115,7 +115,7 @@ def model_list_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def _split(spark: SparkSession, root: str, cutoff: str):
     """Training baskets (persisted with their co-occurrence) and holdout baskets."""
-    ol = accepted_lines(spark, root)
+    ol = dated_lines(spark, root)
     co = shared_cooccurrence(baskets(L.lines_before(ol, cutoff)), persist=True)
     return co, baskets(L.lines_since(ol, cutoff))
 
@@ -140,7 +140,7 @@ def monthly_backtest(
     spark: SparkSession, root: str, first_fold: str = "2025-12-01", n_folds: int = 6, params: Params = Params()
 ) -> DataFrame:
     """Expanding-window backtest: per month, train on everything before it, test on it."""
-    ol = accepted_lines(spark, root)
+    ol = dated_lines(spark, root)
     starts = month_starts(first_fold, n_folds)
     out = None
     for start, end in zip(starts[:-1], starts[1:]):

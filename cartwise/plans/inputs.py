@@ -25,6 +25,13 @@ def accepted_baskets(spark: SparkSession, root: str) -> DataFrame:
     return baskets(accepted_lines(spark, root))
 
 
+def dated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(order_id, product_id, dt) of the accepted lines, written once to the shared work
+    folder. Jobs that cut the lines at several dates read the raw tables once this way;
+    the projection needs no shuffle and keeps three of the line's columns."""
+    return materialize(accepted_lines(spark, root).select("order_id", "product_id", "dt"), "dated-lines")
+
+
 def training_lines(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF) -> DataFrame:
     """Accepted lines dated before the cutoff: the training side of a time split."""
     return L.lines_before(accepted_lines(spark, root), cutoff)

@@ -19,9 +19,14 @@ def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-def statement(name: str) -> str:
-    """The complete SQL statement of job `name`."""
-    body = _read(name)
+# Month starts of the expanding-window backtest: six folds, each ending where the next starts.
+MONTHLY_FOLD_STARTS = ("2025-12-01", "2026-01-01", "2026-02-01", "2026-03-01", "2026-04-01", "2026-05-01", "2026-06-01")
+
+# Jobs whose statement is one block per fold, with {fold_start} and {fold_end} filled in.
+FOLDED = {"monthly_backtest": MONTHLY_FOLD_STARTS}
+
+
+def _single(body: str) -> str:
     train_filter = "TRUE"
     first, _, rest = body.partition("\n")
     if first.startswith("-- train_filter:"):
@@ -31,6 +36,19 @@ def statement(name: str) -> str:
     return "WITH " + shared + ",\n" + body
 
 
+def statement(name: str) -> str:
+    """The complete SQL statement of job `name`."""
+    body = _read(name)
+    if name not in FOLDED:
+        return _single(body)
+    starts = FOLDED[name]
+    blocks = [
+        "SELECT * FROM (" + _single(body.replace("{fold_start}", a).replace("{fold_end}", b)) + ")"
+        for a, b in zip(starts[:-1], starts[1:])
+    ]
+    return "\nUNION ALL\n".join(blocks)
+
+
 def names() -> list[str]:
     return sorted(
         p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql") and p.name[:-4] != SHARED
