@@ -90,9 +90,9 @@ def coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def uncovered_items(spark: SparkSession, root: str) -> DataFrame:
     """Every test product without a co list."""
-    bk = baskets(accepted_lines(spark, root))
-    co_lists = R.model_lists(cooccurrence(bk), "co").withColumn("model", F.lit("co"))
-    return E.uncovered_items(co_lists, bk, "co")
+    co = shared_cooccurrence(baskets(accepted_lines(spark, root)), persist=True)
+    co_lists = R.model_lists(co, "co").withColumn("model", F.lit("co"))
+    return E.uncovered_items(co_lists, co.baskets, "co")
 
 
 def coverage_all_models(spark: SparkSession, root: str) -> DataFrame:
