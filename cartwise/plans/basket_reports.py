@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.config import EVAL_CUTOFF
 from cartwise.operators import baskets as B

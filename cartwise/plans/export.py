@@ -9,7 +9,6 @@ the model's stored scores, not purchase frequency.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.config import EXPORT_MODEL, MODELS, Params, check_model
 from cartwise.operators import ranking as R

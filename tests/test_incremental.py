@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from cartwise.operators import lines as L
 from cartwise.operators.baskets import baskets, cooccurrence, pair_counts
