@@ -48,3 +48,14 @@ def test_scans_are_pruned_and_filtered(spark, root):
     assert "IsNotNull(order_id), IsNotNull(product_id), GreaterThan(product_qty,0.0)" in text
     for unused in ("order_item_id", "variation_id", "product_net_revenue", "tax_amount", "total_sales", "date_paid"):
         assert unused not in text
+
+
+def test_hot_orders_are_sliced_only_when_present(spark, root):
+    bk = accepted_baskets(spark, root)
+    plain = plan_text(cooccurrence(bk).edges)
+    assert "_slice" not in plain
+    # A threshold of one product makes every multi-product order hot.
+    sliced = plan_text(cooccurrence(bk, hot_size=1).edges)
+    assert "_slice" in sliced and "BroadcastHashJoin" in sliced
+    for word in FORBIDDEN:
+        assert word not in sliced, word
