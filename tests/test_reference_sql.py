@@ -72,6 +72,7 @@ JOBS = {
 ODD_JOBS = [
     "order_lines", "line_rejections", "baskets", "basket_stats", "pair_counts", "catalogue_orphan_lines",
     "train_recommenders", "save_model_scores", "export_recommendations", "serve_lookup", "evaluate_recommenders",
+    "serving_table_eval", "monthly_backtest",
 ]
 
 
