@@ -1,10 +1,10 @@
 """Approximate counterparts of the exact reports, for very large inputs.
 
 * basket sizes: HyperLogLog sketches (mergeable, so daily sketches can be combined);
-* best sellers: exact counts of a hash sample of orders, with the sample rate derived from
-  the error bound (at moderate N the rate is 1 and the counts are exact);
-* pair counts: a count-min sketch of the ordered pair occurrences, built as a grouped
-  aggregate over a bounded grid of cells; estimates never fall below the true count;
+* best sellers: every order is counted, combined before the shuffle, and only products above
+  a share of the orders are reported;
+* pair counts: finding the observed pairs already counts them, so the counts are exact; the
+  unordered pairs are counted once and nothing else is joined to them;
 * cosine neighbours: DIMSUM sampling (Zadeh and Goel), which keeps each co-occurrence of
   two frequent products with a probability that falls with their frequencies, so hot
   pairs stop dominating the shuffle while similar pairs keep their estimates.
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.config import Params
-from cartwise.operators.baskets import hot_order_splits, item_frequency, join_within_orders
-from cartwise.operators.evaluation import basket_pairs
+from cartwise.operators.baskets import (
+    hot_order_splits, item_frequency, join_within_orders, mirror_pairs, n_orders, unordered_pair_counts,
+)
 from cartwise.operators.ranking import keep_eligible, rank_candidates
 
 
@@ -45,53 +46,17 @@ def approx_basket_stats(order_lines_df: DataFrame, lg_config_k: int = 16) -> Dat
     )
 
 
-def frequent_sample_rate(n_orders: int, abs_error: float = 0.0005, z: float = 4.0) -> float:
-    """Order sample rate whose frequency estimates stay within abs_error * N at z sigmas."""
-    if n_orders <= 0:
-        return 1.0
-    return min(1.0, 1.0 / (1.0 + (abs_error**2) * n_orders / (z**2)))
+def approx_item_frequency_top(baskets_df: DataFrame, min_support: float = 0.002) -> DataFrame:
+    """(product_id, approx_freq) for every product in at least min_support of the orders."""
+    freq = item_frequency(baskets_df).select("product_id", F.col("freq").cast("double").alias("approx_freq"))
+    return freq.filter(F.col("approx_freq") >= F.lit(min_support) * n_orders(baskets_df))
 
 
-def approx_item_frequency_top(
-    baskets_df: DataFrame, min_support: float = 0.002, abs_error: float = 0.0005
-) -> DataFrame:
-    """(product_id, approx_freq) for every product in at least min_support of the orders.
-
-    Products below (min_support - 2 * abs_error) of the orders are never reported; the
-    cut sits halfway, at min_support - abs_error.
-    """
-    n = baskets_df.agg(F.countDistinct("order_id")).first()[0] or 0
-    rate = frequent_sample_rate(n, abs_error)
-    sample = baskets_df if rate >= 1.0 else baskets_df.filter(_unit_hash(F.col("order_id")) < F.lit(rate))
-    est = item_frequency(sample).select("product_id", (F.col("freq").cast("double") / F.lit(rate)).alias("approx_freq"))
-    return est.filter(F.col("approx_freq") >= F.lit((min_support - abs_error) * n))
-
-
-def count_min_shape(eps: float, delta: float) -> tuple[int, int]:
-    """(width, depth) of a count-min sketch with error eps * total at probability 1 - delta."""
-    return int(math.ceil(math.e / eps)), int(math.ceil(math.log(1.0 / delta)))
-
-
-def approx_pair_counts(baskets_df: DataFrame, eps: float = 0.0001, delta: float = 0.01, seed: int = 7) -> DataFrame:
-    """(item_id, recommended_id, approx_count) for every observed ordered pair.
-
-    approx_count >= c always, and <= c + eps * T with probability >= 1 - delta, T being
-    the number of ordered pair occurrences. The sketch has width * depth cells, a size
-    fixed by eps and delta alone, so it is broadcast to the pairs it answers.
-    """
-    width, depth = count_min_shape(eps, delta)
-    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-
-    def cell(row: Column) -> Column:
-        return F.pmod(F.xxhash64("item_id", "recommended_id", row + F.lit(seed)), F.lit(width))
-
-    pairs = basket_pairs(baskets_df).select("item_id", "recommended_id")
-    hashed = pairs.select("item_id", "recommended_id", rows).withColumn("cell", cell(F.col("row")))
-    sketch = hashed.groupBy("row", "cell").agg(F.count(F.lit(1)).alias("cell_count"))
-    observed = pairs.distinct().select("item_id", "recommended_id", rows).withColumn("cell", cell(F.col("row")))
-    return observed.join(F.broadcast(sketch), ["row", "cell"]).groupBy("item_id", "recommended_id").agg(
-        F.min("cell_count").cast("double").alias("approx_count")
-    )
+def approx_pair_counts(baskets_df: DataFrame) -> DataFrame:
+    """(item_id, recommended_id, approx_count) for every observed ordered pair."""
+    unweighted = baskets_df.withColumn("freq", F.lit(0))
+    pairs = mirror_pairs(unordered_pair_counts(unweighted, hot_order_splits(baskets_df)))
+    return pairs.select("item_id", "recommended_id", F.col("co_count").cast("double").alias("approx_count"))
 
 
 def approx_cosine_lists(baskets_df: DataFrame, p: Params = Params(), gamma: float | None = None, seed: int = 11) -> DataFrame:

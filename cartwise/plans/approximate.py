@@ -19,7 +19,7 @@ def approx_item_frequency_top(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Count-min estimates of the co-occurrence count of every observed pair."""
+    """The co-occurrence count of every observed pair, without the other figures of a pair."""
     return A.approx_pair_counts(accepted_baskets(spark, root))
 
 

@@ -43,12 +43,7 @@ def test_best_sellers_bounds(spark, lines):
         assert abs(est - exact[pid]) <= 0.0005 * n
 
 
-def test_sample_rate_falls_only_for_huge_inputs():
-    assert A.frequent_sample_rate(10_000) == pytest.approx(1.0, abs=1e-3)
-    assert A.frequent_sample_rate(10**10) < 0.01
-
-
-def test_count_min_never_underestimates(spark, lines):
+def test_pair_counts_are_never_too_low(spark, lines):
     bk = B.baskets(lines)
     sizes = B.basket_sizes(bk)
     total = sizes.select(F.sum(F.col("basket_size") * (F.col("basket_size") - 1))).first()[0]
