@@ -119,8 +119,8 @@ def train_recommenders(
     """Whole training job; returns the stored lists of all models read back.
 
     Writes, under `out_dir` (a new folder in the shared work folder when omitted), each
-    model's lists, pair scores and base scores, partitioned by model: a model's partition
-    is replaced as a whole, so rerunning after a stop leaves exactly one copy of each model.
+    model's lists, pair scores and base scores. They replace that model's earlier output all
+    at once, also when the model now has no list.
     Co-occurrence is counted once and persisted for the six models. Logs N, P, the seeds
     per model and the share of training products without a co list.
     """
@@ -130,9 +130,12 @@ def train_recommenders(
     ol = accepted_lines(spark, root)
     counted = materialize(ol.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n_lines")), "baskets")
     co = shared_cooccurrence(counted.select("order_id", "product_id"), persist=True, written=True)
-    store.write_lists(R.all_model_lists(co, params, models), out_dir)
-    store.write_pair_scores(S.all_stored_pair_scores(co, params, models), out_dir)
-    store.write_base_scores(S.all_stored_base_scores(co, params, models), out_dir)
+    tables = {
+        store.LISTS: R.all_model_lists(co, params, models),
+        store.PAIR_SCORES: S.all_stored_pair_scores(co, params, models),
+        store.BASE_SCORES: S.all_stored_base_scores(co, params, models),
+    }
+    store.write(out_dir, tables, models)
     lists = store.read_lists(spark, out_dir, models)
     # One line of figures for the training log; all are single aggregates.
     n_lines = counted.agg(F.sum("n_lines")).first()[0] or 0
@@ -157,6 +160,9 @@ def save_model_scores(
     stored pair scores read back."""
     out_dir = out_dir or scratch_path(spark, "scores")
     co = shared_cooccurrence(accepted_baskets(spark, root), persist=True)
-    store.write_pair_scores(S.all_stored_pair_scores(co, params, models), out_dir)
-    store.write_base_scores(S.all_stored_base_scores(co, params, models), out_dir)
+    tables = {
+        store.PAIR_SCORES: S.all_stored_pair_scores(co, params, models),
+        store.BASE_SCORES: S.all_stored_base_scores(co, params, models),
+    }
+    store.write(out_dir, tables, models)
     return store.read_pair_scores(spark, out_dir, models).select("model", "item_id", "recommended_id", "score")

@@ -46,7 +46,7 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
+def next_version(spark: SparkSession, path: str) -> int:
     existing = _versions(spark, path, committed=False)
     data = [int(n[2:]) for n in fs.list_names(spark, f"{path}/data") if n.startswith("v=") and n[2:].isdigit()]
     return max(existing + data + [0]) + 1
@@ -76,7 +76,7 @@ def _write_manifest(spark: SparkSession, path: str, version: int, entries: list[
 def publish(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> int:
     """Replace the published table at `path` with `df` as a whole; returns the version."""
     spark = df.sparkSession
-    version = _next_version(spark, path)
+    version = next_version(spark, path)
     entries = _write_buckets(df.select(*[f.name for f in SERVING_SCHEMA.fields]), path, version, buckets)
     _write_bucket_count(spark, path, version, buckets)
     _write_manifest(spark, path, version, entries)
@@ -120,7 +120,7 @@ def upsert(new: DataFrame, path: str, buckets: int | None = None) -> int:
     touched = sorted(
         r[0] for r in changed_items(old, new).select(_bucket(buckets).alias("b")).distinct().collect()
     )
-    version = _next_version(spark, path)
+    version = next_version(spark, path)
     rewritten = _write_buckets(new.filter(_bucket(buckets).isin(touched)), path, version, buckets) if touched else []
     entries = {b: p for b, p in manifest.items() if b not in touched}
     entries.update(dict(rewritten))

@@ -1,17 +1,21 @@
 """Stored artifacts of training: lists and scores per model, as Parquet partitioned by model.
 
-Each model's output replaces only that model's partition (dynamic partition overwrite), so
-a rerun after a stop rewrites a model instead of adding a second copy, and readers of one
-model prune the others away.
+Each write goes to a folder of its own, and a numbered manifest, written last, names for every
+model the folder that holds it now. A model's lists and scores therefore change together, a
+write that stops half-way changes nothing, and a model without rows is stored as such: its
+earlier output is gone. Earlier folders stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.config import MODELS, check_model
-from cartwise.sources import fs
+from cartwise.sources.published import latest_version, next_version
 
 LISTS_SCHEMA = T.StructType(
     [
@@ -49,46 +53,49 @@ class MissingArtifact(FileNotFoundError):
     """A stored list or score table that a job needs does not exist."""
 
 
-def _path(root: str, kind: str) -> str:
-    return f"{root.rstrip('/')}/{kind}"
+_SCHEMAS = {LISTS: LISTS_SCHEMA, PAIR_SCORES: PAIR_SCORES_SCHEMA, BASE_SCORES: BASE_SCORES_SCHEMA}
+MANIFEST_SCHEMA = "kind string, model string, version int"
+
 
+def _manifest(spark: SparkSession, root: str) -> dict[tuple[str, str], int]:
+    """The version that holds each (kind, model); at most kinds times models entries."""
+    version = latest_version(spark, root)
+    if version is None:
+        return {}
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifest/v={version:08d}").collect()
+    return {(r["kind"], r["model"]): r["version"] for r in rows}
 
-def write_model_partition(df: DataFrame, root: str, kind: str) -> None:
-    """Replace the partitions of the models present in `df` (column `model`)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model")
-        .parquet(_path(root, kind))
-    )
 
+def write(root: str, tables: dict[str, DataFrame], models: tuple[str, ...]) -> None:
+    """Replace the given kinds of artifact of the given models, all at once.
 
-def has_model(spark: SparkSession, root: str, kind: str, model: str) -> bool:
-    # Dynamic partition overwrite moves a partition folder into place only at job commit.
-    return fs.exists(spark, f"{_path(root, kind)}/model={model}")
+    `tables` maps a kind to rows of these models; a model without rows ends up empty.
+    """
+    root = root.rstrip("/")
+    spark = next(iter(tables.values())).sparkSession
+    version = next_version(spark, root)
+    for kind, rows in tables.items():
+        columns = _SCHEMAS[kind].fieldNames()
+        rows.select(columns).write.partitionBy("model").parquet(f"{root}/data/v={version:08d}/{kind}")
+    entries = _manifest(spark, root) | {(kind, model): version for kind in tables for model in models}
+    manifest = spark.createDataFrame([(*key, v) for key, v in entries.items()], MANIFEST_SCHEMA)
+    manifest.coalesce(1).write.parquet(f"{root}/manifest/v={version:08d}")
 
 
 def read_models(spark: SparkSession, root: str, kind: str, models: tuple[str, ...] = MODELS) -> DataFrame:
     """Read the stored `kind` of the given models; fail when any of them is missing."""
-    schema = {LISTS: LISTS_SCHEMA, PAIR_SCORES: PAIR_SCORES_SCHEMA, BASE_SCORES: BASE_SCORES_SCHEMA}[kind]
+    root = root.rstrip("/")
+    stored = _manifest(spark, root)
+    by_version: dict[int, list[str]] = {}
     for m in models:
-        check_model(m)
-        if not has_model(spark, root, kind, m):
+        if (kind, check_model(m)) not in stored:
             raise MissingArtifact(f"no stored {kind} for model {m!r} under {root}")
-    df = spark.read.schema(schema).option("basePath", _path(root, kind)).parquet(_path(root, kind))
-    return df.filter(df["model"].isin(list(models)))
-
-
-def write_lists(lists: DataFrame, root: str) -> None:
-    write_model_partition(lists.select(*[f.name for f in LISTS_SCHEMA.fields]), root, LISTS)
-
-
-def write_pair_scores(scores: DataFrame, root: str) -> None:
-    write_model_partition(scores.select(*[f.name for f in PAIR_SCORES_SCHEMA.fields]), root, PAIR_SCORES)
-
-
-def write_base_scores(scores: DataFrame, root: str) -> None:
-    write_model_partition(scores.select(*[f.name for f in BASE_SCORES_SCHEMA.fields]), root, BASE_SCORES)
+        by_version.setdefault(stored[kind, m], []).append(m)
+    parts = [
+        spark.read.schema(_SCHEMAS[kind]).parquet(f"{root}/data/v={version:08d}/{kind}").filter(F.col("model").isin(held))
+        for version, held in by_version.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_lists(spark: SparkSession, root: str, models: tuple[str, ...] = MODELS) -> DataFrame:

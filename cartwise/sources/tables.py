@@ -37,6 +37,7 @@ CATALOGUE_SCHEMA = T.StructType(
         T.StructField("parent_id", T.LongType()),
         T.StructField("name", T.StringType()),
         T.StructField("product_type", T.StringType()),
+        T.StructField("category", T.StringType()),
         T.StructField("stock_status", T.StringType()),
     ]
 )

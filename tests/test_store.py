@@ -47,3 +47,34 @@ def test_ids_outside_int_fail_the_export(spark):
     df = spark.createDataFrame([(2**31, 1, 1, 1.0)], "item_id long, recommended_id long, rank_item int, score double")
     with pytest.raises(Exception):
         serving_rows(df).collect()
+
+
+def _save_orders(spark, folder, *orders):
+    """Write accepted orders, given as lists of products, as the raw tables of a new folder."""
+    from helpers import headers, raw_lines
+
+    raw_lines(spark, [(n, p, 1, 1) for n, items in enumerate(orders) for p in items]).write.parquet(f"{folder}/order_product_lookup.parquet")
+    headers(spark, [(n, 1, "wc-processing") for n in range(len(orders))]).write.parquet(f"{folder}/order_stats.parquet")
+    return folder
+
+
+def test_first_training_without_pairs_stores_empty_lists(spark, workdir):
+    single = _save_orders(spark, f"{workdir}/in", [1], [2])
+    assert training.train_recommenders(spark, single, f"{workdir}/out", models=("co", "pmi")).count() == 0
+    assert export.export_recommendations(spark, single).filter("item_id > 0").count() == 0
+
+
+def test_lost_pairs_replace_earlier_lists(spark, workdir):
+    paired = _save_orders(spark, f"{workdir}/a", [1, 2], [1, 2], [3])
+    single = _save_orders(spark, f"{workdir}/b", [1], [2])
+    assert training.train_recommenders(spark, paired, f"{workdir}/out", models=("co",)).count() > 0
+    assert training.train_recommenders(spark, single, f"{workdir}/out", models=("co",)).count() == 0
+
+
+def test_a_write_that_stops_half_way_changes_nothing(spark, workdir):
+    scores = spark.createDataFrame([("co", 1, 2, 1.0)], "model string, item_id long, recommended_id long, score float")
+    store.write(workdir, {store.PAIR_SCORES: scores}, ("co",))
+    broken = scores.withColumn("score", F.raise_error(F.lit("stopped")).cast("float"))
+    with pytest.raises(Exception):
+        store.write(workdir, {store.PAIR_SCORES: broken}, ("co",))
+    assert store.read_pair_scores(spark, workdir, ("co",)).count() == 1
