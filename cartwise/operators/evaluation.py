@@ -33,8 +33,8 @@ def list_seeds(lists: DataFrame, key: str = "model") -> DataFrame:
     return lists.filter(F.col("rank_item") == 1).select(key, "item_id")
 
 
-def eval_cases(lists: DataFrame, baskets_df: DataFrame, key: str = "model") -> DataFrame:
-    """(key, order_id, item_id, n_true): one row per evaluation case.
+def eval_cases(lists: DataFrame, baskets_df: DataFrame, key: str = "model", sampled: Column | None = None) -> DataFrame:
+    """(key, order_id, item_id, n_true): one row per evaluation case, of those `sampled` if given.
 
     `key` names the column that tells list sets apart (the model, or a parameter variant).
     """
@@ -42,24 +42,30 @@ def eval_cases(lists: DataFrame, baskets_df: DataFrame, key: str = "model") -> D
     sized = baskets_df.join(sizes, "order_id").select(
         "order_id", F.col("product_id").alias("item_id"), (F.col("basket_size") - 1).cast("int").alias("n_true")
     )
-    return sized.join(list_seeds(lists, key), "item_id").select(key, "order_id", "item_id", "n_true")
+    cases = sized if sampled is None else sized.filter(sampled)
+    return cases.join(list_seeds(lists, key), "item_id").select(key, "order_id", "item_id", "n_true")
 
 
-def basket_pairs(baskets_df: DataFrame, hot_size: int = HOT_BASKET_SIZE) -> DataFrame:
+def basket_pairs(baskets_df: DataFrame, hot_size: int = HOT_BASKET_SIZE, sampled: Column | None = None) -> DataFrame:
     """(order_id, item_id, recommended_id): ordered pairs of distinct products per order.
+    `sampled`, a condition on order_id and item_id, keeps only some of the first products.
     Orders larger than `hot_size` are paired in several tasks."""
     a = baskets_df.select("order_id", F.col("product_id").alias("item_id"))
+    if sampled is not None:
+        a = a.filter(sampled)
     b = baskets_df.select("order_id", F.col("product_id").alias("recommended_id"))
     pairs = join_within_orders(a, b, "item_id", hot_order_splits(baskets_df, hot_size))
     return pairs.filter(F.col("item_id") != F.col("recommended_id"))
 
 
-def case_hit_ranks(lists: DataFrame, baskets_df: DataFrame, k: int, key: str = "model") -> DataFrame:
+def case_hit_ranks(
+    lists: DataFrame, baskets_df: DataFrame, k: int, key: str = "model", sampled: Column | None = None
+) -> DataFrame:
     """(key, order_id, item_id, n_true, ranks): the sorted ranks (<= k) of each case's hits."""
     entries = lists.filter(F.col("rank_item") <= k).select(key, "item_id", "recommended_id", "rank_item")
-    hits = basket_pairs(baskets_df).join(entries, ["item_id", "recommended_id"])
+    hits = basket_pairs(baskets_df, sampled=sampled).join(entries, ["item_id", "recommended_id"])
     per_case = hits.groupBy(key, "order_id", "item_id").agg(F.array_sort(F.collect_list("rank_item")).alias("ranks"))
-    cases = eval_cases(lists, baskets_df, key)
+    cases = eval_cases(lists, baskets_df, key, sampled)
     return cases.join(per_case, [key, "order_id", "item_id"], "left").select(
         key, "order_id", "item_id", "n_true",
         F.coalesce(F.col("ranks"), F.array().cast("array<int>")).alias("ranks"),
@@ -79,9 +85,11 @@ def psum_upto(ranks: Column, k: Column | int) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def case_hits(lists: DataFrame, baskets_df: DataFrame, k: int = 5, key: str = "model") -> DataFrame:
+def case_hits(
+    lists: DataFrame, baskets_df: DataFrame, k: int = 5, key: str = "model", sampled: Column | None = None
+) -> DataFrame:
     """(key, order_id, item_id, n_true, hits, psum) per case."""
-    ranks = case_hit_ranks(lists, baskets_df, k, key)
+    ranks = case_hit_ranks(lists, baskets_df, k, key, sampled)
     return ranks.select(
         key, "order_id", "item_id", "n_true",
         hits_upto(F.col("ranks"), k).alias("hits"), psum_upto(F.col("ranks"), k).alias("psum"),

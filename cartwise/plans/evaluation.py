@@ -84,8 +84,8 @@ def evaluate_recommenders(
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of test products that the co model gives no list."""
-    lists, bk = _in_sample(spark, root)
-    return E.coverage(lists.filter(F.col("model") == "co"), bk, ("co",)).drop("model")
+    co = shared_cooccurrence(baskets(accepted_lines(spark, root)), persist=True)
+    return E.coverage(R.model_lists(co, "co").withColumn("model", F.lit("co")), co.baskets, ("co",)).drop("model")
 
 
 def uncovered_items(spark: SparkSession, root: str) -> DataFrame:
@@ -201,13 +201,13 @@ def sampled_compare_models(
 ) -> DataFrame:
     """Estimates of the four metrics from a random sample of evaluation cases.
 
-    Each case is kept with probability `fraction`, decided by a hash of (order, seed, model),
-    so a rerun draws the same sample. Standard errors of the means come with the estimates.
+    Each order's product is kept as a seed with probability `fraction`, decided by a hash, before
+    any products are paired: the work shrinks with the sample, a rerun draws the same one, and all
+    models are measured on the same cases. Standard errors of the means come with the estimates.
     """
     lists, bk = _in_sample(spark, root, params)
-    hits = E.case_hits(lists, bk, params.k)
-    u = (F.abs(F.xxhash64("model", "order_id", "item_id", F.lit(seed))) % F.lit(1_000_000)).cast("double") / 1_000_000.0
-    sample = hits.filter(u < F.lit(float(fraction)))
+    u = F.pmod(F.xxhash64("order_id", "item_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000.0
+    sample = E.case_hits(lists, bk, params.k, sampled=u < F.lit(float(fraction)))
     h = F.col("hits").cast("double")
     n_true = F.col("n_true").cast("double")
     cols = {
