@@ -227,10 +227,13 @@ def train_classifier(documents: DataFrame) -> SpanClassifier:
     The driver receives counts of distinct feature lists: few values for each feature, however
     many documents there are.
     """
+    # Reduced inside the array: were fields taken after the explode, Spark would search the texts
+    # once for each of them.
+    features = F.transform("candidates", lambda c: F.struct(c["kind"], c["features"]))
     counts = (
         with_candidates(documents.select("text"), "candidates")
-        .select(F.explode("candidates").alias("c"))
-        .groupBy("c.kind", "c.features").count().collect()
+        .select(F.explode(features).alias("c"))
+        .groupBy("c").count().select("c.*", "count").collect()
     )
     prior, weights = {}, {}
     for kind in KINDS:
