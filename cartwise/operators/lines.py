@@ -16,6 +16,8 @@ ORDER_LINE_COLUMNS = ("order_id", "product_id", "prod_qty", "customer_id", "dt",
 
 # Rejection reasons, in the order the rules are checked.
 REJECTION_REASONS = ("null_order", "null_product", "bad_qty", "no_header", "status", "accepted")
+# Those that depend on the order's header, and so may change with it.
+HEADER_REASONS = ("no_header", "status", "accepted")
 
 
 def is_valid_line(lines: DataFrame) -> Column:
@@ -51,9 +53,13 @@ def order_lines(lines: DataFrame, headers: DataFrame, status: str = ACCEPTED_STA
 def classify_lines(lines: DataFrame, headers: DataFrame, status: str = ACCEPTED_STATUS) -> DataFrame:
     """Every raw line, repeats included, with the first acceptance rule it fails.
 
-    Adds a `reason` column holding one of REJECTION_REASONS.
+    Adds the header's customer and status, and a `reason` column holding one of
+    REJECTION_REASONS.
     """
-    heads = headers.select(F.col("order_id").alias("header_order_id"), F.col("status").alias("header_status"))
+    heads = headers.select(
+        F.col("order_id").alias("header_order_id"), F.col("customer_id").alias("header_customer_id"),
+        F.col("status").alias("header_status"),
+    )
     joined = lines.join(heads, lines["order_id"] == heads["header_order_id"], "left")
     reason = (
         F.when(F.col("order_id").isNull(), "null_order")

@@ -2,80 +2,73 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.config import EVAL_CUTOFF, Params
 from cartwise.operators import lines as L
-from cartwise.operators.baskets import baskets, hot_order_splits, join_within_orders
+from cartwise.operators.baskets import baskets, pair_count_changes
 from cartwise.plans.export import ModelArtifacts
 from cartwise.plans.inputs import accepted_lines, shared_cooccurrence
 from cartwise.session import scratch_path
-from cartwise.sources import fs, published
+from cartwise.sources import published
+from cartwise.sources.changes import Snapshot, Table, Update
 
 
-def day_baskets(order_lines_df: DataFrame) -> DataFrame:
-    """(day, order_id, product_id): each order's full basket under the calendar day of its
-    first accepted line, so an order whose lines span days is counted once, in full."""
-    first = order_lines_df.groupBy("order_id").agg(F.to_date(F.min("dt")).alias("day"))
-    bk = order_lines_df.select("order_id", "product_id").distinct()
-    return bk.join(first, "order_id").select("day", "order_id", "product_id")
+TABLES = {
+    "baskets": Table("order_id long, product_id long", "change long", summed=True),
+    "frequencies": Table("product_id long", "freq long", summed=True),
+    "pairs": Table("item_id long, recommended_id long", "co_count long", summed=True),
+}
+# Days merged one by one, as a daily run does, after earlier history was merged at once.
+DAILY_TAIL = 3
 
 
-def merge_days(order_lines_df: DataFrame, store_dir: str, days: list[str] | None = None) -> None:
-    """Merge the orders of `days` (all days when None) into the stored counts.
+def merge_lines(order_lines_df: DataFrame, store_dir: str) -> None:
+    """Merge accepted lines into the stored frequencies and pair counts.
 
-    Each day's frequencies and pair counts are written to that day's partition with
-    dynamic overwrite: merging a day again replaces its contribution instead of adding it
-    twice, and days never merged keep their stored partitions untouched.
+    Only what these lines add to the stored baskets of their orders is counted: an order whose
+    lines span merges counts once, a late line adds its pairs with the order's earlier products,
+    and merging the same lines again changes nothing.
     """
-    bk = day_baskets(order_lines_df)
-    if days is not None:
-        bk = bk.filter(F.col("day").isin([F.lit(d).cast("date") for d in days]))
-    freq = bk.groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("freq"))
-    a = bk.select("day", "order_id", F.col("product_id").alias("item_a"))
-    b = bk.select("order_id", F.col("product_id").alias("item_b"))
-    # An order lies in one day, so pairing on the order alone keeps pairs within the day.
-    pairs = join_within_orders(a, b, "item_a", hot_order_splits(bk)).filter(F.col("item_a") < F.col("item_b"))
-    counted = pairs.groupBy("day", "item_a", "item_b").agg(F.count(F.lit(1)).alias("co_count"))
-    for df, name in ((freq, "freq"), (counted, "pairs")):
-        (
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day").parquet(f"{store_dir.rstrip('/')}/{name}")
-        )
+    update = Update(order_lines_df.sparkSession, store_dir, TABLES)
+    sold = baskets(order_lines_df)
+    held = update.current("baskets", lambda rows: rows.join(sold, "order_id", "left_semi")).drop("change")
+    gained = sold.join(held, ["order_id", "product_id"], "left_anti").withColumn("change", F.lit(1))
+    changed = update.write("baskets", gained)
+    update.write("frequencies", changed.groupBy("product_id").agg(F.sum("change").alias("freq")))
+    update.write("pairs", pair_count_changes(held, changed))
+    update.commit()
+
+
+def merge_day(order_lines_df: DataFrame, store_dir: str, day: dt.date) -> None:
+    """Merge the accepted lines of one calendar day; the date range reaches the scan."""
+    merge_lines(L.lines_between(order_lines_df, day.isoformat(), (day + dt.timedelta(days=1)).isoformat()), store_dir)
 
 
 def stored_pair_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """(item_id, recommended_id, co_count): the merged counts, both directions."""
-    path = f"{store_dir.rstrip('/')}/pairs"
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], "item_id long, recommended_id long, co_count long")
-    rows = spark.read.schema("item_a long, item_b long, co_count long, day date").parquet(path)
-    total = rows.groupBy("item_a", "item_b").agg(F.sum("co_count").alias("co_count"))
-    both = total.select(
-        F.explode(F.array(
-            F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("recommended_id")),
-            F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("recommended_id")),
-        )).alias("p"), "co_count",
-    )
-    return both.select("p.item_id", "p.recommended_id", F.col("co_count").cast("long").alias("co_count"))
+    return Snapshot(spark, store_dir, TABLES).current("pairs")
 
 
 def stored_item_frequency(spark: SparkSession, store_dir: str) -> DataFrame:
     """(product_id, freq): the merged frequencies."""
-    rows = spark.read.schema("product_id long, freq long, day date").parquet(f"{store_dir.rstrip('/')}/freq")
-    return rows.groupBy("product_id").agg(F.sum("freq").cast("long").alias("freq"))
+    return Snapshot(spark, store_dir, TABLES).current("frequencies")
 
 
 def merge_pair_counts_daily(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """Catch up the stored counts with every day of accepted orders, merge the last day
-    once more (which must change nothing), and return the stored pair counts."""
+    """Merge the history of accepted lines at once, then its last days one by one in day order,
+    and return the stored pair counts."""
     store_dir = store_dir or scratch_path(spark, "daily-counts")
     ol = accepted_lines(spark, root)
-    merge_days(ol, store_dir)
-    last = day_baskets(ol).agg(F.max("day")).first()[0]
-    if last is not None:
-        merge_days(ol, store_dir, [last.isoformat()])
+    newest = ol.agg(F.to_date(F.max("dt"))).first()[0]
+    if newest is not None:
+        tail = [newest - dt.timedelta(days=back) for back in reversed(range(DAILY_TAIL))]
+        merge_lines(L.lines_before(ol, tail[0].isoformat()), store_dir)
+        for day in tail:
+            merge_day(ol, store_dir, day)
     return stored_pair_counts(spark, store_dir)
 
 

@@ -1,15 +1,8 @@
-"""The published serving table: bucketed data files and numbered manifests.
-
-Rows are stored in buckets of item_id (`pmod(item_id, buckets)`). Manifest `v=<n>` lists,
-per bucket, the folder holding that bucket's rows in version n. Publishing writes the
-data first and the manifest last; Spark's job commit makes a manifest visible only when
-complete (its `_SUCCESS` marker), and readers take the newest committed manifest. Readers
-therefore never see a half-applied change.
-
-An upsert compares the new rows with the published ones per product, rewrites only the
-buckets that hold a changed, added or removed product, and points the new manifest at the
-previous folders for every other bucket, so unchanged buckets are not rewritten. Nothing is
-deleted: earlier versions stay readable until an operator removes them.
+"""The published serving table: one stored list per product, replaced product by product.
+
+Publishing replaces the whole table. An upsert compares the new lists with the published ones
+and writes the changed, added and removed products only; readers take the newest list of each
+product and never see a half-applied change. Earlier versions stay readable.
 """
 
 from __future__ import annotations
@@ -18,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwise.sources import fs
+from cartwise.sources.changes import Snapshot, Table, Update
 
 SERVING_SCHEMA = T.StructType(
     [
@@ -28,118 +21,43 @@ SERVING_SCHEMA = T.StructType(
         T.StructField("score", T.FloatType()),
     ]
 )
-MANIFEST_SCHEMA = "bucket int, path string"
-DEFAULT_BUCKETS = 64
-
-
-def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
-    out = []
-    for name in fs.list_names(spark, f"{path}/manifest"):
-        if name.startswith("v=") and name[2:].isdigit():
-            if not committed or fs.exists(spark, f"{path}/manifest/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    versions = _versions(spark, path)
-    return versions[-1] if versions else None
-
-
-def next_version(spark: SparkSession, path: str) -> int:
-    existing = _versions(spark, path, committed=False)
-    data = [int(n[2:]) for n in fs.list_names(spark, f"{path}/data") if n.startswith("v=") and n[2:].isdigit()]
-    return max(existing + data + [0]) + 1
-
+PRODUCTS = "products"
+TABLES = {PRODUCTS: Table("item_id int", "entries array<struct<rank_item:int,recommended_id:int,score:float>>")}
 
-def _manifest(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest/v={version:08d}")
 
+def _lists(df: DataFrame) -> DataFrame:
+    """(item_id, entries): a product's served rows in rank order."""
+    entry = F.struct("rank_item", "recommended_id", "score")
+    return df.groupBy("item_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
-def _bucket(buckets: int):
-    return F.pmod(F.col("item_id"), F.lit(buckets)).cast("int")
 
-
-def _write_buckets(df: DataFrame, path: str, version: int, buckets: int) -> list[tuple[int, str]]:
-    data = f"{path}/data/v={version:08d}"
-    tagged = df.withColumn("bucket", _bucket(buckets))
-    tagged.write.mode("errorifexists").partitionBy("bucket").parquet(data)
-    present = sorted(r[0] for r in tagged.select("bucket").distinct().collect())
-    return [(b, f"{data}/bucket={b}") for b in present]
-
-
-def _write_manifest(spark: SparkSession, path: str, version: int, entries: list[tuple[int, str]]) -> None:
-    rows = spark.createDataFrame(entries, MANIFEST_SCHEMA)
-    rows.coalesce(1).write.mode("errorifexists").parquet(f"{path}/manifest/v={version:08d}")
-
-
-def publish(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> int:
+def publish(df: DataFrame, path: str) -> int:
     """Replace the published table at `path` with `df` as a whole; returns the version."""
-    spark = df.sparkSession
-    version = next_version(spark, path)
-    entries = _write_buckets(df.select(*[f.name for f in SERVING_SCHEMA.fields]), path, version, buckets)
-    _write_bucket_count(spark, path, version, buckets)
-    _write_manifest(spark, path, version, entries)
-    return version
+    update = Update(df.sparkSession, path, TABLES, replace=True)
+    update.write(PRODUCTS, _lists(df))
+    return update.commit()
 
 
 def read_published(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """The published table as of `version` (the newest committed one by default)."""
-    version = version or latest_version(spark, path)
-    if version is None:
+    table = Snapshot(spark, path, TABLES, version)
+    if table.version is None:
         raise FileNotFoundError(f"no published version under {path}")
-    paths = [r["path"] for r in _manifest(spark, path, version).collect()]
-    if not paths:
-        return spark.createDataFrame([], SERVING_SCHEMA)
-    return spark.read.schema(SERVING_SCHEMA).parquet(*paths)
-
-
-def changed_items(old: DataFrame, new: DataFrame) -> DataFrame:
-    """(item_id) of products whose served rows differ between two tables."""
-    o = old.select("item_id", "rank_item", F.struct("recommended_id", "score").alias("o"))
-    n = new.select("item_id", "rank_item", F.struct("recommended_id", "score").alias("n"))
-    both = o.join(n, ["item_id", "rank_item"], "full_outer")
-    return both.filter(~F.col("o").eqNullSafe(F.col("n"))).select("item_id").distinct()
+    rows = table.current(PRODUCTS).select("item_id", F.explode("entries").alias("e"))
+    return rows.select("item_id", "e.recommended_id", "e.rank_item", "e.score")
 
 
-def upsert(new: DataFrame, path: str, buckets: int | None = None) -> int:
+def upsert(new: DataFrame, path: str) -> int:
     """Merge `new` into the published table by item_id; returns the new version.
 
-    Products with changed rows are replaced, products absent from `new` are removed, and
-    buckets holding only unchanged products keep their previous files.
+    Products with changed rows are replaced and products absent from `new` are removed;
+    nothing is written for the others.
     """
-    spark = new.sparkSession
-    current = latest_version(spark, path)
-    if current is None:
-        return publish(new, path, buckets or DEFAULT_BUCKETS)
-    manifest = {r["bucket"]: r["path"] for r in _manifest(spark, path, current).collect()}
-    if buckets is None:
-        buckets = _bucket_count(spark, path, current)
-    new = new.select(*[f.name for f in SERVING_SCHEMA.fields])
-    old = read_published(spark, path, current)
-    touched = sorted(
-        r[0] for r in changed_items(old, new).select(_bucket(buckets).alias("b")).distinct().collect()
-    )
-    version = next_version(spark, path)
-    rewritten = _write_buckets(new.filter(_bucket(buckets).isin(touched)), path, version, buckets) if touched else []
-    entries = {b: p for b, p in manifest.items() if b not in touched}
-    entries.update(dict(rewritten))
-    _write_bucket_count(spark, path, version, buckets)
-    _write_manifest(spark, path, version, sorted(entries.items()))
-    return version
-
-
-def _bucket_count(spark: SparkSession, path: str, version: int) -> int:
-    meta = f"{path}/buckets/v={version:08d}"
-    if fs.exists(spark, meta):
-        return int(spark.read.schema("buckets int").parquet(meta).first()[0])
-    return DEFAULT_BUCKETS
-
-
-def _write_bucket_count(spark: SparkSession, path: str, version: int, buckets: int) -> None:
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("errorifexists").parquet(
-        f"{path}/buckets/v={version:08d}"
-    )
+    update = Update(new.sparkSession, path, TABLES)
+    old = update.current(PRODUCTS).withColumnRenamed("entries", "old")
+    merged = old.join(_lists(new), "item_id", "full_outer")
+    update.write(PRODUCTS, merged.filter(~F.col("entries").eqNullSafe(F.col("old"))))
+    return update.commit()
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.config import MODELS, check_model
-from cartwise.sources.published import latest_version, next_version
+from cartwise.sources.changes import latest_version, next_version
 
 LISTS_SCHEMA = T.StructType(
     [

@@ -1,22 +1,17 @@
 """Continuous ingest of raw order lines.
 
-Raw lines arrive as a stream (new Parquet files in a landing folder, or any streaming
-source with the raw line schema); headers are a table re-read at every micro-batch. Each
-micro-batch:
-
-1. classifies its raw rows, plus the lines still waiting for a header, by the acceptance
-   rules: accepted rows and final rejections are written out, lines whose order has no
-   header yet stay pending and are checked again next batch;
-2. adds the batch's new (order, product) incidences to a basket table and writes the
-   resulting frequency and pair-count increments; an order whose lines arrive in several
-   batches adds exactly the pairs between its new and its earlier products;
-3. refreshes the co-occurrence top-K lists of the seeds whose counts changed.
-
-Every output is written to a partition `batch=<id>` with dynamic overwrite, and a commit
-row is written last. A replayed batch (after a stop and restart, the stream checkpoint
-replays the unfinished batch with the same input) rewrites its own partitions, and readers
-only see committed batches, so nothing is lost or counted twice. A header's status is
-final once seen: lines of an order whose header later changes status keep their decision.
+Raw lines arrive as a stream (new Parquet files in a landing folder, or any streaming source
+with the raw line schema); headers are a table read again at every micro-batch. Each micro-batch
+
+1. compares the headers with those its earlier decisions were based on, and decides the new
+   lines and the lines of every order whose header appeared or changed;
+2. passes on what that adds to or takes from the orders' baskets, as changes of the product
+   frequencies and pair counts;
+3. ranks the co-occurrence lists of the products whose counts changed.
+
+All of it is one update of a change store, labelled with the batch. A batch that stopped half-way
+left nothing visible, and a batch that is replayed after its commit is skipped, so nothing is lost
+or counted twice. `refresh` applies changed headers when no new line arrives.
 """
 
 from __future__ import annotations
@@ -25,25 +20,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwise.config import ACCEPTED_STATUS, Params
 from cartwise.operators import lines as L
-from cartwise.operators.baskets import Cooccurrence, hot_order_splits, join_within_orders
+from cartwise.operators.baskets import Cooccurrence, pair_count_changes
 from cartwise.operators.ranking import all_model_lists
-from cartwise.sources import fs
+from cartwise.sources.changes import Snapshot, Table, Update
 from cartwise.sources.tables import HEADERS_SCHEMA, RAW_LINES_SCHEMA
 
-ACCEPTED = "accepted"
-REJECTED = "rejected"
-PENDING = "pending"
-BASKETS = "baskets"
-FREQ_DELTA = "freq_delta"
-PAIR_DELTA = "pair_delta"
-LISTS = "lists"
-COMMITS = "commits"
+RAW_COLUMNS = RAW_LINES_SCHEMA.fieldNames()
+_RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_LINES_SCHEMA.fields)
 
-_RAW_COLUMNS = [f.name for f in RAW_LINES_SCHEMA.fields]
+TABLES = {
+    # Every raw line with the decision on it and the header behind that decision.
+    "lines": Table(f"{_RAW_DDL}, header_customer_id bigint, header_status string, reason string", "copies long", summed=True),
+    # The header last seen of each order with valid lines; its fields are null while there is none.
+    "headers": Table("order_id long", "header struct<customer_id:bigint,status:string>"),
+    "baskets": Table("order_id long, product_id long", "change long", summed=True),
+    "frequencies": Table("product_id long", "freq long", summed=True),
+    "pairs": Table("item_id long, recommended_id long", "co_count long", summed=True),
+    "lists": Table("item_id long", "entries array<struct<recommended_id:bigint,rank_item:int,rank_score:double>>"),
+}
 
 
 @dataclass
@@ -55,142 +52,91 @@ class LineIngest:
     out_dir: str
     params: Params = Params()
     status: str = ACCEPTED_STATUS
-    maintain_counts: bool = True
 
-    # ---- storage -------------------------------------------------------------------
+    def _tables(self) -> Snapshot:
+        return Snapshot(self.spark, self.out_dir, TABLES)
 
-    def _path(self, name: str) -> str:
-        return f"{self.out_dir.rstrip('/')}/{name}"
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (
-            df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self._path(name))
-        )
-
-    def _read(self, name: str, schema: T.StructType, upto: int | None, exact: bool = False) -> DataFrame:
-        """Rows of committed batches <= upto (or == upto with `exact`)."""
-        full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-        if upto is None or not fs.exists(self.spark, self._path(name)):
-            return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).parquet(self._path(name))
-        return df.filter(F.col("batch") == upto) if exact else df.filter(F.col("batch") <= upto)
-
-    def last_committed(self, before: int | None = None) -> int | None:
-        """The newest committed batch id (optionally the newest one below `before`)."""
-        path = self._path(COMMITS)
-        if not fs.exists(self.spark, path):
-            return None
-        ids = self.spark.read.schema("batch_id long, batch long").parquet(path)
-        if before is not None:
-            ids = ids.filter(F.col("batch_id") < before)
-        return ids.agg(F.max("batch_id")).first()[0]
+    def last_committed(self) -> int | None:
+        """The newest batch whose results are visible."""
+        return self._tables().label
 
     # ---- one micro-batch ------------------------------------------------------------
 
     def process_batch(self, batch_df: DataFrame, batch_id: int) -> None:
-        prev = self.last_committed(before=batch_id)
+        last = self.last_committed()
+        if last is None or batch_id > last:
+            self._apply(batch_df, batch_id)
+
+    def refresh(self) -> None:
+        """Decide again the lines of orders whose headers appeared or changed since the last batch."""
+        last = self.last_committed()
+        if last is not None:
+            self._apply(self.spark.createDataFrame([], RAW_LINES_SCHEMA), last)
+
+    def _apply(self, raw: DataFrame, label: int) -> None:
+        before, update = self._tables(), Update(self.spark, self.out_dir, TABLES)
+        decided, moved = self._see_headers(L.valid_lines(raw), before, update)
+        sold = self._decide_lines(raw, decided, moved, before, update)
+
+        held = before.current("baskets", lambda rows: rows.join(decided, "order_id", "left_semi")).drop("change")
+        gained = sold.join(held, ["order_id", "product_id"], "left_anti").withColumn("change", F.lit(1))
+        lost = held.join(moved, "order_id", "left_semi").join(sold, ["order_id", "product_id"], "left_anti")
+        changed = update.write("baskets", gained.unionByName(lost.withColumn("change", F.lit(-1))))
+        update.write("frequencies", changed.groupBy("product_id").agg(F.sum("change").alias("freq")))
+        pairs = update.write("pairs", pair_count_changes(held, changed))
+        self._rank_lists(pairs.select("item_id").distinct(), before, update)
+        update.commit(label)
+
+    def _see_headers(self, valid: DataFrame, before: Snapshot, update: Update) -> tuple[DataFrame, DataFrame]:
+        """The headers, as of now, of the orders that this batch must look at, and the ids of
+        earlier orders whose header is not the one seen before."""
         headers = self.spark.read.schema(HEADERS_SCHEMA).parquet(self.headers_path)
-        waiting = self._read(PENDING, RAW_LINES_SCHEMA, prev, exact=True).select(*_RAW_COLUMNS)
-        rows = batch_df.select(*_RAW_COLUMNS).unionByName(waiting)
-
-        heads = headers.select(
-            F.col("order_id").alias("h_order_id"), F.col("customer_id").alias("h_customer_id"),
-            F.col("status").alias("h_status"),
+        header = F.struct("customer_id", "status")
+        seen = before.current("headers").withColumnRenamed("header", "seen")
+        stale = seen.join(headers, "order_id", "left").filter(~header.eqNullSafe(F.col("seen"))).select("order_id")
+        orders = valid.select("order_id").unionByName(stale).distinct()
+        # Stored before use: the header table may change while the batch runs.
+        decided = update.write("headers", orders.join(headers, "order_id", "left").withColumn("header", header))
+        moved = seen.join(decided, "order_id").filter(~F.col("header").eqNullSafe(F.col("seen"))).select("order_id")
+        return decided, moved
+
+    def _decide_lines(
+        self, raw: DataFrame, decided: DataFrame, moved: DataFrame, before: Snapshot, update: Update
+    ) -> DataFrame:
+        """Store the decisions on new lines and on those of moved orders, whose old decisions are
+        taken back; returns the (order_id, product_id) accepted now."""
+        old = before.current(
+            "lines",
+            lambda rows: rows.filter(F.col("reason").isin(*L.HEADER_REASONS)).join(moved, "order_id", "left_semi"),
         )
-        joined = rows.join(heads, rows["order_id"] == heads["h_order_id"], "left")
-        reason = (
-            F.when(F.col("order_id").isNull(), "null_order")
-            .when(F.col("product_id").isNull(), "null_product")
-            .when(F.col("product_qty").isNull() | (F.col("product_qty") <= 0), "bad_qty")
-            .when(F.col("h_order_id").isNull(), "no_header")
-            .when(F.col("h_status") != F.lit(self.status), "status")
-            .otherwise("accepted")
-        )
-        classified = joined.withColumn("reason", reason).persist()
-        try:
-            accepted = classified.filter(F.col("reason") == "accepted").select(
-                "order_item_id", "order_id", "product_id", F.col("product_qty").alias("prod_qty"),
-                F.coalesce("h_customer_id", "customer_id").alias("customer_id"),
-                F.col("date_created").alias("dt"), F.col("h_status").alias("status"),
-            )
-            self._write(accepted, ACCEPTED, batch_id)
-            rejected = classified.filter(~F.col("reason").isin("accepted", "no_header")).select(
-                "order_item_id", "order_id", "product_id", "product_qty", "reason"
-            )
-            self._write(rejected, REJECTED, batch_id)
-            self._write(classified.filter(F.col("reason") == "no_header").select(*_RAW_COLUMNS), PENDING, batch_id)
-            if self.maintain_counts:
-                self._update_counts(batch_id, prev)
-        finally:
-            classified.unpersist()
-        self._write(self.spark.createDataFrame([(int(batch_id),)], "batch_id long"), COMMITS, batch_id)
-
-    def _update_counts(self, batch_id: int, prev: int | None) -> None:
-        known = self._read(BASKETS, _BASKET_SCHEMA, prev).select("order_id", "product_id")
-        fresh = self.spark.read.schema(_ACCEPTED_SCHEMA_WITH_BATCH).parquet(self._path(ACCEPTED))
-        fresh = fresh.filter(F.col("batch") == batch_id).select("order_id", "product_id").distinct()
-        new = fresh.join(known, ["order_id", "product_id"], "left_anti")
-        new = new.persist()
-        try:
-            self._write(new, BASKETS, batch_id)
-            self._write(new.groupBy("product_id").agg(F.count(F.lit(1)).alias("freq")), FREQ_DELTA, batch_id)
-            earlier = known.join(new.select("order_id").distinct(), "order_id", "left_semi")
-            a = new.select("order_id", F.col("product_id").alias("item_a"))
-            b_new = new.select("order_id", F.col("product_id").alias("item_b"))
-            both = join_within_orders(a, b_new, "item_a", hot_order_splits(new)).filter(
-                F.col("item_a") != F.col("item_b")
-            )
-            # A long-running order's earlier lines are the large side: slice them, copy the new.
-            b_old = earlier.select("order_id", F.col("product_id").alias("item_b"))
-            cross = join_within_orders(b_old, a, "item_b", hot_order_splits(earlier))
-            fwd = both.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("recommended_id"))
-            out = cross.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("recommended_id"))
-            back = cross.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("recommended_id"))
-            delta = fwd.unionByName(out).unionByName(back).groupBy("item_id", "recommended_id").agg(
-                F.count(F.lit(1)).alias("co_count")
-            )
-            self._write(delta, PAIR_DELTA, batch_id)
-            self._refresh_lists(batch_id, prev)
-        finally:
-            new.unpersist()
-
-    def _refresh_lists(self, batch_id: int, prev: int | None) -> None:
-        """Recompute the co lists of seeds whose pairs changed; when the highest product ids
-        change, the zero-score padding of short lists may change too, so every seed with
-        fewer than K neighbours is refreshed as well."""
+        lines = raw.select(*RAW_COLUMNS, F.lit(1).cast("long").alias("copies")).unionByName(old.select(*RAW_COLUMNS, "copies"))
+        headers = decided.select("order_id", "header.*").filter(F.col("status").isNotNull())
+        now = L.classify_lines(lines, headers, self.status)
+        taken_back = old.withColumn("copies", -F.col("copies"))
+        stored = update.write("lines", now.unionByName(taken_back.select(now.columns)))
+        accepted = stored.filter((F.col("reason") == "accepted") & (F.col("copies") > 0))
+        return accepted.select("order_id", "product_id").distinct()
+
+    def _rank_lists(self, seeds: DataFrame, before: Snapshot, update: Update) -> None:
+        """Rank the lists of `seeds` again. Short lists are padded with the highest product ids:
+        when those change, every product with fewer than K neighbours is ranked too."""
         k = self.params.k
-        delta = self.spark.read.schema(_PAIR_DELTA_SCHEMA).parquet(self._path(PAIR_DELTA)).filter(
-            F.col("batch") == batch_id
-        )
-        affected = delta.select("item_id").distinct()
-        freq = self._current_freq(batch_id)
-        old_freq = self._current_freq(prev)
-        top_new = [r[0] for r in freq.orderBy(F.desc("product_id")).limit(k + 1).select("product_id").collect()]
-        top_old = [r[0] for r in old_freq.orderBy(F.desc("product_id")).limit(k + 1).select("product_id").collect()]
-        pairs = self._current_pairs(batch_id)
-        if top_new != top_old:
-            degree = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("deg"))
-            affected = affected.unionByName(degree.filter(F.col("deg") < k).select("item_id")).distinct()
-        sub = pairs.join(affected, "item_id", "left_semi")
-        edges = sub.join(freq.select(F.col("product_id").alias("item_id"), F.col("freq").alias("f_i")), "item_id").join(
-            freq.select(F.col("product_id").alias("recommended_id"), F.col("freq").alias("f_j")), "recommended_id"
-        ).select("item_id", "recommended_id", "co_count", "f_i", "f_j")
-        co = Cooccurrence(baskets=self.spark.createDataFrame([], _BASKET_SCHEMA), freq=freq, edges=edges,
-                          totals={"n": 0, "f_max": 0, "p": 0})
-        lists = all_model_lists(co, self.params, ("co",)).drop("model")
-        self._write(lists, LISTS, batch_id)
-
-    def _current_freq(self, upto: int | None) -> DataFrame:
-        return self._read(FREQ_DELTA, _FREQ_SCHEMA, upto).groupBy("product_id").agg(F.sum("freq").alias("freq"))
-
-    def _current_pairs(self, upto: int | None) -> DataFrame:
-        return self._read(PAIR_DELTA, _PAIR_SCHEMA, upto).groupBy("item_id", "recommended_id").agg(
-            F.sum("co_count").alias("co_count")
+        freq = update.current("frequencies")
+
+        def highest(products: DataFrame) -> list[int]:
+            return [r[0] for r in products.select("product_id").orderBy(F.desc("product_id")).limit(k + 1).collect()]
+
+        if highest(freq) != highest(before.current("frequencies")):
+            degree = update.current("pairs").groupBy("item_id").agg(F.count(F.lit(1)).alias("degree"))
+            seeds = seeds.unionByName(degree.filter(F.col("degree") < k).select("item_id")).distinct()
+        pairs = update.current("pairs", lambda rows: rows.join(seeds, "item_id", "left_semi"))
+        edges = pairs.withColumns({"f_i": F.lit(None).cast("long"), "f_j": F.lit(None).cast("long")})
+        # These lists rank by co_count alone: no frequencies or totals are needed.
+        co = Cooccurrence(baskets=edges, freq=freq, edges=edges, totals={"n": 0, "f_max": 0, "p": 0})
+        lists = all_model_lists(co, self.params, ("co",)).groupBy("item_id").agg(
+            F.collect_list(F.struct("recommended_id", "rank_item", "rank_score")).alias("entries")
         )
+        update.write("lists", seeds.join(lists, "item_id", "left"))
 
     # ---- running the stream ------------------------------------------------------------
 
@@ -206,80 +152,36 @@ class LineIngest:
 
     def accepted_lines(self) -> DataFrame:
         """The clean lines table: order_lines over everything ingested so far."""
-        upto = self.last_committed()
-        rows = self._read(ACCEPTED, _ACCEPTED_SCHEMA, upto)
-        return rows.select(*L.ORDER_LINE_COLUMNS).distinct()
+        lines = self._tables().current("lines", lambda rows: rows.filter(F.col("reason") == "accepted"))
+        return lines.select(
+            "order_id", "product_id", F.col("product_qty").alias("prod_qty"),
+            F.coalesce("header_customer_id", "customer_id").alias("customer_id"),
+            F.col("date_created").alias("dt"), F.col("header_status").alias("status"),
+        ).distinct()
+
+    def rejected_lines(self) -> DataFrame:
+        """The raw lines not accepted, with their reason and number of copies."""
+        lines = self._tables().current("lines", lambda rows: rows.filter(F.col("reason") != "accepted"))
+        return lines.select(*RAW_COLUMNS, "reason", "copies")
 
     def line_rejections(self) -> DataFrame:
-        """(reason, n_rows) over every raw row ingested, repeats included; lines still
-        waiting for their header count as no_header."""
-        upto = self.last_committed()
-        acc = self._read(ACCEPTED, _ACCEPTED_SCHEMA, upto).select(F.lit("accepted").alias("reason"))
-        rej = self._read(REJECTED, _REJECTED_SCHEMA, upto).select("reason")
-        wait = self._read(PENDING, RAW_LINES_SCHEMA, upto, exact=True).select(F.lit("no_header").alias("reason"))
-        return acc.unionByName(rej).unionByName(wait).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+        """(reason, n_rows) over every raw row ingested, repeats included."""
+        return self._tables().current("lines").groupBy("reason").agg(F.sum("copies").alias("n_rows"))
 
     def item_frequency(self) -> DataFrame:
-        """(product_id, freq, support) from the maintained increments."""
-        upto = self.last_committed()
-        n = self._read(BASKETS, _BASKET_SCHEMA, upto).select(F.countDistinct("order_id")).scalar()
-        return self._current_freq(upto).select(
-            "product_id", F.col("freq").cast("long").alias("freq"),
-            F.try_divide(F.col("freq").cast("double"), n.cast("double")).alias("support"),
-        )
+        """(product_id, freq, support)."""
+        tables = self._tables()
+        n = tables.current("baskets").select(F.countDistinct("order_id")).scalar()
+        support = F.try_divide(F.col("freq").cast("double"), n.cast("double")).alias("support")
+        return tables.current("frequencies").select("product_id", "freq", support)
 
     def pair_counts(self) -> DataFrame:
-        """(item_id, recommended_id, co_count) from the maintained increments."""
-        return self._current_pairs(self.last_committed()).select(
-            "item_id", "recommended_id", F.col("co_count").cast("long").alias("co_count")
-        )
+        """(item_id, recommended_id, co_count)."""
+        return self._tables().current("pairs")
 
     def recs_co(self) -> DataFrame:
-        """The current co lists: for each seed, the rows of its latest refresh."""
-        rows = self._read(LISTS, _LISTS_SCHEMA, self.last_committed())
-        latest = rows.groupBy("item_id").agg(F.max("batch").alias("batch"))
-        return rows.join(latest, ["item_id", "batch"]).select("item_id", "recommended_id", "rank_item", "rank_score")
-
-
-_ACCEPTED_SCHEMA = T.StructType(
-    [
-        T.StructField("order_item_id", T.LongType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("prod_qty", T.DoubleType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("dt", T.TimestampNTZType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-_ACCEPTED_SCHEMA_WITH_BATCH = T.StructType(_ACCEPTED_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-_REJECTED_SCHEMA = T.StructType(
-    [
-        T.StructField("order_item_id", T.LongType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("product_qty", T.DoubleType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-_BASKET_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("product_id", T.LongType())])
-_FREQ_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("freq", T.LongType())])
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("item_id", T.LongType()),
-        T.StructField("recommended_id", T.LongType()),
-        T.StructField("co_count", T.LongType()),
-    ]
-)
-_PAIR_DELTA_SCHEMA = T.StructType(_PAIR_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-_LISTS_SCHEMA = T.StructType(
-    [
-        T.StructField("item_id", T.LongType()),
-        T.StructField("recommended_id", T.LongType()),
-        T.StructField("rank_item", T.IntegerType()),
-        T.StructField("rank_score", T.DoubleType()),
-    ]
-)
+        """The current co lists: (item_id, recommended_id, rank_item, rank_score)."""
+        return self._tables().current("lists").select("item_id", F.inline("entries"))
 
 
 def raw_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:

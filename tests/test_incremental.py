@@ -24,41 +24,47 @@ def _lines(spark):
     return L.order_lines(raw, heads)
 
 
+PAIR = ("item_id", "recommended_id", "co_count")
+
+
 def test_day_by_day_equals_recount(spark, workdir):
     ol = _lines(spark)
-    for day in ("2026-01-01", "2026-01-02", "2026-01-03"):
-        I.merge_days(ol, workdir, [day])
-    expected = rows(pair_counts(cooccurrence(baskets(ol))), "item_id", "recommended_id", "co_count")
-    assert rows(I.stored_pair_counts(spark, workdir), "item_id", "recommended_id", "co_count") == expected
-    I.merge_days(ol, workdir, ["2026-01-02"])
-    assert rows(I.stored_pair_counts(spark, workdir), "item_id", "recommended_id", "co_count") == expected
+    for day in (D1, D2, D3):
+        I.merge_day(ol, workdir, day.date())
+    expected = rows(pair_counts(cooccurrence(baskets(ol))), *PAIR)
+    assert rows(I.stored_pair_counts(spark, workdir), *PAIR) == expected
+    I.merge_day(ol, workdir, D2.date())
+    assert rows(I.stored_pair_counts(spark, workdir), *PAIR) == expected
     freq = rows(I.stored_item_frequency(spark, workdir), "product_id", "freq")
     assert freq == [(10, 2), (20, 3), (30, 2), (40, 2)]
 
 
-def test_order_spanning_days_counts_once_on_its_first_day(spark):
-    got = rows(I.day_baskets(_lines(spark)).filter("order_id = 1"), "day", "product_id")
-    assert got == [(dt.date(2026, 1, 1), 10), (dt.date(2026, 1, 1), 20), (dt.date(2026, 1, 1), 30)]
+def test_order_moved_to_an_earlier_day_counts_once(spark, workdir):
+    heads = headers(spark, [(1, 1, "wc-processing")])
+    known = [(1, 10, 1, 1, D2), (1, 20, 1, 1, D2)]
+    I.merge_day(L.order_lines(raw_lines(spark, known), heads), workdir, D2.date())
+    late = L.order_lines(raw_lines(spark, [*known, (1, 10, 2, 1, D1), (1, 30, 1, 1, D1)]), heads)
+    for day in (D1, D2):
+        I.merge_day(late, workdir, day.date())
+    assert rows(I.stored_pair_counts(spark, workdir), *PAIR) == [
+        (a, b, 1) for a in (10, 20, 30) for b in (10, 20, 30) if a != b
+    ]
 
 
 def _serving(spark, data):
     return spark.createDataFrame(data, published.SERVING_SCHEMA)
 
 
-def test_upsert_replaces_changed_products_only(spark, workdir):
+def test_upsert_writes_changed_products_only(spark, workdir):
     path = f"{workdir}/published"
     old = [(1, 2, 1, 1.0), (1, 3, 2, 0.5), (2, 1, 1, 1.0), (5, 1, 1, 2.0), (-1, 1, 1, 3.0)]
     new = [(1, 2, 1, 1.0), (1, 3, 2, 0.5), (2, 3, 1, 0.75), (7, 1, 1, 1.0), (-1, 1, 1, 3.0)]
-    v1 = published.publish(_serving(spark, old), path, buckets=4)
-    before = {r["bucket"]: r["path"] for r in published._manifest(spark, path, v1).collect()}
+    columns = ("item_id", "recommended_id", "rank_item", "score")
+    v1 = published.publish(_serving(spark, old), path)
     v2 = published.upsert(_serving(spark, new), path)
-    after = {r["bucket"]: r["path"] for r in published._manifest(spark, path, v2).collect()}
-    got = rows(published.read_published(spark, path), "item_id", "recommended_id", "rank_item", "score")
-    assert got == sorted(new)
-    # Products 2, 5 and 7 changed (buckets 2, 1 and 3); product 1 and -1 live in untouched buckets
-    # only if no changed product shares their bucket.
-    changed = {2 % 4, 5 % 4, 7 % 4}
-    for b, p in before.items():
-        if b not in changed:
-            assert after[b] == p
-    assert rows(published.read_published(spark, path, v1), "item_id", "recommended_id", "rank_item", "score") == sorted(old)
+    assert rows(published.read_published(spark, path), *columns) == sorted(new)
+    written = spark.read.parquet(f"{path}/data/v={v2:08d}/{published.PRODUCTS}")
+    assert rows(written, "item_id") == [(2,), (5,), (7,)]
+    assert rows(published.read_published(spark, path, v1), *columns) == sorted(old)
+    published.publish(_serving(spark, old), path)
+    assert rows(published.read_published(spark, path), *columns) == sorted(old)
