@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.config import EVAL_CUTOFF
 from cartwise.operators import lines as L
-from cartwise.operators.baskets import Cooccurrence, baskets, cooccurrence, cooccurrence_edges
+from cartwise.operators.baskets import Cooccurrence, baskets, cooccurrence, cooccurrence_edges, item_frequency
 from cartwise.session import materialize
 from cartwise.sources.tables import CATALOGUE_TABLE, read_catalogue, read_order_tables, table_path
 
@@ -32,16 +31,6 @@ def dated_lines(spark: SparkSession, root: str) -> DataFrame:
     return materialize(accepted_lines(spark, root).select("order_id", "product_id", "dt"), "dated-lines")
 
 
-def training_lines(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF) -> DataFrame:
-    """Accepted lines dated before the cutoff: the training side of a time split."""
-    return L.lines_before(accepted_lines(spark, root), cutoff)
-
-
-def holdout_lines(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF) -> DataFrame:
-    """Accepted lines dated at or after the cutoff: the holdout side of a time split."""
-    return L.lines_since(accepted_lines(spark, root), cutoff)
-
-
 def shared_cooccurrence(baskets_df: DataFrame, persist: bool = False, written: bool = False) -> Cooccurrence:
     """Co-occurrence of `baskets_df`; with `persist`, frequencies and edges are written to
     the shared checkpoint folder once so that several models reuse them. `written` says
@@ -49,7 +38,6 @@ def shared_cooccurrence(baskets_df: DataFrame, persist: bool = False, written: b
     if not persist:
         return cooccurrence(baskets_df)
     bk = baskets_df if written else materialize(baskets_df)
-    co = cooccurrence(bk)
-    freq = materialize(co.freq)
+    freq = materialize(item_frequency(bk))
     edges = materialize(cooccurrence_edges(bk, freq))
     return Cooccurrence(baskets=bk, freq=freq, edges=edges).with_totals()

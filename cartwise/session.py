@@ -12,16 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs are planned for: adaptive execution re-plans joins from runtime sizes
-# (broadcasting a side only when its measured size is under the threshold), splits skewed
-# join partitions and coalesces small shuffle partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, registering it with the SparkContext if needed."""
