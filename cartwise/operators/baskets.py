@@ -119,6 +119,29 @@ def unordered_pair_counts(bf: DataFrame, splits: DataFrame | None = None) -> Dat
     return pairs.groupBy("item_a", "item_b", "f_a", "f_b").agg(F.count(F.lit(1)).alias("co_count"))
 
 
+def running_pair_counts(entered: DataFrame, n_periods: int) -> DataFrame:
+    """(item_a, item_b, counts): orders with both products up to each period, for item_a < item_b.
+
+    `entered` is (order_id, product_id, period), the period 0.. in which an order first holds a
+    product. A pair exists from the later of its two periods on, so one join serves all periods.
+    """
+    a = entered.select("order_id", F.col("product_id").alias("item_a"), F.col("period").alias("period_a"))
+    b = entered.select("order_id", F.col("product_id").alias("item_b"), F.col("period").alias("period_b"))
+    pairs = join_within_orders(a, b, "item_a", hot_order_splits(entered)).filter(F.col("item_a") < F.col("item_b"))
+    return _running_counts(pairs, ["item_a", "item_b"], F.greatest("period_a", "period_b"), n_periods)
+
+
+def running_item_frequency(entered: DataFrame, n_periods: int) -> DataFrame:
+    """(product_id, counts): orders containing each product up to each period."""
+    return _running_counts(entered, ["product_id"], F.col("period"), n_periods)
+
+
+def _running_counts(rows: DataFrame, keys: list[str], period: Column, n_periods: int) -> DataFrame:
+    names = [f"_upto_{i}" for i in range(n_periods)]
+    counts = rows.groupBy(*keys).agg(*[F.count_if(period <= i).alias(name) for i, name in enumerate(names)])
+    return counts.select(*keys, F.array(*names).alias("counts"))
+
+
 def pair_count_changes(held: DataFrame, changed: DataFrame) -> DataFrame:
     """(item_id, recommended_id, co_count): what changed baskets add to the pair counts.
 

@@ -23,11 +23,11 @@ rows per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.config import MODELS, Params, check_model
-from cartwise.functions.scoring import rank_base, rank_score
+from cartwise.functions.scoring import rank_base, rank_score, stored_base, stored_score, to_float32
 from cartwise.operators.baskets import Cooccurrence
 from cartwise.operators.numbering import first_rows, number_rows
 
@@ -38,12 +38,13 @@ POOL_BROADCAST_LIMIT = 100_000
 
 
 def rank_candidates(cands: DataFrame, k: int) -> DataFrame:
-    """Keep the k best (model, item_id, recommended_id, score) rows per model and seed."""
+    """Keep the k best (model, item_id, recommended_id, score) rows per model and seed, with their
+    `stored_score` if they carry one."""
     w = Window.partitionBy("model", "item_id").orderBy(F.desc("score"), F.desc("recommended_id"))
     ranked = cands.withColumn("rank_item", F.row_number().over(w)).filter(F.col("rank_item") <= k)
     return ranked.select(
         "model", "item_id", "recommended_id", F.col("rank_item").cast("int").alias("rank_item"),
-        F.col("score").alias("rank_score"),
+        F.col("score").alias("rank_score"), *[c for c in cands.columns if c == "stored_score"],
     )
 
 
@@ -70,9 +71,20 @@ def _pad_from_pool(seeds: DataFrame, pool: DataFrame, observed: DataFrame) -> Da
     return rows.join(seen, ["item_id", "recommended_id"], "left_anti").select("item_id", "recommended_id", "score")
 
 
+def _scored_by(df: DataFrame, scores: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """One row per candidate and list set, with that set's ranking and stored scores (a bounded fan-out)."""
+    by_set = [
+        F.struct(F.lit(name).alias("model"), score.alias("score"), stored.alias("stored_score"))
+        for name, (score, stored) in scores.items()
+    ]
+    return df.select("item_id", "recommended_id", F.explode(F.array(*by_set)).alias("s")).select(
+        "s.model", "item_id", "recommended_id", "s.score", "s.stored_score"
+    )
+
+
 def _for_models(df: DataFrame, models: list[str]) -> DataFrame:
-    """The same candidate rows for several models (a bounded fan-out by model name)."""
-    return df.select(F.explode(F.array(*[F.lit(m) for m in models])).alias("model"), "item_id", "recommended_id", "score")
+    """The same unobserved candidates for several list sets that store 0 for them."""
+    return _scored_by(df, {m: (F.col("score"), F.lit(0.0).cast("float")) for m in models})
 
 
 def _id_pool(catalogue: DataFrame, n: int) -> DataFrame:
@@ -113,7 +125,8 @@ def _pmi_padding(catalogue: DataFrame, scored: DataFrame, observed: DataFrame, k
 
 
 def all_model_lists(
-    co: Cooccurrence, p: Params = Params(), models: tuple[str, ...] = MODELS, thresholded: bool = True
+    co: Cooccurrence, p: Params = Params(), models: tuple[str, ...] = MODELS, thresholded: bool = True,
+    with_stored: bool = False,
 ) -> DataFrame:
     """(model, item_id, recommended_id, rank_item, rank_score): top-K lists of several models.
 
@@ -121,23 +134,42 @@ def all_model_lists(
     out into one scored row per model, padding rows shared by several models are built
     once, and the top-K cut runs as one partial limit before one shuffle.
     With `thresholded`, a seed keeps its list only if its best candidate scores above
-    p.threshold; otherwise every catalogue product gets a list.
+    p.threshold; otherwise every catalogue product gets a list. `with_stored` adds each entry's
+    `stored_score`, so that an export need not look it up among all pairs.
+    """
+    return variant_lists(co, {m: (m, p) for m in models}, thresholded, with_stored)
+
+
+def variant_lists(
+    co: Cooccurrence, variants: dict[str, tuple[str, Params]], thresholded: bool = True, with_stored: bool = False
+) -> DataFrame:
+    """The lists of `all_model_lists` for named variants, each a model with its parameters.
+
+    The column `model` holds the variant's name. All variants are ranked together and share
+    the list length and the threshold.
     """
-    models = tuple(check_model(m) for m in models)
-    k = p.k
+    for model, _ in variants.values():
+        check_model(model)
+    shared = {(p.k, p.threshold) for _, p in variants.values()}
+    if len(shared) != 1:
+        raise ValueError("the variants must share one list length and one threshold")
+    k, threshold = shared.pop()
     catalogue = co.freq.select(F.col("product_id").alias("recommended_id"), F.col("freq").alias("f_j"))
     observed = co.edges.select("item_id", "recommended_id")
-    scored = co.edges.select(
-        "item_id", "recommended_id",
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("model"), rank_score(m, co.n, co.f_max, p).alias("score")) for m in models
-        ])).alias("s"),
-    ).select("s.model", "item_id", "recommended_id", "s.score")
+
+    def stored(score: Column) -> Column:
+        return to_float32(score if with_stored else F.lit(None))
+
+    scored = _scored_by(co.edges, {
+        name: (rank_score(m, co.n, co.f_max, p), stored(stored_score(m, co.n, co.f_max, p)))
+        for name, (m, p) in variants.items()
+    })
     parts = [scored]
 
     # Observed pairs score above 0 here, so only seeds with fewer than k neighbours pad,
     # from the k+1 highest ids.
-    popularity_free = [m for m in models if m in ("co", "cos", "gc", "lift") or (m == "hybrid" and p.lam == 1)]
+    popular = {name: p for name, (m, p) in variants.items() if m == "hybrid" and p.lam != 1}
+    popularity_free = [name for name, (m, _) in variants.items() if m != "pmi" and name not in popular]
     if popularity_free:
         degree = observed.groupBy("item_id").agg(F.count(F.lit(1)).alias("deg"))
         if thresholded:
@@ -148,22 +180,26 @@ def all_model_lists(
         pad = _pad_from_pool(seeds.select("item_id", F.lit(k + 1).alias("n_slots")), _id_pool(catalogue, k + 1), observed)
         parts.append(_for_models(pad, popularity_free))
 
-    if "hybrid" in models and p.lam != 1:
+    if popular:
+        # Popularity orders the pool alike for every weight; only the scores differ.
         pool = first_rows(catalogue, [F.desc("f_j"), F.desc("recommended_id")], k + 1, "slot")
-        pool = pool.select("slot", "recommended_id", rank_base("hybrid", co.f_max, p).alias("score"))
         seeds = co.freq.select(F.col("product_id").alias("item_id"), F.lit(k + 1).alias("n_slots"))
-        parts.append(_for_models(_pad_from_pool(seeds, pool, observed), ["hybrid"]))
+        pad = _pad_from_pool(seeds, pool.withColumnRenamed("f_j", "score"), observed).withColumnRenamed("score", "f_j")
+        parts.append(_scored_by(pad, {
+            name: (rank_base("hybrid", co.f_max, p), stored(stored_base("hybrid", co.f_max, p)))
+            for name, p in popular.items()
+        }))
 
-    if "pmi" in models:
-        pmi_scored = scored.filter(F.col("model") == "pmi").select("item_id", "recommended_id", "score")
-        parts.append(_for_models(_pmi_padding(catalogue, pmi_scored, observed, k), ["pmi"]))
+    for name in (name for name, (m, _) in variants.items() if m == "pmi"):
+        pmi_scored = scored.filter(F.col("model") == name).select("item_id", "recommended_id", "score")
+        parts.append(_for_models(_pmi_padding(catalogue, pmi_scored, observed, k), [name]))
 
     cands = parts[0]
     for part in parts[1:]:
         cands = cands.unionByName(part)
     lists = rank_candidates(cands, k)
-    lists = keep_eligible(lists, p.threshold) if thresholded else lists
-    return lists.select("model", *LIST_COLUMNS)
+    lists = keep_eligible(lists, threshold) if thresholded else lists
+    return lists.select("model", *LIST_COLUMNS, *(["stored_score"] if with_stored else []))
 
 
 def model_lists(co: Cooccurrence, model: str, p: Params = Params(), thresholded: bool = True) -> DataFrame:

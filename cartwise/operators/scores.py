@@ -41,11 +41,13 @@ def stored_base_scores(co: Cooccurrence, model: str, p: Params = Params()) -> Da
 
 
 def all_stored_pair_scores(co: Cooccurrence, p: Params = Params(), models: tuple[str, ...] = MODELS) -> DataFrame:
-    out = None
-    for m in models:
-        s = stored_pair_scores(co, m, p)
-        out = s if out is None else out.unionByName(s)
-    return out
+    """The stored pair scores of several models, from one pass over the pairs."""
+    by_model = [
+        F.struct(F.lit(m).alias("model"), to_float32(stored_score(m, co.n, co.f_max, p)).alias("score")) for m in models
+    ]
+    return co.edges.select("item_id", "recommended_id", F.explode(F.array(*by_model)).alias("s")).select(
+        "s.model", "item_id", "recommended_id", "s.score"
+    )
 
 
 def all_stored_base_scores(co: Cooccurrence, p: Params = Params(), models: tuple[str, ...] = MODELS) -> DataFrame:

@@ -39,26 +39,31 @@ def serving_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_scores(lists: DataFrame, pair_scores: DataFrame, base_scores: DataFrame) -> DataFrame:
+    """Adds each list entry's `stored_score`; ids outside the catalogue are skipped."""
+    catalogue = base_scores.select("model", F.col("recommended_id").alias("item_id"))
+    known = lists.join(catalogue, ["model", "item_id"], "left_semi").join(
+        base_scores.select("model", "recommended_id", "base_score"), ["model", "recommended_id"], "inner"
+    )
+    pairs = pair_scores.select("model", "item_id", "recommended_id", F.col("score").alias("_pair"))
+    scored = known.join(pairs, ["model", "item_id", "recommended_id"], "left")
+    return scored.withColumn("stored_score", F.coalesce("_pair", "base_score")).drop("_pair", "base_score")
+
+
 def confident_rows(lists: DataFrame, pair_scores: DataFrame, base_scores: DataFrame, p: Params = Params()) -> DataFrame:
     """List entries whose stored score is above the threshold, renumbered in list order.
 
     All inputs carry a `model` column, so several models are served in one plan.
     lists (model, item_id, recommended_id, rank_item); pair_scores (model, item_id,
     recommended_id, score); base_scores (model, recommended_id, base_score), one row per
-    catalogue product. Ids outside the catalogue are skipped. Scores are compared as the
+    catalogue product. Ids outside the catalogue are skipped. Lists that carry their
+    `stored_score` are not joined to the score tables. Scores are compared as the
     double value of the stored float. Output (model, item_id, recommended_id, rank_item,
     score) with score rounded half-even to 6 places; kept rows stay in list order even when
     scores rise with rank.
     """
-    catalogue = base_scores.select("model", F.col("recommended_id").alias("item_id"))
-    known = lists.join(catalogue, ["model", "item_id"], "left_semi").join(
-        base_scores.select("model", "recommended_id", "base_score"), ["model", "recommended_id"], "inner"
-    )
-    scored = known.join(
-        pair_scores.select("model", "item_id", "recommended_id", F.col("score").alias("_pair")),
-        ["model", "item_id", "recommended_id"], "left",
-    ).withColumn("_s", F.coalesce(F.col("_pair"), F.col("base_score")).cast("double"))
-    passing = scored.filter(F.col("_s") > F.lit(float(p.threshold)))
+    scored = lists if "stored_score" in lists.columns else with_stored_scores(lists, pair_scores, base_scores)
+    passing = scored.withColumn("_s", F.col("stored_score").cast("double")).filter(F.col("_s") > F.lit(float(p.threshold)))
     w = Window.partitionBy("model", "item_id").orderBy("rank_item")
     renum = passing.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= p.k)
     return renum.select(

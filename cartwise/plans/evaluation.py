@@ -18,7 +18,7 @@ from cartwise.operators import lines as L
 from cartwise.operators import ranking as R
 from cartwise.operators.baskets import baskets
 from cartwise.plans.export import ModelArtifacts
-from cartwise.plans.inputs import accepted_lines, dated_lines, shared_cooccurrence
+from cartwise.plans.inputs import accepted_lines, cooccurrence_before, dated_lines, shared_cooccurrence
 from cartwise.plans.training import train_recommenders
 from cartwise.session import materialize, scratch_path
 from cartwise.sources import store
@@ -139,12 +139,14 @@ def month_starts(first: str, n: int) -> list[dt.date]:
 def monthly_backtest(
     spark: SparkSession, root: str, first_fold: str = "2025-12-01", n_folds: int = 6, params: Params = Params()
 ) -> DataFrame:
-    """Expanding-window backtest: per month, train on everything before it, test on it."""
+    """Expanding-window backtest: per month, train on everything before it, test on it.
+
+    Products are paired once for all months; each month's counts are running totals."""
     ol = dated_lines(spark, root)
     starts = month_starts(first_fold, n_folds)
+    history = cooccurrence_before(ol, [f"{start} 00:00:00" for start in starts[:-1]])
     out = None
-    for start, end in zip(starts[:-1], starts[1:]):
-        co = shared_cooccurrence(baskets(L.lines_before(ol, f"{start} 00:00:00")), persist=True)
+    for start, end, co in zip(starts[:-1], starts[1:], history):
         test = baskets(L.lines_between(ol, f"{start} 00:00:00", f"{end} 00:00:00"))
         lists = materialize(R.all_model_lists(co, params))
         fold = E.compare_models(lists, test, params.k).select(F.lit(start).cast("date").alias("fold_start"), "*")
@@ -160,18 +162,20 @@ GRID_LAMS = (0.5, 0.8, 1.0)
 def parameter_grid_eval(
     spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF, alphas=GRID_ALPHAS, lams=GRID_LAMS, k: int = 5
 ) -> DataFrame:
-    """gc per alpha and hybrid per (alpha, lam), trained before the cutoff and measured after."""
+    """gc per alpha and hybrid per (alpha, lam), trained before the cutoff and measured after.
+
+    All variants are scored in one pass over the pairs and ranked together."""
     co, test = _split(spark, root, cutoff)
-    variants = [("gc", a, None) for a in alphas] + [("hybrid", a, lam) for a in alphas for lam in lams]
-    lists = None
-    for idx, (model, alpha, lam) in enumerate(variants):
-        p = Params(k=k, alpha=alpha, lam=lam if lam is not None else 0.8)
-        one = R.model_lists(co, model, p).withColumn("variant", F.lit(idx))
-        lists = one if lists is None else lists.unionByName(one)
-    metrics = E.compare_models(lists, test, k, tuple(range(len(variants))), key="variant")
+    settings = [("gc", a, None) for a in alphas] + [("hybrid", a, lam) for a in alphas for lam in lams]
+    named = {f"{model} {alpha} {lam}": (model, alpha, lam) for model, alpha, lam in settings}
+    lists = materialize(R.variant_lists(co, {
+        name: (model, Params(k=k, alpha=alpha) if lam is None else Params(k=k, alpha=alpha, lam=lam))
+        for name, (model, alpha, lam) in named.items()
+    }))
+    metrics = E.compare_models(lists.withColumnRenamed("model", "variant"), test, k, tuple(named), key="variant")
     grid = spark.createDataFrame(
-        [(i, m, float(a), None if lam is None else float(lam)) for i, (m, a, lam) in enumerate(variants)],
-        "variant int, model string, alpha double, lam double",
+        [(name, m, float(a), None if lam is None else float(lam)) for name, (m, a, lam) in named.items()],
+        "variant string, model string, alpha double, lam double",
     )
     return grid.join(metrics, "variant").select(
         "model", "alpha", "lam", "n_cases", "recall_at_k", "hit_rate_at_k", "precision_at_k", "map_at_k"

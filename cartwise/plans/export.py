@@ -17,7 +17,7 @@ from cartwise.operators import serving as V
 from cartwise.operators.baskets import Cooccurrence
 from cartwise.plans.inputs import accepted_baskets, catalogue, shared_cooccurrence
 from cartwise.plans.training import train_recommenders
-from cartwise.session import scratch_path
+from cartwise.session import materialize, scratch_path
 from cartwise.sources import published, store
 
 
@@ -29,16 +29,13 @@ class ModelArtifacts:
         self.lists = lists
         self.pair_scores = pair_scores
         self.base_scores = base_scores
-
-    @property
-    def popularity(self) -> DataFrame:
-        return S.popularity_sums(self.pair_scores, self.base_scores)
+        self.popularity = S.popularity_sums(pair_scores, base_scores)
 
     @classmethod
     def from_cooccurrence(cls, co: Cooccurrence, models, params: Params = Params()) -> "ModelArtifacts":
         models = (models,) if isinstance(models, str) else tuple(models)
         return cls(
-            R.all_model_lists(co, params, models),
+            R.all_model_lists(co, params, models, with_stored=True),
             S.all_stored_pair_scores(co, params, models),
             S.all_stored_base_scores(co, params, models),
         )
@@ -54,7 +51,12 @@ class ModelArtifacts:
         )
 
     def serving(self, params: Params = Params()) -> DataFrame:
-        return V.serving_table(self.lists, self.pair_scores, self.base_scores, self.popularity, params)
+        """The serving tables. Lists and popularity feed several of their parts and are written
+        first, so that the pairs are ranked and summed once."""
+        return V.serving_table(
+            materialize(self.lists, "lists"), self.pair_scores, self.base_scores,
+            materialize(self.popularity, "popularity"), params,
+        )
 
 
 def _artifacts(spark: SparkSession, root: str, model: str = EXPORT_MODEL, params: Params = Params()) -> ModelArtifacts:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import lines as L
-from cartwise.operators.baskets import Cooccurrence, baskets, cooccurrence, cooccurrence_edges, item_frequency
+from cartwise.operators.baskets import (
+    Cooccurrence, baskets, cooccurrence, cooccurrence_edges, item_frequency, mirror_pairs, running_item_frequency,
+    running_pair_counts,
+)
 from cartwise.session import materialize
 from cartwise.sources.tables import CATALOGUE_TABLE, read_catalogue, read_order_tables, table_path
 
@@ -41,3 +45,39 @@ def shared_cooccurrence(baskets_df: DataFrame, persist: bool = False, written: b
     freq = materialize(item_frequency(bk))
     edges = materialize(cooccurrence_edges(bk, freq))
     return Cooccurrence(baskets=bk, freq=freq, edges=edges).with_totals()
+
+
+def cooccurrence_before(lines: DataFrame, cutoffs: list[str]) -> list[Cooccurrence]:
+    """For each of the ascending cutoffs, the co-occurrence of the lines before it.
+
+    The products of an order are paired once for all cutoffs; each cutoff reads its running totals.
+    """
+    n = len(cutoffs)
+    period = F.coalesce(*[F.when(F.col("dt") < F.lit(c).cast("timestamp_ntz"), i) for i, c in enumerate(cutoffs)])
+    early = L.lines_before(lines, cutoffs[-1])
+    entered = materialize(early.groupBy("order_id", "product_id").agg(F.min(period).alias("period")), "entered")
+    freq = materialize(running_item_frequency(entered, n), "running-frequency")
+    pairs = (
+        running_pair_counts(entered, n)
+        .join(freq.select(F.col("product_id").alias("item_a"), F.col("counts").alias("f_a")), "item_a")
+        .join(freq.select(F.col("product_id").alias("item_b"), F.col("counts").alias("f_b")), "item_b")
+    )
+    pairs = materialize(pairs, "running-pairs")
+
+    first = entered.groupBy("order_id").agg(F.min("period").alias("period"))
+    orders = first.agg(*[F.count_if(F.col("period") <= i) for i in range(n)]).first()
+    largest = freq.agg(*[F.max(F.col("counts")[i]) for i in range(n)]).first()
+    products = freq.agg(*[F.count_if(F.col("counts")[i] > 0) for i in range(n)]).first()
+    found = []
+    for i in range(n):
+        upto = pairs.filter(F.col("counts")[i] > 0).select(
+            "item_a", "item_b", F.col("f_a")[i].alias("f_a"), F.col("f_b")[i].alias("f_b"),
+            F.col("counts")[i].alias("co_count"),
+        )
+        found.append(Cooccurrence(
+            baskets=entered.filter(F.col("period") <= i).select("order_id", "product_id"),
+            freq=freq.filter(F.col("counts")[i] > 0).select("product_id", F.col("counts")[i].alias("freq")),
+            edges=mirror_pairs(upto),
+            totals={"n": orders[i], "f_max": largest[i] or 0, "p": products[i]},
+        ))
+    return found
