@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwise.config import EVAL_CUTOFF
 from cartwise.operators import baskets as B
 from cartwise.operators import lines as L
-from cartwise.plans.inputs import accepted_baskets, accepted_lines, catalogue
+from cartwise.plans.inputs import accepted_baskets, accepted_lines, catalogue, single_use_cooccurrence
 from cartwise.sources.tables import read_order_tables
 
 
@@ -50,7 +50,7 @@ def item_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Co-occurrence counts and joint support of every observed ordered pair."""
-    return B.pair_counts(B.cooccurrence(accepted_baskets(spark, root)))
+    return B.pair_counts(single_use_cooccurrence(spark, root))
 
 
 def item_popularity(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +65,9 @@ def catalogue_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def top_pairs(spark: SparkSession, root: str, n_pairs: int = 100) -> DataFrame:
     """The product pairs bought together most often across the store."""
-    return B.top_pairs(B.cooccurrence(accepted_baskets(spark, root)), n_pairs)
+    return B.top_pairs(single_use_cooccurrence(spark, root), n_pairs)
 
 
 def pair_rule_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Support, confidence and lift of every observed ordered rule."""
-    return B.pair_rule_metrics(B.cooccurrence(accepted_baskets(spark, root)))
+    return B.pair_rule_metrics(single_use_cooccurrence(spark, root))

@@ -25,7 +25,7 @@ from cartwise.sources import store
 
 
 def _in_sample(spark: SparkSession, root: str, params: Params = Params()):
-    co = shared_cooccurrence(baskets(accepted_lines(spark, root)), persist=True)
+    co = shared_cooccurrence(baskets(accepted_lines(spark, root)))
     return materialize(R.all_model_lists(co, params)), co.baskets
 
 
@@ -50,7 +50,7 @@ def compare_models(spark: SparkSession, root: str, params: Params = Params()) ->
 def compare_models_since(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF, params: Params = Params()) -> DataFrame:
     """The four metrics on baskets rebuilt from lines at or after the cutoff."""
     ol = dated_lines(spark, root)
-    lists = materialize(R.all_model_lists(shared_cooccurrence(baskets(ol), persist=True), params))
+    lists = materialize(R.all_model_lists(shared_cooccurrence(baskets(ol)), params))
     return E.compare_models(lists, baskets(L.lines_since(ol, cutoff)), params.k)
 
 
@@ -84,13 +84,13 @@ def evaluate_recommenders(
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of test products that the co model gives no list."""
-    co = shared_cooccurrence(baskets(accepted_lines(spark, root)), persist=True)
+    co = shared_cooccurrence(baskets(accepted_lines(spark, root)))
     return E.coverage(R.model_lists(co, "co").withColumn("model", F.lit("co")), co.baskets, ("co",)).drop("model")
 
 
 def uncovered_items(spark: SparkSession, root: str) -> DataFrame:
     """Every test product without a co list."""
-    co = shared_cooccurrence(baskets(accepted_lines(spark, root)), persist=True)
+    co = shared_cooccurrence(baskets(accepted_lines(spark, root)))
     co_lists = R.model_lists(co, "co").withColumn("model", F.lit("co"))
     return E.uncovered_items(co_lists, co.baskets, "co")
 
@@ -116,7 +116,7 @@ def model_list_overlap(spark: SparkSession, root: str) -> DataFrame:
 def _split(spark: SparkSession, root: str, cutoff: str):
     """Training baskets (persisted with their co-occurrence) and holdout baskets."""
     ol = dated_lines(spark, root)
-    co = shared_cooccurrence(baskets(L.lines_before(ol, cutoff)), persist=True)
+    co = shared_cooccurrence(baskets(L.lines_before(ol, cutoff)))
     return co, baskets(L.lines_since(ol, cutoff))
 
 

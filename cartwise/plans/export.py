@@ -62,7 +62,7 @@ class ModelArtifacts:
 def _artifacts(spark: SparkSession, root: str, model: str = EXPORT_MODEL, params: Params = Params()) -> ModelArtifacts:
     """Artifacts of `model` trained on all accepted lines; the co-occurrence tables they
     all read are persisted once."""
-    co = shared_cooccurrence(accepted_baskets(spark, root), persist=True)
+    co = shared_cooccurrence(accepted_baskets(spark, root))
     return ModelArtifacts.from_cooccurrence(co, check_model(model), params)
 
 
@@ -123,7 +123,7 @@ def export_recommendations(
 
 def serving_table_all_models(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
     """Serving tables of all six models at once, so any can be published without retraining."""
-    co = shared_cooccurrence(accepted_baskets(spark, root), persist=True)
+    co = shared_cooccurrence(accepted_baskets(spark, root))
     return ModelArtifacts.from_cooccurrence(co, MODELS, params).serving(params)
 
 

@@ -79,9 +79,9 @@ def upsert_serving_table(
     the table trained on all lines; returns the published table after the merge."""
     publish_path = publish_path or scratch_path(spark, "serving")
     ol = accepted_lines(spark, root)
-    before = shared_cooccurrence(baskets(L.lines_before(ol, cutoff)), persist=True)
+    before = shared_cooccurrence(baskets(L.lines_before(ol, cutoff)))
     earlier = ModelArtifacts.from_cooccurrence(before, "co", params).serving(params)
     published.publish(earlier, publish_path)
-    current = ModelArtifacts.from_cooccurrence(shared_cooccurrence(baskets(ol), persist=True), "co", params).serving(params)
+    current = ModelArtifacts.from_cooccurrence(shared_cooccurrence(baskets(ol)), "co", params).serving(params)
     published.upsert(current, publish_path)
     return published.read_published(spark, publish_path)

@@ -35,12 +35,16 @@ def dated_lines(spark: SparkSession, root: str) -> DataFrame:
     return materialize(accepted_lines(spark, root).select("order_id", "product_id", "dt"), "dated-lines")
 
 
-def shared_cooccurrence(baskets_df: DataFrame, persist: bool = False, written: bool = False) -> Cooccurrence:
-    """Co-occurrence of `baskets_df`; with `persist`, frequencies and edges are written to
-    the shared checkpoint folder once so that several models reuse them. `written` says
+def single_use_cooccurrence(spark: SparkSession, root: str) -> Cooccurrence:
+    """Co-occurrence for jobs that pass over the pairs once. The baskets are written first,
+    since frequencies, order sizes and both sides of the pair join read them."""
+    return cooccurrence(materialize(accepted_baskets(spark, root), "baskets"))
+
+
+def shared_cooccurrence(baskets_df: DataFrame, written: bool = False) -> Cooccurrence:
+    """Co-occurrence of `baskets_df` for jobs that read the pairs several times: baskets,
+    frequencies and edges are written to the shared work folder once. `written` says
     that `baskets_df` already reads a written table, which is then not copied again."""
-    if not persist:
-        return cooccurrence(baskets_df)
     bk = baskets_df if written else materialize(baskets_df)
     freq = materialize(item_frequency(bk))
     edges = materialize(cooccurrence_edges(bk, freq))

@@ -16,21 +16,16 @@ from cartwise.config import MODELS, Params, check_model
 from cartwise.operators import evaluation as E
 from cartwise.operators import ranking as R
 from cartwise.operators import scores as S
-from cartwise.operators.baskets import Cooccurrence, cooccurrence
-from cartwise.plans.inputs import accepted_baskets, accepted_lines, shared_cooccurrence
+from cartwise.plans.inputs import accepted_baskets, accepted_lines, shared_cooccurrence, single_use_cooccurrence
 from cartwise.session import materialize, scratch_path
 from cartwise.sources import store
 
 log = logging.getLogger(__name__)
 
 
-def _co(spark: SparkSession, root: str) -> Cooccurrence:
-    return cooccurrence(accepted_baskets(spark, root))
-
-
 def recs(spark: SparkSession, root: str, model: str, params: Params = Params()) -> DataFrame:
     """Top-K lists of one model trained on all accepted lines."""
-    return R.model_lists(_co(spark, root), check_model(model), params)
+    return R.model_lists(shared_cooccurrence(accepted_baskets(spark, root)), check_model(model), params)
 
 
 def recs_co(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +61,7 @@ def recs_hybrid(spark: SparkSession, root: str) -> DataFrame:
 def all_lists(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
     """(model, item_id, recommended_id, rank_item, rank_score) for the six models; the
     shared co-occurrence is persisted once for all of them."""
-    return R.all_model_lists(shared_cooccurrence(accepted_baskets(spark, root), persist=True), params)
+    return R.all_model_lists(shared_cooccurrence(accepted_baskets(spark, root)), params)
 
 
 def eligible_seeds(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +71,7 @@ def eligible_seeds(spark: SparkSession, root: str) -> DataFrame:
 
 def top_k_all_seeds(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
     """Best co-occurrence candidates of every catalogue product, without the threshold."""
-    return R.model_lists(_co(spark, root), "co", params, thresholded=False)
+    return R.model_lists(shared_cooccurrence(accepted_baskets(spark, root)), "co", params, thresholded=False)
 
 
 def train_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -86,27 +81,22 @@ def train_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def saved_scores(spark: SparkSession, root: str) -> DataFrame:
     """Stored single-precision pair scores of the co, cos and lift models."""
-    return S.all_stored_pair_scores(_co(spark, root), Params(), ("co", "cos", "lift"))
+    return S.all_stored_pair_scores(single_use_cooccurrence(spark, root), Params(), ("co", "cos", "lift"))
 
 
 def saved_scores_gc(spark: SparkSession, root: str) -> DataFrame:
     """Stored pair scores of gc, with the seed exponent on both products."""
-    return S.stored_pair_scores(_co(spark, root), "gc")
+    return S.stored_pair_scores(single_use_cooccurrence(spark, root), "gc")
 
 
 def saved_scores_pmi(spark: SparkSession, root: str) -> DataFrame:
     """Stored pair scores of pmi: positive PMI in single precision."""
-    return S.stored_pair_scores(_co(spark, root), "pmi")
+    return S.stored_pair_scores(single_use_cooccurrence(spark, root), "pmi")
 
 
 def saved_scores_hybrid(spark: SparkSession, root: str) -> DataFrame:
     """Stored hybrid pair scores with the base score of their candidate."""
-    return S.hybrid_scores_with_base(_co(spark, root))
-
-
-def all_pair_scores(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
-    """Stored pair scores of the six models."""
-    return S.all_stored_pair_scores(_co(spark, root), params)
+    return S.hybrid_scores_with_base(single_use_cooccurrence(spark, root))
 
 
 def train_recommenders(
@@ -129,7 +119,7 @@ def train_recommenders(
     # and the log's line count is summed from that much smaller table.
     ol = accepted_lines(spark, root)
     counted = materialize(ol.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n_lines")), "baskets")
-    co = shared_cooccurrence(counted.select("order_id", "product_id"), persist=True, written=True)
+    co = shared_cooccurrence(counted.select("order_id", "product_id"), written=True)
     tables = {
         store.LISTS: R.all_model_lists(co, params, models),
         store.PAIR_SCORES: S.all_stored_pair_scores(co, params, models),
@@ -159,7 +149,7 @@ def save_model_scores(
     """Whole scoring job: store each model's pair scores and base scores; returns the
     stored pair scores read back."""
     out_dir = out_dir or scratch_path(spark, "scores")
-    co = shared_cooccurrence(accepted_baskets(spark, root), persist=True)
+    co = shared_cooccurrence(accepted_baskets(spark, root))
     tables = {
         store.PAIR_SCORES: S.all_stored_pair_scores(co, params, models),
         store.BASE_SCORES: S.all_stored_base_scores(co, params, models),
