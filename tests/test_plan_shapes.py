@@ -7,7 +7,7 @@ import pytest
 from cartwise.operators import evaluation as E
 from cartwise.operators import ranking as R
 from cartwise.operators.baskets import cooccurrence
-from cartwise.plans import training
+from cartwise.plans import basket_reports, training
 from cartwise.plans.inputs import accepted_baskets, accepted_lines
 
 from conftest import data_root
@@ -50,6 +50,12 @@ def test_scans_are_pruned_and_filtered(spark, root):
         assert unused not in text
 
 
+def test_pair_jobs_leave_the_raw_tables_after_writing_the_baskets(spark, root):
+    for job in (basket_reports.pair_counts, basket_reports.top_pairs, training.recs_pmi, training.saved_scores):
+        read = job(spark, root).inputFiles()
+        assert read and not [f for f in read if "order_product_lookup" in f or "order_stats" in f], job.__name__
+
+
 def test_hot_orders_are_sliced_only_when_present(spark, root):
     bk = accepted_baskets(spark, root)
     plain = plan_text(cooccurrence(bk).edges)
