@@ -2,7 +2,8 @@
 
 A document fails when it is very short or mostly repeats itself. Otherwise it is compared with
 reference histograms of its language, measured over the whole corpus: shares of character
-classes, and shares of the language's most common words. The distance is Jensen-Shannon's, from
+classes, and shares of the language's most common words. A line that a language repeats counts
+once there, so that no text becomes the reference by being copied. The distance is Jensen-Shannon's, from
 0 (alike) to 1 (nothing in common). A document is dropped when it is far from every reference in
 either respect. Texts too short for a stable histogram are not compared.
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.text import WHITE_SPACE, read_table
+from cartwise.session import materialize
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -73,21 +75,17 @@ def _char_counts(text: bytes) -> np.ndarray:
 
 
 def _count_terms(common_share: float):
-    """Counts of each batch by language. Words far below the common share are left out, which
-    understates a common word by a tenth at most and bounds what a batch sends."""
+    """Counts of each batch of lines by language. Words far below the common share are left out,
+    which understates a common word by a tenth at most and bounds what a batch sends."""
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.fillna({"lang": ""}).groupby("lang")["text"]:
-                words: Counter[bytes] = Counter()
-                chars = np.zeros(len(CLASSES), np.int64)
-                for text in texts.dropna():
-                    raw = text.encode("utf-8", "replace")
-                    words.update(_words(raw))
-                    chars += _char_counts(raw)
+            for lang, lines in batch.groupby("lang")["line"]:
+                raw = "\n".join(lines).encode("utf-8", "replace")
+                words = Counter(_words(raw))
                 total = words.total()
                 rows = [("word", w, n) for w, n in words.items() if n >= common_share / 10 * total]
-                rows += [("class", name.encode(), int(n)) for name, n in zip(CLASSES, chars, strict=True)]
+                rows += [("class", name.encode(), int(n)) for name, n in zip(CLASSES, _char_counts(raw), strict=True)]
                 rows.append(("total", b"", total))
                 yield pd.DataFrame(rows, columns=["kind", "term", "n"]).assign(lang=lang)
 
@@ -95,15 +93,16 @@ def _count_terms(common_share: float):
 
 
 def language_references(documents: DataFrame, rules: Rules = Rules()) -> References:
-    """Measure the references over all documents.
+    """Measure the references over the distinct lines of all documents.
 
     What reaches the driver is bounded by the shares: at most 1 / language_share languages,
     with 1 / common_share words each.
     """
-    counts = (
-        documents.select("lang", "text")
-        .mapInPandas(_count_terms(rules.common_share), "kind string, term binary, n long, lang string")
-        .groupBy("lang", "kind", "term").agg(F.sum("n").alias("n"))
+    lines = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(F.split("text", "\n")).alias("line")).distinct()
+    counts = materialize(
+        lines.mapInPandas(_count_terms(rules.common_share), "kind string, term binary, n long, lang string")
+        .groupBy("lang", "kind", "term").agg(F.sum("n").alias("n")),
+        "term-counts",
     )
     # A row for each batch and language, summed: the totals are few and go first.
     totals = counts.filter("kind = 'total'").groupBy("lang").agg(F.sum("n").alias("words"))
