@@ -5,10 +5,10 @@ reference histograms of its language, measured over the whole corpus: shares of
 classes, and shares of the language's most common words. A line that a language repeats counts
 once there, so that no text becomes the reference by being copied. The distance is Jensen-Shannon's, from
 0 (alike) to 1 (nothing in common). A document is dropped when it is far from every reference in
-either respect. Texts too short for a stable histogram are not compared.
+either respect. Texts too short for a stable histogram are not compared, nor are those in a
+language too rare in the corpus to have a reference: for them only the counts decide.
 
-Missing and empty texts have no words and fail. A missing language counts as a language of its
-own. With no reference at all, as in an empty corpus, only the counts decide.
+Missing and empty texts have no words and fail. A missing language counts as a language of its own.
 """
 
 from __future__ import annotations
@@ -61,6 +61,7 @@ class Rules:
 class References:
     """Histograms by language, as rows; the last column of `words` is for all other words."""
 
+    languages: frozenset[str]
     vocabulary: dict[bytes, int]
     chars: np.ndarray
     words: np.ndarray
@@ -122,7 +123,7 @@ def language_references(documents: DataFrame, rules: Rules = Rules()) -> Referen
         else:
             words[langs[r["lang"]], vocabulary[bytes(r["term"])]] = r["n"] / r["words"]
     words[:, -1] = np.clip(1 - words.sum(axis=1), 0, 1)
-    return References(vocabulary, chars / np.maximum(chars.sum(axis=1, keepdims=True), 1), words)
+    return References(frozenset(langs), vocabulary, chars / np.maximum(chars.sum(axis=1, keepdims=True), 1), words)
 
 
 def divergence(counts: np.ndarray, references: np.ndarray) -> float:
@@ -153,14 +154,14 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def measure(text: str | None, references: References, rules: Rules) -> tuple:
+def measure(text: str | None, lang: str | None, references: References, rules: Rules) -> tuple:
     text = text or ""
     raw = text.encode("utf-8", "replace")
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
     n_repeat = repeated_words(words)
     char_distance = word_distance = None
-    if len(words) >= rules.compare_from_words and len(references.chars):
+    if len(words) >= rules.compare_from_words and (lang or "") in references.languages:
         at = np.fromiter(map(references.vocabulary.get, _words(raw), repeat(len(references.vocabulary))), np.int64, len(words))
         char_distance = divergence(_char_counts(raw), references.chars)
         word_distance = divergence(np.bincount(at, minlength=len(references.vocabulary) + 1), references.words)
@@ -181,26 +182,26 @@ def measure(text: str | None, references: References, rules: Rules) -> tuple:
     )
 
 
-def quality_verdict(text: Column, references: References, rules: Rules = Rules()) -> Column:
+def quality_verdict(text: Column, lang: Column, references: References, rules: Rules = Rules()) -> Column:
     """The measures and the verdict of each text, as a struct."""
     names = [field.split()[0] for field in VERDICT.split(", ")]
 
     @F.pandas_udf(VERDICT)
-    def verdict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure(t, references, rules) for t in texts], columns=names)
+    def verdict(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([measure(t, lang, references, rules) for t, lang in zip(texts, langs, strict=True)], columns=names)
 
-    return verdict(text)
+    return verdict(text, lang)
 
 
 def judge(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per document: `doc_id`, the measures, `base_failed` and `kept`."""
-    verdict = quality_verdict(F.col("text"), language_references(documents, rules), rules)
+    verdict = quality_verdict(F.col("text"), F.col("lang"), language_references(documents, rules), rules)
     return documents.select("doc_id", verdict.alias("v")).select("doc_id", "v.*")
 
 
 def without_poor_text(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The documents, with all their columns, that the rules keep."""
-    verdict = quality_verdict(F.col("text"), language_references(documents, rules), rules)
+    verdict = quality_verdict(F.col("text"), F.col("lang"), language_references(documents, rules), rules)
     return documents.filter(verdict["kept"])
 
 
