@@ -75,22 +75,14 @@ def _char_counts(text: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(text.translate(_CLASS_OF), np.uint8), minlength=8)[: len(CLASSES)]
 
 
-def _count_terms(common_share: float):
-    """Counts of each batch of lines by language. Words far below the common share are left out,
-    which understates a common word by a tenth at most and bounds what a batch sends."""
-
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, lines in batch.groupby("lang")["line"]:
-                raw = "\n".join(lines).encode("utf-8", "replace")
-                words = Counter(_words(raw))
-                total = words.total()
-                rows = [("word", w, n) for w, n in words.items() if n >= common_share / 10 * total]
-                rows += [("class", name.encode(), int(n)) for name, n in zip(CLASSES, _char_counts(raw), strict=True)]
-                rows.append(("total", b"", total))
-                yield pd.DataFrame(rows, columns=["kind", "term", "n"]).assign(lang=lang)
-
-    return count
+def _count_terms(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of words and character classes of each batch of lines, by language."""
+    for batch in batches:
+        for lang, lines in batch.groupby("lang")["line"]:
+            raw = "\n".join(lines).encode("utf-8", "replace")
+            rows = [("word", w, n) for w, n in Counter(_words(raw)).items()]
+            rows += [("class", name.encode(), int(n)) for name, n in zip(CLASSES, _char_counts(raw), strict=True)]
+            yield pd.DataFrame(rows, columns=["kind", "term", "n"]).assign(lang=lang)
 
 
 def language_references(documents: DataFrame, rules: Rules = Rules()) -> References:
@@ -101,12 +93,11 @@ def language_references(documents: DataFrame, rules: Rules = Rules()) -> Referen
     """
     lines = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(F.split("text", "\n")).alias("line")).distinct()
     counts = materialize(
-        lines.mapInPandas(_count_terms(rules.common_share), "kind string, term binary, n long, lang string")
+        lines.mapInPandas(_count_terms, "kind string, term binary, n long, lang string")
         .groupBy("lang", "kind", "term").agg(F.sum("n").alias("n")),
         "term-counts",
     )
-    # A row for each batch and language, summed: the totals are few and go first.
-    totals = counts.filter("kind = 'total'").groupBy("lang").agg(F.sum("n").alias("words"))
+    totals = counts.filter("kind = 'word'").groupBy("lang").agg(F.sum("n").alias("words"))
     every = totals.agg(F.sum("words").alias("all_words"))
     common = counts.join(totals, "lang").join(F.broadcast(every)).filter(
         (F.col("words") > 0)
