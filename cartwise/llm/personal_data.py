@@ -5,7 +5,8 @@ number with a right check digit) are always reported. Of the rest, such as a pho
 a country code, a classifier decides. It needs no labelled data: three labelers vote on every
 candidate of the corpus, on its format, against lists of known values and by the words before it;
 expectation-maximisation estimates how reliable each one is for each kind; and the classifier is
-trained on the resulting probabilities.
+trained on the resulting probabilities. A labeler that cannot tell abstains, which speaks neither
+for nor against a candidate. Parts of well-formed items are no candidates of their own.
 
 Everything runs as column expressions in one pass over the texts, without a shuffle of texts.
 Spans are character positions with an exclusive end. Missing and empty texts have none, and an
@@ -46,7 +47,7 @@ KNOWN = {
     "email": r"(?i)[.)\]]\x20?(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu|us|ca|nl|ch|at|be|pt|br|mx)$",
     "ip": r"^(?!0|127\.|255\.|22[4-9]\.|23[0-9]\.)[0-9]+\.",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|35|6011|65)",
-    "phone": r"^\+?\(?[1-9]",
+    "phone": r"^(?:\+|\(?0?)[1-9]",
 }
 # Words before a candidate that speak for its kind, and words that speak against any kind.
 CUES = {
@@ -84,6 +85,30 @@ def running_sums(values: Column, block: int = 512) -> Column:
     return let(values, lambda of: F.when(F.size(of) > 0, let(cut(of), within)).otherwise(F.array().cast("array<bigint>")))
 
 
+def _count_below(values: Column, limit: Column) -> Column:
+    """How many of the values, which ascend, are less than the limit: a binary search."""
+    steps = F.transform(F.sequence(F.floor(F.log2(F.size(values))).cast("int"), F.lit(0)), lambda k: F.pow(F.lit(2), k).cast("int"))
+
+    def step(done: Column, width: Column) -> Column:
+        fits = (done + width <= F.size(values)) & (F.get(values, done + width - 1) < limit)
+        return F.when(fits, done + width).otherwise(done)
+
+    return F.aggregate(steps, F.lit(0), step)
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others."""
+
+    def free(edges: Column) -> Column:
+        # Spans that end before this one also start before its end; any further ones overlap it.
+        return F.filter(spans, lambda s: _count_below(edges["starts"], s["end"]) == _count_below(edges["ends"], s["start"] + 1))
+
+    edges = F.struct(*(
+        F.array_sort(F.transform(others, lambda s: s[name])).alias(f"{name}s") for name in ("start", "end")
+    ))
+    return F.when((F.size(others) > 0) & (F.size(spans) > 0), let(edges, free)).otherwise(spans)
+
+
 def _has_check_digit(digits: Column) -> Column:
     """Luhn's rule: every second digit from the right is doubled, and the sum ends in 0."""
 
@@ -97,12 +122,15 @@ def _has_check_digit(digits: Column) -> Column:
 
 @dataclass(frozen=True)
 class Source:
-    """One way to find candidates: what texts can hold them, and which of them are well formed."""
+    """One way to find candidates: what texts can hold them, and which of them are well formed.
+
+    Without a rule for that, none are, and their format says nothing about them.
+    """
 
     kind: str
     pattern: str
     needs: str
-    well_formed: Callable[[Column, Column], Column]
+    well_formed: Callable[[Column, Column], Column] | None = None
 
 
 SOURCES = (
@@ -110,8 +138,8 @@ SOURCES = (
     Source("ip", IP, r"[0-9]\.[0-9]", lambda m, digits: m.rlike(rf"^{IP_PART}(?:\.{IP_PART}){{3}}$")),
     Source("card", CARD, "[0-9][ -]?[0-9]", lambda m, digits: _has_check_digit(digits)),
     Source("phone", PHONE, r"\+[0-9]", lambda m, digits: F.length(digits).between(9, 15)),
-    Source("phone", LOCAL_PHONE, "[0-9][ .-][0-9]", lambda m, digits: F.lit(False)),
-    Source("email", EMAIL_IN_WORDS, r"[(\[]at[)\]]", lambda m, digits: F.lit(False)),
+    Source("phone", LOCAL_PHONE, "[0-9][ .-][0-9]"),
+    Source("email", EMAIL_IN_WORDS, r"[(\[]at[)\]]"),
 )
 
 
@@ -119,14 +147,14 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, "+").when(no, "-").otherwise("0")
 
 
-def _features(kind: str, c: Column) -> Column:
+def _features(source: Source, c: Column) -> Column:
     """The three votes, then what else the classifier sees of a candidate."""
-    known = c["match"].rlike(KNOWN[kind])
+    known = c["match"].rlike(KNOWN[source.kind])
     shape = F.when(c["match"].rlike("[()]"), "brackets").when(c["match"].rlike(r"[\x20-]"), "gaps").otherwise("solid")
     return F.array(
-        _vote(c["well_formed"], ~c["well_formed"]),
+        _vote(c["well_formed"], ~c["well_formed"]) if source.well_formed else F.lit("0"),
         _vote(known, ~known),
-        _vote(c["before"].rlike(f"(?i){CUES[kind]}"), c["before"].rlike(f"(?i){AGAINST}")),
+        _vote(c["before"].rlike(f"(?i){CUES[source.kind]}"), c["before"].rlike(f"(?i){AGAINST}")),
         F.least(F.length(c["digits"]), F.lit(MOST_DIGITS)).cast("string"),
         shape,
     )
@@ -144,14 +172,14 @@ def _candidates(found: Column, gaps: Column, source: Source) -> Column:
     ))
     described = F.zip_with(matches, ends, lambda c, end: F.struct(
         c["match"], c["digits"], c["before"], end.alias("end"),
-        F.coalesce(source.well_formed(c["match"], c["digits"]), F.lit(False)).alias("well_formed"),
+        (F.coalesce(source.well_formed(c["match"], c["digits"]), F.lit(False)) if source.well_formed else F.lit(False)).alias("well_formed"),
     ))
     return F.transform(described, lambda c: F.struct(
         F.lit(source.kind).alias("kind"),
         (c["end"] - F.length(c["match"])).alias("start"),
         c["end"],
         c["well_formed"],
-        _features(source.kind, c).alias("features"),
+        _features(source, c).alias("features"),
     ))
 
 
@@ -196,29 +224,65 @@ class SpanClassifier:
 Seen = list[tuple[tuple[str, ...], int]]
 
 
-def estimate_truth(seen: Seen, labelers: int = 3, rounds: int = 50) -> list[float]:
-    """For each pattern of votes, the probability that such candidates are real.
+def vote_weights(seen: Seen, labelers: int = 3, rounds: int = 50) -> dict[tuple[int, str], float]:
+    """What each labeler's vote adds to the log-odds that a candidate is real.
 
-    Expectation-maximisation: the votes' reliabilities and the probabilities explain each other.
-    It starts from the majority of the votes. Counts of one per vote keep it from certainty.
+    Expectation-maximisation: the votes' reliabilities and the candidates' probabilities explain
+    each other. Well-formed candidates are real. Labelers are taken to be right in 85% of cases,
+    which counts as much as all their votes: where nearly all candidates are real, little else
+    tells how the votes fall on others. For the same reason both are held to be equally likely.
     """
-    value = {"+": 1, "0": 0, "-": -1}
-    truth = [0.5 + 0.45 * sum(value[v] for v in features[:labelers]) / labelers for features, _ in seen]
+    start = {}
+    for k in range(labelers):
+        weight = max(10, sum(n for features, n in seen if features[k] != "0"))
+        start |= {(k, v, real): weight * (0.85 if (v == "+") == real else 0.15) for v in "+-" for real in (True, False)}
+    votes = start
     for _ in range(rounds):
-        total = [1.0, 1.0]
-        votes: dict[tuple[int, str, int], float] = defaultdict(lambda: 1.0)
-        for (features, n), p in zip(seen, truth, strict=True):
+        share = lambda k, v, real: votes[k, v, real] / (votes[k, "+", real] + votes[k, "-", real])
+        weights = {(k, v): math.log(share(k, v, True) / share(k, v, False)) for k in range(labelers) for v in "+-"}
+        counted = dict(start)
+        for features, n in seen:
+            p = 1.0 if features[0] == "+" else probability(features[:labelers], weights)
+            for k, v in enumerate(features[:labelers]):
+                if v != "0":
+                    counted[k, v, True] += n * p
+                    counted[k, v, False] += n * (1 - p)
+        votes = counted
+    return weights
+
+
+def probability(features: tuple[str, ...], weights: dict[tuple[int, str], float]) -> float:
+    odds = sum(weights.get(feature, 0.0) for feature in enumerate(features))
+    return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+
+
+def estimate_truth(seen: Seen, labelers: int = 3) -> list[float]:
+    """For each pattern of votes, the probability that such candidates are real."""
+    weights = vote_weights(seen, labelers)
+    return [probability(features[:labelers], weights) for features, _ in seen]
+
+
+def learn_weights(seen: Seen, labelers: int = 3) -> dict[tuple[int, str], float]:
+    """The votes' weights, and those of the other features, learned from the probabilities.
+
+    Only candidates that are not well formed teach the others, as only they are to be judged. A
+    value seen a few times weighs little.
+    """
+    weights = vote_weights(seen, labelers)
+    by_feature: dict[tuple[int, str], list[float]] = defaultdict(lambda: [0.0, 0.0])
+    total = [1.0, 1.0]
+    for features, n in seen:
+        if features[0] != "+":
+            p = probability(features[:labelers], weights)
             for real, share in ((1, p), (0, 1 - p)):
                 total[real] += n * share
-                for k in range(labelers):
-                    votes[k, features[k], real] += n * share
-        for i, (features, _) in enumerate(seen):
-            odds = math.log(total[1] / total[0]) + sum(
-                math.log(votes[k, features[k], 1] / (total[1] + 2)) - math.log(votes[k, features[k], 0] / (total[0] + 2))
-                for k in range(labelers)
-            )
-            truth[i] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
-    return truth
+                for place in range(labelers, len(features)):
+                    by_feature[place, features[place]][real] += n * share
+    base = [t / sum(total) for t in total]
+    return weights | {
+        feature: math.log((real + 10 * base[1]) / base[1]) - math.log((other + 10 * base[0]) / base[0])
+        for feature, (other, real) in by_feature.items()
+    }
 
 
 def train_classifier(documents: DataFrame) -> SpanClassifier:
@@ -229,7 +293,11 @@ def train_classifier(documents: DataFrame) -> SpanClassifier:
     """
     # Reduced inside the array: were fields taken after the explode, Spark would search the texts
     # once for each of them.
-    features = F.transform("candidates", lambda c: F.struct(c["kind"], c["features"]))
+    def outside_well_formed(of: Column) -> Column:
+        base = F.filter(of, lambda c: c["well_formed"])
+        return F.concat(base, apart_from(F.filter(of, lambda c: ~c["well_formed"]), base))
+
+    features = F.transform(let(F.col("candidates"), outside_well_formed), lambda c: F.struct(c["kind"], c["features"]))
     counts = (
         with_candidates(documents.select("text"), "candidates")
         .select(F.explode(features).alias("c"))
@@ -240,14 +308,8 @@ def train_classifier(documents: DataFrame) -> SpanClassifier:
         seen = sorted((tuple(r["features"]), r["count"]) for r in counts if r["kind"] == kind)
         if not seen:
             continue
-        total, by_feature = [1.0, 1.0], defaultdict(lambda: [1.0, 1.0])
-        for (features, n), p in zip(seen, estimate_truth(seen), strict=True):
-            for real, share in ((1, p), (0, 1 - p)):
-                total[real] += n * share
-                for place, value in enumerate(features):
-                    by_feature[f"{kind}|{place}|{value}"][real] += n * share
-        prior[kind] = math.log(total[1] / total[0])
-        weights |= {name: math.log(real / total[1]) - math.log(other / total[0]) for name, (other, real) in by_feature.items()}
+        prior[kind] = 0.0
+        weights |= {f"{kind}|{place}|{value}": weight for (place, value), weight in learn_weights(seen).items()}
     return SpanClassifier(prior, weights)
 
 
@@ -263,10 +325,7 @@ def with_spans(documents: DataFrame, classifier: SpanClassifier, column: str = "
     base = F.filter(column, lambda c: c["well_formed"])
     added = F.filter(column, lambda c: ~c["well_formed"] & classifier.accepts(c))
     parts = found.select(*documents.columns, ranked(base).alias(column), ranked(added).alias(f"{column}_added"))
-    free = F.filter(
-        f"{column}_added",
-        lambda a: ~F.exists(column, lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])),
-    )
+    free = apart_from(F.col(f"{column}_added"), F.col(column))
     return parts.select(*documents.columns, F.array_sort(F.concat(column, free)).alias(column))
 
 
