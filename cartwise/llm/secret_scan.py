@@ -33,7 +33,8 @@ STRONG = (
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
 IDENTIFIER = re.compile(
-    r"(?ai:\b(?:access|client|account|user|key)[_ -]?(?:id|name)\b)[\"']?\x20{0,4}[:=]\x20{0,4}[\"']?[A-Za-z0-9._@-]{4,}")
+    r"(?:(?ai:(?<![a-z0-9])(?:access[_ -]?key|access|client|account|user|key)[_ -]?(?:id|name)\b)"
+    r"|(?<=[a-z0-9])(?:AccessKey|Access|Client|Account|User|Key)(?:Id|ID|Name)\b)[\"']?\x20{0,4}[:=]\x20{0,4}[\"']?[A-Za-z0-9._@-]{4,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
 ENDPOINT = re.compile(r"(?<![A-Za-z0-9])https?://[^\s\"'<>]+")
 KINDS = ("assign", "access", "hex", "identifier", "credential", "endpoint")
