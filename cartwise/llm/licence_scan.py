@@ -1,6 +1,7 @@
 """Licences of files: from their own notices, or from the nearest directory that states one.
 
-Lines that speak of licences or copyright, and licence files as a whole, are compared with short
+A licence counts as stated where its name follows words that grant it, in an in an SPDX line, alone on a line, or heads a
+licence file; version and variant are read from the name. Otherwise lines that speak of licences or copyright, and licence files as a whole, are compared with short
 templates by the cosine of their term weights; terms are weighted by how few templates hold them. A
 file without a notice of its own takes the licence of the nearest directory above it, or its own
 directory, that has a licence file. Of several licence files in one directory, the one most like its
@@ -49,6 +50,25 @@ TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|notice)\b"
 LEAST_SIMILARITY = 0.7
 
+_VERSION = r"(?:[\s,(]*(?:as\s+published\s+by\s+the\s+free\s+software\s+foundation[,;:]?\s+(?:either\s+)?)?(?:version\s*|v\.?\s*)?([1-4](?:\.[0-9])?)(?![0-9]))?"
+NAME = (
+    rf"(?:(?P<gnu>(?:gnu\s+)?(?:(?:lesser|library|affero)\s+)?general\s+public\s+licen[cs]e|\b[al]?gpl){_VERSION}"
+    rf"|(?P<cc>(?:cc[\s-]+by|creative\s+commons\s+attribution)(?:[\s-]+(?:nc|sa|nd|non-?commercial|share-?alike|no-?deriv(?:ative)?s))*)\b[\s-]*{_VERSION}"
+    r"|(?P<bsd>(?:bsd[\s-]+)?[0-4][\s-]+clause(?:\s+bsd|\b))"
+    rf"|(?P<other>apache(?:\s+software)?\s+licen[cs]e|mozilla\s+public\s+licen[cs]e|eclipse\s+public\s+licen[cs]e|boost\s+software\s+licen[cs]e){_VERSION}"
+    r"|(?P<plain>(?:mit|isc|zlib)\s+licen[cs]e|unlicense\b|cc0\b))"
+)
+NAMED = re.compile(NAME, re.IGNORECASE)
+GRANTED = re.compile(r"\b(?:under|terms\s+of)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+|an?\s+)?" + NAME, re.IGNORECASE)
+TITLE = re.compile(r"\W*(?:the\s+)?" + NAME, re.IGNORECASE)
+NAME_ALONE = re.compile(TITLE.pattern + r"\W*(?:international)?\W*(?:licen[cs]e)?\W*", re.IGNORECASE)
+SPDX = re.compile(r"SPDX-License-Identifier:\s*\(*(?!NONE\b|NOASSERTION\b)([A-Za-z0-9][A-Za-z0-9.+-]*)")
+# By first word: the identifier, and the version meant where none is named. Without one, the GNU
+# licences allow any version.
+OTHERS = {"apache": ("Apache", "2.0"), "mozilla": ("MPL", "2.0"), "eclipse": ("EPL", "2.0"), "boost": ("BSL", "1.0")}
+PLAIN = {"mit": "MIT", "isc": "ISC", "zlib": "Zlib", "unlicense": "Unlicense", "cc0": "CC0-1.0"}
+ANY_VERSION = {"GPL": "1.0-or-later", "LGPL": "2.0-or-later", "AGPL": "1.0-or-later"}
+
 
 def _terms(text: str) -> Counter[str]:
     return Counter(TERM.findall(text.lower()))
@@ -75,13 +95,52 @@ def best_template(text: str) -> tuple[float, str]:
     return min(((-cosine(vector), name) for name, vector in _VECTORS), default=(0.0, ""))
 
 
+def _identifier(m: re.Match[str]) -> str | None:
+    """The SPDX identifier of a licence's name."""
+    kind = next(name for name, found in m.groupdict().items() if found)
+    name = m[kind].lower()
+    version = next((v for v in m.groups()[m.re.groupindex[kind]:] if v), None)
+    version = version and (version if "." in version else f"{version}.0")
+    if kind == "gnu":
+        family = "AGPL" if re.search("affero|agpl", name) else "LGPL" if re.search("lesser|library|lgpl", name) else "GPL"
+        return f"{family}-{version or ANY_VERSION[family]}"
+    if kind == "cc":
+        parts = [part for part, words in (("NC", "nc|commercial"), ("ND", "nd|deriv"), ("SA", "sa|share")) if re.search(rf"[\s-](?:non-?|no-?)?(?:{words})", name)]
+        return "-".join(["CC-BY", *parts, version or "4.0"])
+    if kind == "bsd":
+        digit = re.search("[0-4]", name)
+        return f"BSD-{digit[0]}-Clause" if digit else None
+    if kind == "other":
+        family, usual = OTHERS[name.split()[0]]
+        return f"{family}-{version or usual}"
+    return PLAIN[name.split()[0]]
+
+
+def named_licence(text: str, is_licence_file: bool) -> str | None:
+    """The first licence that the text grants by name."""
+    if m := SPDX.search(text):
+        return m[1]
+    m = (TITLE.match(text) if is_licence_file else None) or GRANTED.search(text)
+    return _identifier(m) if m else None
+
+
 def stated_licence(text: str | None, is_licence_file: bool) -> tuple[str | None, float | None]:
     """The licence that a text states, and how similar its notice is to the template."""
+    if text and (name := named_licence(text, is_licence_file)):
+        return name, 1.0
     if not text or not NOTICE.search(text):
         return None, None
     notices = [line for line in text.split("\n") if NOTICE.search(line)]
+    if alone := next(filter(None, map(NAME_ALONE.fullmatch, notices)), None):
+        return _identifier(alone), 1.0
     distance, name = min(map(best_template, notices + [text] * bool(is_licence_file)), default=(0.0, ""))
-    return (name, -distance) if -distance >= LEAST_SIMILARITY else (None, None)
+    if -distance < LEAST_SIMILARITY:
+        return None, None
+    if name == "BSD-3-Clause" and not re.search(r"neither\s+the\s+name|endorse\s+or\s+promote", text, re.IGNORECASE):
+        name = "BSD-2-Clause"
+    # A name in the notices knows its version and variant better than the likeness does.
+    m = next(filter(None, map(NAMED.search, notices)), None)
+    return (_identifier(m) if m else name), -distance
 
 
 def _stated(text: Column, is_licence_file: Column) -> Column:
