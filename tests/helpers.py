@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
 
@@ -11,6 +12,14 @@ from cartwise.sources.tables import HEADERS_SCHEMA, RAW_LINES_SCHEMA
 DAY = dt.datetime(2026, 1, 15, 10, 0, 0)
 
 
+def data_root() -> str:
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders (required)."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def raw_lines(spark, rows):
     """rows: (order_id, product_id, qty, customer_id[, date]) tuples."""
     out = []

@@ -10,7 +10,7 @@ from cartwise.operators import baskets as B
 from cartwise.operators.ranking import model_lists
 from cartwise.plans.inputs import accepted_lines
 
-from conftest import data_root
+from helpers import data_root
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import os
 from cartwise.config import Params
 from cartwise.plans import evaluation
 
-from conftest import data_root
+from helpers import data_root
 
 METRICS = ("n_cases", "recall_at_k", "hit_rate_at_k", "precision_at_k", "map_at_k")
 

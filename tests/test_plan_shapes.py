@@ -10,7 +10,7 @@ from cartwise.operators.baskets import cooccurrence
 from cartwise.plans import basket_reports, training
 from cartwise.plans.inputs import accepted_baskets, accepted_lines
 
-from conftest import data_root
+from helpers import data_root
 
 
 def plan_text(df) -> str:

@@ -12,8 +12,7 @@ import pytest
 
 from cartwise.plans import basket_reports, evaluation, export, incremental, sql, training
 
-from conftest import data_root
-from helpers import frame_equal
+from helpers import data_root, frame_equal
 
 JOBS = {
     "order_lines": basket_reports.order_lines,

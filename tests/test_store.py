@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwise.plans import evaluation, export, training
 from cartwise.sources import store
 
-from conftest import data_root
+from helpers import data_root
 
 
 @pytest.fixture(scope="module")
