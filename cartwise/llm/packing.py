@@ -17,14 +17,16 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from cartwise.llm.text import read_table
 
@@ -46,11 +48,27 @@ class Packing:
     separator: int = 0
 
 
-def byte_tokenizer(folder: str) -> tiktoken.Encoding:
-    """The 50k byte-level BPE of `folder`; its special token counts as one where it occurs."""
+def byte_tokenizer(folder: str) -> Callable[[str], np.ndarray]:
+    """Encodes texts with the 50k byte-level BPE of `folder`; its special token counts as one where it occurs.
+
+    Two libraries read the same vocabulary. The fast one refuses very long runs of white space,
+    and the other takes over for such texts.
+    """
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=CUTS, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=CUTS, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+
+    @cache
+    def thorough() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(thorough().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 @dataclass
@@ -126,7 +144,7 @@ def pack(documents: DataFrame, tokenizers: str, packing: Packing = Packing()) ->
     """
 
     def pack_partition(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_tokenizer(tokenizers).encode_to_numpy
+        encode = byte_tokenizer(tokenizers)
         end = np.array([packing.separator], "<u4").tobytes()
         packer, n_rows, n_sequences = Packer(packing), 0, 0
         first = TaskContext.get().partitionId() << 33
@@ -150,7 +168,7 @@ def pack(documents: DataFrame, tokenizers: str, packing: Packing = Packing()) ->
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = encode(text or "").astype("<u4").tobytes() + end
                 held[n_rows] = doc_id, ids, len(ids) // 4
                 out.extend(rows(packer.add((n_rows, 0, len(ids) // 4))))
                 n_rows += 1
