@@ -3,17 +3,17 @@
 A document fails when it is very short or mostly repeats itself. Otherwise it is compared with
 reference histograms of its language, measured over the whole corpus: shares of character
 classes, and shares of the language's most common words. A line that a language repeats counts
-once there, so that no text becomes the reference by being copied. The distance is Jensen-Shannon's, from
-0 (alike) to 1 (nothing in common). A document is dropped when it is far from every reference in
-either respect. Texts too short for a stable histogram are not compared, nor are those in a
-language too rare in the corpus to have a reference: for them only the counts decide.
+once there, so that no text becomes the reference by being copied. The distance is Jensen-Shannon's,
+from 0 (alike) to 1 (nothing in common). A document is dropped when it is far from its language's
+reference in either respect. Texts too short for a stable histogram are not compared, nor are those in
+a language with too few words in the corpus for one: for them only the counts decide.
 
 Missing and empty texts have no words and fail. A missing language counts as a language of its own.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -54,14 +54,17 @@ class Rules:
     max_char_distance: float = 0.28
     max_word_distance: float = 0.48
     common_share: float = 0.002        # a common word makes up this share of its language's words
-    language_share: float = 0.001      # a language with a smaller share of all words gets no reference
+    reference_words: int = 1_000       # a language needs as many words in distinct lines for a reference
+
+
+# Words are counted in memory for so many words of text, then handed on and counted afresh.
+COUNTED_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
-class References:
-    """Histograms by language, as rows; the last column of `words` is for all other words."""
+class Reference:
+    """One language's histograms; the last element of `words` is for all other words."""
 
-    languages: frozenset[str]
     vocabulary: dict[bytes, int]
     chars: np.ndarray
     words: np.ndarray
@@ -75,55 +78,77 @@ def _char_counts(text: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(text.translate(_CLASS_OF), np.uint8), minlength=8)[: len(CLASSES)]
 
 
-def _count_terms(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of words and character classes of each batch of lines, by language."""
-    for batch in batches:
-        for lang, lines in batch.groupby("lang")["line"]:
-            raw = "\n".join(lines).encode("utf-8", "replace")
-            rows = [("word", w, n) for w, n in Counter(_words(raw)).items()]
-            rows += [("class", name.encode(), int(n)) for name, n in zip(CLASSES, _char_counts(raw), strict=True)]
-            yield pd.DataFrame(rows, columns=["kind", "term", "n"]).assign(lang=lang)
+def _count_terms(least_share: float):
+    """Counts of words and character classes by language.
 
+    A word with less than `least_share` of the words counted together is left out, which is also
+    the most by which a word's share over the whole corpus can come out too low.
+    """
 
-def language_references(documents: DataFrame, rules: Rules = Rules()) -> References:
-    """Measure the references over the distinct lines of all documents.
-
-    What reaches the driver is bounded by the shares: at most 1 / language_share languages,
-    with 1 / common_share words each.
+    def rows(words: dict[str, Counter], chars: dict[str, np.ndarray]) -> pd.DataFrame:
+        found = []
+        for lang, counter in words.items():
+            total = counter.total()
+            found.append((lang, "total", b"", total))
+            found += [(lang, "word", word, n) for word, n in counter.items() if n >= least_share * total]
+            found += [(lang, "class", name.encode(), int(n)) for name, n in zip(CLASSES, chars[lang], strict=True)]
+        return pd.DataFrame(found, columns=["lang", "kind", "term", "n"])
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, chars, held = defaultdict(Counter), defaultdict(lambda: np.zeros(len(CLASSES), np.int64)), 0
+        for batch in batches:
+            for lang, lines in batch.groupby("lang")["line"]:
+                raw = "\n".join(lines).encode("utf-8", "replace")
+                found = _words(raw)
+                words[lang].update(found)
+                chars[lang] += _char_counts(raw)
+                held += len(found)
+            if held >= COUNTED_AT_ONCE:
+                yield rows(words, chars)
+                words.clear()
+                chars.clear()
+                held = 0
+        yield rows(words, chars)
+
+    return run
+
+
+def language_references(documents: DataFrame, rules: Rules = Rules()) -> dict[str, Reference]:
+    """Each language's reference, measured over the distinct lines of all documents.
+
+    For each language, at most 1 / common_share words reach the driver.
     """
     lines = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(F.split("text", "\n")).alias("line")).distinct()
     counts = materialize(
-        lines.mapInPandas(_count_terms, "kind string, term binary, n long, lang string")
+        lines.mapInPandas(_count_terms(rules.common_share / 100), "lang string, kind string, term binary, n long")
         .groupBy("lang", "kind", "term").agg(F.sum("n").alias("n")),
         "term-counts",
     )
-    totals = counts.filter("kind = 'word'").groupBy("lang").agg(F.sum("n").alias("words"))
-    every = totals.agg(F.sum("words").alias("all_words"))
-    common = counts.join(totals, "lang").join(F.broadcast(every)).filter(
-        (F.col("words") > 0)
-        & (F.col("words") >= rules.language_share * F.col("all_words"))
-        & ((F.col("kind") == "class") | (F.col("kind") == "word") & (F.col("n") >= rules.common_share * F.col("words")))
+    totals = counts.filter("kind = 'total'").select("lang", F.col("n").alias("words")).filter(F.col("words") >= rules.reference_words)
+    common = counts.join(totals, "lang").filter(
+        (F.col("kind") == "class") | (F.col("kind") == "word") & (F.col("n") >= rules.common_share * F.col("words"))
     )
-    rows = common.select("lang", "kind", F.col("term").cast("binary"), "n", "words").collect()
-    langs = {lang: k for k, lang in enumerate(sorted({r["lang"] for r in rows}))}
-    vocabulary = {w: k for k, w in enumerate(sorted({bytes(r["term"]) for r in rows if r["kind"] == "word"}))}
-    chars, words = np.zeros((len(langs), len(CLASSES))), np.zeros((len(langs), len(vocabulary) + 1))
-    for r in rows:
+    found = defaultdict(lambda: ({}, np.zeros(len(CLASSES))))
+    for r in common.select("lang", "kind", "term", "n", "words").collect():
+        words, chars = found[r["lang"]]
         if r["kind"] == "class":
-            chars[langs[r["lang"]], CLASSES.index(bytes(r["term"]).decode())] = r["n"]
+            chars[CLASSES.index(bytes(r["term"]).decode())] = r["n"]
         else:
-            words[langs[r["lang"]], vocabulary[bytes(r["term"])]] = r["n"] / r["words"]
-    words[:, -1] = np.clip(1 - words.sum(axis=1), 0, 1)
-    return References(frozenset(langs), vocabulary, chars / np.maximum(chars.sum(axis=1, keepdims=True), 1), words)
+            words[bytes(r["term"])] = r["n"] / r["words"]
+    return {
+        lang: Reference(
+            {word: k for k, word in enumerate(words)}, chars / chars.sum(), np.array([*words.values(), max(0.0, 1 - sum(words.values()))])
+        )
+        for lang, (words, chars) in found.items()
+    }
 
 
-def divergence(counts: np.ndarray, references: np.ndarray) -> float:
-    """Jensen-Shannon distance to the nearest reference."""
+def divergence(counts: np.ndarray, reference: np.ndarray) -> float:
+    """Jensen-Shannon distance of a histogram to a reference."""
     p = counts / counts.sum()
-    middle = (references + p) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        halves = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(references > 0, references * np.log2(references / middle), 0)
-    return float(np.sqrt(np.clip(halves.sum(axis=1) / 2, 0, 1)).min())
+    middle = (reference + p) / 2
+    halves = sum((part[part > 0] * np.log2(part[part > 0] / middle[part > 0])).sum() for part in (p, reference))
+    return float(np.sqrt(np.clip(halves / 2, 0, 1)))
 
 
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
@@ -145,17 +170,18 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def measure(text: str | None, lang: str | None, references: References, rules: Rules) -> tuple:
+def measure(text: str | None, lang: str | None, references: dict[str, Reference], rules: Rules) -> tuple:
     text = text or ""
     raw = text.encode("utf-8", "replace")
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
     n_repeat = repeated_words(words)
     char_distance = word_distance = None
-    if len(words) >= rules.compare_from_words and (lang or "") in references.languages:
-        at = np.fromiter(map(references.vocabulary.get, _words(raw), repeat(len(references.vocabulary))), np.int64, len(words))
-        char_distance = divergence(_char_counts(raw), references.chars)
-        word_distance = divergence(np.bincount(at, minlength=len(references.vocabulary) + 1), references.words)
+    own = references.get(lang or "")
+    if len(words) >= rules.compare_from_words and own:
+        at = np.fromiter(map(own.vocabulary.get, _words(raw), repeat(len(own.vocabulary))), np.int64, len(words))
+        char_distance = divergence(_char_counts(raw), own.chars)
+        word_distance = divergence(np.bincount(at, minlength=len(own.vocabulary) + 1), own.words)
     failed = len(words) < rules.min_words or 100 * n_repeat > rules.max_repeat_percent * len(words)
     far = char_distance is not None and (
         char_distance > rules.max_char_distance or word_distance > rules.max_word_distance
@@ -173,7 +199,7 @@ def measure(text: str | None, lang: str | None, references: References, rules: R
     )
 
 
-def quality_verdict(text: Column, lang: Column, references: References, rules: Rules = Rules()) -> Column:
+def quality_verdict(text: Column, lang: Column, references: dict[str, Reference], rules: Rules = Rules()) -> Column:
     """The measures and the verdict of each text, as a struct."""
     names = [field.split()[0] for field in VERDICT.split(", ")]
 
