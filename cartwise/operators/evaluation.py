@@ -96,19 +96,6 @@ def case_hits(
     )
 
 
-def metric_aggs(k: Column | int) -> list[Column]:
-    k = F.lit(k) if isinstance(k, int) else k
-    hits = F.col("hits").cast("double")
-    n_true = F.col("n_true").cast("double")
-    return [
-        F.count(F.lit(1)).alias("n_cases"),
-        F.avg(hits / n_true).alias("recall_at_k"),
-        F.avg((F.col("hits") > 0).cast("double")).alias("hit_rate_at_k"),
-        F.avg(hits / k.cast("double")).alias("precision_at_k"),
-        F.avg(F.col("psum") / n_true).alias("map_at_k"),
-    ]
-
-
 def key_table(spark, key: str, values) -> DataFrame:
     """A small table of the list-set names (six models, or a parameter grid)."""
     if all(isinstance(v, str) for v in values):
@@ -116,44 +103,60 @@ def key_table(spark, key: str, values) -> DataFrame:
     return spark.createDataFrame([(int(v),) for v in values], f"{key} int")
 
 
+def case_counts(lists: DataFrame, baskets_df: DataFrame, key: str = "model") -> DataFrame:
+    """(key, n_cases): evaluation cases, from the number of baskets that hold each listed product."""
+    sizes = basket_sizes(baskets_df).filter(F.col("basket_size") >= 2).select("order_id")
+    held = baskets_df.join(sizes, "order_id").groupBy(F.col("product_id").alias("item_id")).agg(F.count(F.lit(1)).alias("n"))
+    return list_seeds(lists, key).join(held, "item_id").groupBy(key).agg(F.sum("n").alias("n_cases"))
+
+
+def hit_ranks(lists: DataFrame, baskets_df: DataFrame, k: int, key: str = "model") -> DataFrame:
+    """(key, order_id, item_id, n_true, ranks) of the cases with a hit; the others are never built."""
+    sized = baskets_df.join(basket_sizes(baskets_df), "order_id").select(
+        "order_id", F.col("product_id").alias("item_id"), (F.col("basket_size") - 1).alias("n_true")
+    )
+    others = baskets_df.select("order_id", F.col("product_id").alias("recommended_id"))
+    entries = lists.filter(F.col("rank_item") <= k).select(key, "item_id", "recommended_id", "rank_item")
+    pairs = join_within_orders(sized, others, "item_id", hot_order_splits(baskets_df))
+    hits = pairs.filter(F.col("item_id") != F.col("recommended_id")).join(entries, ["item_id", "recommended_id"])
+    return hits.groupBy(key, "order_id", "item_id", "n_true").agg(F.array_sort(F.collect_list("rank_item")).alias("ranks"))
+
+
+def _metrics(lists: DataFrame, baskets_df: DataFrame, ks: tuple[int, ...], names: tuple, key: str) -> DataFrame:
+    """(key, k, *METRIC_COLUMNS) for every named list set and length, from lists of length max(ks).
+
+    A list of length k is the first k entries of the longer list (same threshold, same ties), so one
+    pass finds all hit ranks and each k filters them. Cases without a hit add nothing to the
+    sums; they only count in the means' denominators.
+    """
+    per_k = hit_ranks(lists, baskets_df, max(ks), key).select(
+        key, "n_true", "ranks", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
+    )
+    n_true, hits = F.col("n_true").cast("double"), F.col("hits").cast("double")
+    sums = per_k.select(
+        key, "k", "n_true", hits_upto(F.col("ranks"), F.col("k")).alias("hits"), psum_upto(F.col("ranks"), F.col("k")).alias("psum")
+    ).groupBy(key, "k").agg(
+        F.sum(hits / n_true).alias("recall_at_k"), F.count_if(hits > 0).alias("hit_rate_at_k"),
+        F.sum(hits / F.col("k")).alias("precision_at_k"), F.sum(F.col("psum") / n_true).alias("map_at_k"),
+    )
+    wanted = key_table(lists.sparkSession, key, names).withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
+    out = wanted.join(case_counts(lists, baskets_df, key), key, "left").join(sums, [key, "k"], "left")
+    n_cases = F.coalesce("n_cases", F.lit(0)).cast("long")
+    means = [F.try_divide(F.coalesce(name, F.lit(0)).cast("double"), n_cases.cast("double")).alias(name) for name in METRIC_COLUMNS[1:]]
+    return out.select(key, "k", n_cases.alias("n_cases"), *means)
+
+
 def compare_models(
     lists: DataFrame, baskets_df: DataFrame, k: int = 5, models: tuple = MODELS, key: str = "model"
 ) -> DataFrame:
     """(key, n_cases, recall_at_k, hit_rate_at_k, precision_at_k, map_at_k), one row per
     list set named in `models`, with n_cases 0 and NULL means when it has no case."""
-    hits = case_hits(lists, baskets_df, k, key)
-    metrics = hits.groupBy(key).agg(*metric_aggs(k))
-    out = key_table(lists.sparkSession, key, models).join(metrics, key, "left")
-    return out.select(
-        key, F.coalesce(F.col("n_cases"), F.lit(0)).cast("long").alias("n_cases"),
-        "recall_at_k", "hit_rate_at_k", "precision_at_k", "map_at_k",
-    )
+    return _metrics(lists, baskets_df, (k,), models, key).drop("k")
 
 
 def metrics_by_k(lists: DataFrame, baskets_df: DataFrame, ks: tuple[int, ...], models: tuple[str, ...] = MODELS) -> DataFrame:
-    """The four metrics for every list length in `ks`, from lists of length max(ks).
-
-    A list of length k is the first k entries of the longer list (same threshold, same
-    ties), so one pass finds all hit ranks and each k filters them.
-    """
-    kmax = max(ks)
-    ranks = case_hit_ranks(lists, baskets_df, kmax)
-    per_k = ranks.select(
-        "model", "n_true", "ranks", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
-    ).select(
-        "k", "model", "n_true",
-        hits_upto(F.col("ranks"), F.col("k")).alias("hits"),
-        psum_upto(F.col("ranks"), F.col("k")).alias("psum"),
-    )
-    metrics = per_k.groupBy("k", "model").agg(*metric_aggs(F.col("k")))
-    spark = lists.sparkSession
-    grid = spark.createDataFrame([(int(k), m) for k in ks for m in models], "k int, model string")
-    out = grid.join(metrics, ["k", "model"], "left")
-    return out.select(
-        F.col("k").cast("int").alias("k"), "model",
-        F.coalesce(F.col("n_cases"), F.lit(0)).cast("long").alias("n_cases"),
-        "recall_at_k", "hit_rate_at_k", "precision_at_k", "map_at_k",
-    )
+    """The four metrics for every list length in `ks`, from lists of length max(ks)."""
+    return _metrics(lists, baskets_df, ks, models, "model").select("k", "model", *METRIC_COLUMNS)
 
 
 def per_seed_metrics(lists: DataFrame, baskets_df: DataFrame, k: int = 5) -> DataFrame:

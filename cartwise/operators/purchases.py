@@ -85,7 +85,7 @@ def category_affinity(baskets_df: DataFrame, catalogue: DataFrame) -> DataFrame:
     orders = held.groupBy("category").agg(F.count("*").alias("n"))
     pairs = _within_orders(held, "category", [F.col("category").alias("a")], [F.col("category").alias("b")])
     counted = pairs.filter("a < b").groupBy("a", "b").agg(F.count("*").alias("co_count"))
-    lift = F.col("co_count") * n_orders(baskets_df).cast("double") / (F.col("n_a") * F.col("n_b"))
+    lift = F.col("co_count") * n_orders(baskets_df).cast("double") / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
         counted.join(orders.select(F.col("category").alias("a"), F.col("n").alias("n_a")), "a")
         .join(orders.select(F.col("category").alias("b"), F.col("n").alias("n_b")), "b")

@@ -8,6 +8,8 @@ the model's stored scores, not purchase frequency.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.config import EXPORT_MODEL, MODELS, Params, check_model
@@ -96,14 +98,19 @@ def serving_table(spark: SparkSession, root: str, model: str = EXPORT_MODEL, par
 
 
 def export_from_store(
-    spark: SparkSession, store_dir: str, publish_path: str, model: str = EXPORT_MODEL, params: Params = Params()
+    spark: SparkSession, store_dir: str, publish_path: str, model: str = EXPORT_MODEL, params: Params = Params(),
+    write: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Whole export job on stored artifacts: fails when the model's lists or scores are
     missing, fails on ids outside 32-bit integers, and publishes the serving table as a
-    new snapshot that replaces the previous one. Returns the published table."""
+    new snapshot that replaces the previous one. Returns the published table, after handing it to
+    `write` if given, for example to replace a database table with `published.write_jdbc`."""
     table = ModelArtifacts.from_store(spark, store_dir, model).serving(params).drop("model")
     published.publish(table, publish_path)
-    return published.read_published(spark, publish_path)
+    current = published.read_published(spark, publish_path)
+    if write:
+        write(current)
+    return current
 
 
 def export_recommendations(
@@ -113,12 +120,13 @@ def export_recommendations(
     publish_path: str | None = None,
     model: str = EXPORT_MODEL,
     params: Params = Params(),
+    write: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Train `model` on the order tables under `root`, store it, export and publish."""
     store_dir = store_dir or scratch_path(spark, "store")
     publish_path = publish_path or scratch_path(spark, "recommendations")
     train_recommenders(spark, root, store_dir, params, (check_model(model),))
-    return export_from_store(spark, store_dir, publish_path, model, params)
+    return export_from_store(spark, store_dir, publish_path, model, params, write)
 
 
 def serving_table_all_models(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:

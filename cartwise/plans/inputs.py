@@ -11,16 +11,20 @@ from cartwise.operators.baskets import (
     running_pair_counts,
 )
 from cartwise.session import materialize
-from cartwise.sources.tables import CATALOGUE_TABLE, read_catalogue, read_order_tables, table_path
+from cartwise.sources.tables import CATALOGUE_TABLE, OrderTables, read_catalogue, read_order_tables, table_path
 
 
-def accepted_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted order lines of the tables under `root`."""
+def accepted_lines(spark: SparkSession, root: str | OrderTables) -> DataFrame:
+    """Accepted order lines of the tables under `root`, or of order tables given as DataFrames."""
     lines, headers = read_order_tables(spark, root)
     return L.order_lines(lines, headers)
 
 
-def catalogue(spark: SparkSession, root: str) -> DataFrame:
+def catalogue(spark: SparkSession, root: str | OrderTables) -> DataFrame:
+    if isinstance(root, OrderTables):
+        if root.catalogue is None:
+            raise ValueError("this job needs the catalogue among the order tables")
+        return root.catalogue
     return read_catalogue(spark, table_path(root, CATALOGUE_TABLE))
 
 

@@ -1,13 +1,23 @@
-"""Merchandising reports: reorder lists, pairs by revenue, category affinity, follow-up offers."""
+"""Merchandising and personal reports: reorder lists, pairs by revenue, category affinity, follow-up
+offers, bundles, and lists for each customer."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartwise.config import EXPORT_MODEL, Params
+from cartwise.functions.scoring import export_round
+from cartwise.operators import bundles as B
+from cartwise.operators import customers as C
 from cartwise.operators import purchases as P
-from cartwise.plans.inputs import accepted_baskets, accepted_lines, catalogue
+from cartwise.operators import scores as S
+from cartwise.operators import serving as V
+from cartwise.operators.baskets import baskets
+from cartwise.plans.export import ModelArtifacts
+from cartwise.plans.inputs import accepted_baskets, accepted_lines, catalogue, shared_cooccurrence
 from cartwise.session import materialize
-from cartwise.sources.tables import HEADERS_TABLE, LINES_TABLE, read_headers, table_path
+from cartwise.sources.tables import LINES_TABLE, read_order_tables, table_path
 
 
 def repeat_purchase_recs(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +30,10 @@ def revenue_weighted_co(spark: SparkSession, root: str) -> DataFrame:
     columns = (
         "order_item_id long, order_id long, product_id long, product_qty double, product_net_revenue double"
     )
-    lines = spark.read.schema(columns).parquet(table_path(root, LINES_TABLE))
-    return P.revenue_pairs(lines, read_headers(spark, table_path(root, HEADERS_TABLE)))
+    lines, headers = read_order_tables(spark, root)
+    if isinstance(root, str):
+        lines = spark.read.schema(columns).parquet(table_path(root, LINES_TABLE))
+    return P.revenue_pairs(lines, headers)
 
 
 def category_affinity(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +44,26 @@ def category_affinity(spark: SparkSession, root: str) -> DataFrame:
 def next_order_recs(spark: SparkSession, root: str) -> DataFrame:
     """What customers buy next after each product, for follow-up offers."""
     return P.next_order_lists(materialize(accepted_lines(spark, root), "lines"))
+
+
+def bundle_recs(spark: SparkSession, root: str) -> DataFrame:
+    """The bundles of three that each product is most often part of, for offers with two companions."""
+    co = shared_cooccurrence(accepted_baskets(spark, root))
+    return B.bundle_lists(co.baskets, co.edges)
+
+
+def frequent_item_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of any size that are often bought together, for bundles and shelf planning."""
+    return B.closed_sets(materialize(accepted_baskets(spark, root), "baskets"))
+
+
+def customer_recommendations(spark: SparkSession, root: str, model: str = EXPORT_MODEL, params: Params = Params()) -> DataFrame:
+    """For every customer, what goes best with everything they have bought."""
+    lines = materialize(accepted_lines(spark, root).select("order_id", "product_id", "customer_id").distinct(), "lines")
+    found = ModelArtifacts.from_cooccurrence(shared_cooccurrence(baskets(lines)), model, params)
+    confident = V.confident_rows(found.lists, found.pair_scores, found.base_scores, params)
+    popularity = materialize(S.score_popularity(found.pair_scores, found.base_scores), "popularity")
+    return C.personal_lists(
+        materialize(C.bought_products(lines), "bought"), materialize(confident, "confident"),
+        popularity.withColumn("popularity", export_round(F.col("popularity"))), params.k,
+    )

@@ -22,7 +22,15 @@ SERVING_SCHEMA = T.StructType(
     ]
 )
 PRODUCTS = "products"
-TABLES = {PRODUCTS: Table("item_id int", "entries array<struct<rank_item:int,recommended_id:int,score:float>>")}
+METRICS = "metrics"
+MEASURES = ("n_cases", "recall_at_k", "hit_rate_at_k", "precision_at_k", "map_at_k")
+TABLES = {
+    PRODUCTS: Table("item_id int", "entries array<struct<rank_item:int,recommended_id:int,score:float>>"),
+    METRICS: Table(
+        "model string",
+        "measured struct<n_cases:long,recall_at_k:double,hit_rate_at_k:double,precision_at_k:double,map_at_k:double,published:boolean>",
+    ),
+}
 
 
 def _lists(df: DataFrame) -> DataFrame:
@@ -31,13 +39,23 @@ def _lists(df: DataFrame) -> DataFrame:
     return df.groupBy("item_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
-def publish(df: DataFrame, path: str) -> int:
-    """Replace the published table at `path` with `df` as a whole; returns the version."""
+def publish(df: DataFrame, path: str, metrics: DataFrame | None = None) -> int:
+    """Replace the published table at `path` with `df` as a whole; returns the version.
+
+    `metrics` (model, MEASURES, published), why this table was chosen, become visible together with it.
+    """
     update = Update(df.sparkSession, path, TABLES, replace=True)
     update.write(PRODUCTS, _lists(df))
+    if metrics is not None:
+        update.write(METRICS, metrics.select("model", F.struct(*MEASURES, "published").alias("measured")))
     return update.commit()
 
 
+def read_metrics(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """(model, MEASURES, published): what the models measured when the table was published."""
+    return Snapshot(spark, path, TABLES, version).current(METRICS).select("model", "measured.*")
+
+
 def read_published(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """The published table as of `version` (the newest committed one by default)."""
     table = Snapshot(spark, path, TABLES, version)

@@ -6,6 +6,8 @@ read just those columns and filters on them are pushed into the scan.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,8 +78,23 @@ def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATALOGUE_SCHEMA).parquet(path)
 
 
-def read_order_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Raw lines and headers from a folder holding both tables as Parquet."""
+@dataclass(frozen=True)
+class OrderTables:
+    """Order tables that are DataFrames already, for example from `read_jdbc_table`.
+
+    Every job takes them in place of the folder with the Parquet tables. Only reports on the
+    catalogue need it.
+    """
+
+    lines: DataFrame
+    headers: DataFrame
+    catalogue: DataFrame | None = None
+
+
+def read_order_tables(spark: SparkSession, root: str | OrderTables) -> tuple[DataFrame, DataFrame]:
+    """Raw lines and headers of the order tables."""
+    if isinstance(root, OrderTables):
+        return root.lines, root.headers
     return (
         read_raw_lines(spark, table_path(root, LINES_TABLE)),
         read_headers(spark, table_path(root, HEADERS_TABLE)),

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from cartwise.plans import basket_reports, evaluation, export, incremental, sql, training
+from cartwise.plans import basket_reports, evaluation, export, incremental, purchases, sql, training
 
 from helpers import data_root, frame_equal
 
@@ -65,13 +65,15 @@ JOBS = {
     "serving_table_eval": evaluation.serving_table_eval,
     "merge_pair_counts_daily": incremental.merge_pair_counts_daily,
     "upsert_serving_table": incremental.upsert_serving_table,
+    "bundle_recs": purchases.bundle_recs,
+    "customer_recommendations": purchases.customer_recommendations,
 }
 
 # Inputs with nulls, repeated rows and repeated keys; checked on the jobs most exposed to them.
 ODD_JOBS = [
     "order_lines", "line_rejections", "baskets", "basket_stats", "pair_counts", "catalogue_orphan_lines",
     "train_recommenders", "save_model_scores", "export_recommendations", "serve_lookup", "evaluate_recommenders",
-    "serving_table_eval", "monthly_backtest",
+    "serving_table_eval", "monthly_backtest", "bundle_recs", "customer_recommendations",
 ]
 
 
