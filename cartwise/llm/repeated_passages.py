@@ -177,11 +177,13 @@ def _search(passages: Passages):
 
 def _settle(passages: Passages):
     def run(documents: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
-        windows, rows = np.sort(repeated["window"].to_numpy(np.int64)), []
+        # Sorted once for all documents of the block, with an end for hashes beyond the others.
+        windows, rows = np.sort(np.append(repeated["window"].to_numpy(np.int64), np.iinfo(np.int64).max)), []
         for doc_id, text in zip(documents["doc_id"], documents["text"], strict=True):
             words = words_of(text)
             hashes = run_hashes(words, passages.words).view(np.int64)
-            rows.append((doc_id, *cut(words, np.flatnonzero(np.isin(hashes, windows)), passages.words)))
+            found = np.flatnonzero(windows[np.searchsorted(windows, hashes)] == hashes)
+            rows.append((doc_id, *cut(words, found, passages.words)))
         return pd.DataFrame(rows, columns=["doc_id", "n_words", "removed", "kept_sha256"])
 
     return run
