@@ -1,7 +1,7 @@
 """Conversations as single training texts, with attachments and a loss mask.
 
 A message is a list of typed parts. Text parts are kept, with control strings escaped so that a
-text cannot forge a turn; image, audio and document parts become placeholders, and the
+text cannot forge a turn; neighbouring text parts are one text, so that they cannot do so together either; image, audio and document parts become placeholders, and the
 attachments are recorded in the same order with the number of tokens the model will put in their
 place. Only assistant texts count for the loss.
 
@@ -71,6 +71,19 @@ def _tokens(part: Column, template: Template) -> Column:
     return F.coalesce(count.cast("long"), F.lit(0))
 
 
+def _joined_texts(parts: Column) -> Column:
+    """The parts, with each run of text parts as one."""
+    is_text = lambda part: part["kind"].eqNullSafe("text")
+
+    def visit(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        text = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(last.withField("text", text)))
+        return F.when((F.size(done) > 0) & is_text(last) & is_text(part), joined).otherwise(F.concat(done, F.array(part)))
+
+    return F.aggregate(parts, F.array().cast(f"array<{PART}>"), visit)
+
+
 def _segment(text: Column, in_loss: Column) -> Column:
     return F.struct(text.alias("text"), in_loss.alias("in_loss"))
 
@@ -94,7 +107,7 @@ def format_conversations(messages: DataFrame, template: Template = Template()) -
     `formatted_text` and `loss_text`. `attachments` lists `kind, uri, tokens` in order.
     """
     role = F.coalesce("role", F.lit(""))
-    parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
+    parts = _joined_texts(F.coalesce("parts", F.array().cast(f"array<{PART}>")))
     outside = F.lit(False)
     # Messages are written out before the shuffle, each on its own.
     message = F.struct(
@@ -151,12 +164,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """
     messages = conversations.select("conv_id", "turn", "role", text_message(F.col("text")).alias("parts"))
     read = format_conversations(messages).select(
-        "conv_id", "n_turns", formatted_text().alias("formatted"), loss_text().alias("loss")
-    )
-    spoken = F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+        "conv_id", formatted_text().alias("formatted"), loss_text().alias("loss")
+    ).withColumn("turns", read_turns(F.col("formatted")))
+    spoken = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return read.select(
         "conv_id",
-        "n_turns",
+        F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),

@@ -3,8 +3,8 @@
 The model marks each blank and none of its pieces holds a marker after another character, so no
 piece reaches across the start of a marked word. A text is therefore cut into chunks that start at
 a run of markers; each distinct chunk is segmented once and its ids are joined back by position.
-The table is kept per Python worker, so that frequent words are segmented once per worker, and is
-started anew when it is full.
+The table is kept per Python worker, so that frequent words are segmented once per worker. It is
+started anew when it holds too many chunks or characters. Long chunks rarely come again and are not kept.
 
 Missing and empty texts have no ids and decode to an empty text.
 """
@@ -27,6 +27,8 @@ from cartwise.llm.text import read_table
 MARKER = "▁"
 CHUNK = re.compile(f"{MARKER}+[^{MARKER}]*")
 TABLE_SIZE = 500_000
+TABLE_CHARS = 10_000_000
+LONG_CHUNK = 100
 ENCODED = "n_tokens long, ids string, decoded string"
 
 
@@ -42,8 +44,10 @@ class PieceCodec:
         self._size = table_size
         # Chunk to its ids, as joined decimals, and its decoded text.
         self._table: dict[str, tuple[str, str]] = {}
+        self._chars = 0
 
-    def _learn(self, chunks: set[str]) -> None:
+    def _learn(self, chunks: set[str]) -> dict[str, tuple[str, str]]:
+        """Put new chunks into the table; returns the long ones, which only this text needs."""
         new = [chunk for chunk in chunks if chunk not in self._table]
         # The model puts a marker before each text it encodes.
         encoded = self._model.encode([chunk[1:] for chunk in new], num_threads=1)
@@ -52,18 +56,24 @@ class PieceCodec:
                 encoded[k] = [self._model.piece_to_id(MARKER)]
         # Decoding drops the first blank of a text, which only the first chunk may lose.
         decoded = self._model.decode([self._letter + ids for ids in encoded], num_threads=1)
+        long = {}
         for chunk, ids, text in zip(new, encoded, decoded, strict=True):
-            self._table[chunk] = ",".join(map(str, ids)), text[1:]
+            kept = self._table if len(chunk) < LONG_CHUNK else long
+            kept[chunk] = ",".join(map(str, ids)), text[1:]
+            self._chars += len(chunk) if kept is self._table else 0
+        return long
 
     def encode(self, text: str | None) -> tuple[int, str, str]:
         """The number of ids, the ids joined by commas, and the text they decode to."""
         if not text:
             return 0, "", ""
         chunks = CHUNK.findall(MARKER + text.replace(" ", MARKER))
-        if len(self._table) > self._size:
+        if len(self._table) > self._size or self._chars > TABLE_CHARS:
             self._table.clear()
-        self._learn(set(chunks))
-        ids, texts = zip(*map(self._table.__getitem__, chunks), strict=True)
+            self._chars = 0
+        long = self._learn(set(chunks))
+        look_up = (lambda chunk: long.get(chunk) or self._table[chunk]) if long else self._table.__getitem__
+        ids, texts = zip(*map(look_up, chunks), strict=True)
         joined = ",".join(ids)
         return joined.count(",") + 1, joined, "".join(texts)[1:]
 

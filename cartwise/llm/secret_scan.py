@@ -65,24 +65,31 @@ def _within_reach(spans: list[Span], others: list[Span]) -> list[bool]:
     return list(np.searchsorted(starts, at + REACH, "right") > np.searchsorted(starts, at - REACH, "left"))
 
 
+def _free(spans: list[Span], strong: list[Span]) -> list[Span]:
+    """The spans that overlap no strong one. Time grows with the number of spans, not of pairs."""
+    strong = sorted(strong)
+    starts = np.array([s[0] for s in strong], np.int64)
+    # The furthest end of the strong spans up to each one.
+    ends = np.maximum.accumulate(np.array([0, *(s[1] for s in strong)], np.int64))
+    before = np.searchsorted(starts, np.array([s[1] for s in spans], np.int64), "left")
+    return [s for s, end in zip(spans, ends[before], strict=True) if end <= s[0]]
+
+
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     """Weak candidates that complete a credential, without those that overlap a strong span."""
     identifiers = [(m.start(), m.end(), "identifier") for m in IDENTIFIER.finditer(text)]
     known_ids = [s for s in strong if s[2] == "access"]
     if not identifiers and not known_ids:
         return []
-    covered = np.array([(s[0], s[1]) for s in strong], np.int64).reshape(-1, 2)
-    free = lambda s: not ((covered[:, 0] < s[1]) & (covered[:, 1] > s[0])).any()
-    secrets = [(m.start(), m.end(), "credential") for m in RANDOM.finditer(text) if _looks_random(m[0])]
-    secrets = [s for s in secrets if free(s)]
-    identifiers = [s for s in identifiers if free(s)]
+    secrets = _free([(m.start(), m.end(), "credential") for m in RANDOM.finditer(text) if _looks_random(m[0])], strong)
+    identifiers = _free(identifiers, strong)
     every_id = identifiers + known_ids
     every_secret = secrets + [s for s in strong if s[2] != "access"]
     found = [s for s, near in zip(identifiers, _within_reach(identifiers, every_secret), strict=True) if near]
     found += [s for s, near in zip(secrets, _within_reach(secrets, every_id), strict=True) if near]
     ends = [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
     near_both = zip(ends, _within_reach(ends, every_id), _within_reach(ends, every_secret), strict=True)
-    return found + [s for s, near_id, near_secret in near_both if near_id and near_secret and free(s)]
+    return found + _free([s for s, near_id, near_secret in near_both if near_id and near_secret], strong)
 
 
 def scan(text: str | None) -> tuple[list[Span], list[Span]]:
