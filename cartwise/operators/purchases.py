@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwise.config import ACCEPTED_STATUS
 from cartwise.operators.baskets import hot_order_splits, join_within_orders, n_orders
+from cartwise.operators.diversity import category_labels
 from cartwise.operators.lines import valid_lines
 
 
@@ -79,9 +80,7 @@ def category_affinity(baskets_df: DataFrame, catalogue: DataFrame) -> DataFrame:
     Labels are compared in small letters and without white space around them; products without a
     category count for the number of orders only. (category_a, category_b, co_count, lift)
     """
-    label = F.regexp_replace(F.lower("category"), r"(?U)^\s+|\s+$", "")
-    labels = catalogue.select("product_id", label.alias("category")).filter("category != ''")
-    held = baskets_df.join(labels, "product_id").select("order_id", "category").distinct()
+    held = baskets_df.join(category_labels(catalogue), "product_id").select("order_id", "category").distinct()
     orders = held.groupBy("category").agg(F.count("*").alias("n"))
     pairs = _within_orders(held, "category", [F.col("category").alias("a")], [F.col("category").alias("b")])
     counted = pairs.filter("a < b").groupBy("a", "b").agg(F.count("*").alias("co_count"))

@@ -17,6 +17,7 @@ from cartwise.operators import evaluation as E
 from cartwise.operators import lines as L
 from cartwise.operators import ranking as R
 from cartwise.operators.baskets import baskets
+from cartwise.operators.significance import model_differences
 from cartwise.plans.export import ModelArtifacts
 from cartwise.plans.inputs import accepted_lines, cooccurrence_before, dated_lines, shared_cooccurrence
 from cartwise.plans.training import train_recommenders
@@ -127,6 +128,12 @@ def time_split_backtest(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOF
     return E.compare_models(lists, test, params.k)
 
 
+def model_difference_intervals(spark: SparkSession, root: str, cutoff: str = EVAL_CUTOFF, params: Params = Params()) -> DataFrame:
+    """Whether one model is really better than another on the time-split holdout."""
+    co, test = _split(spark, root, cutoff)
+    return model_differences(materialize(R.all_model_lists(co, params)), test, params.k)
+
+
 def month_starts(first: str, n: int) -> list[dt.date]:
     start = dt.date.fromisoformat(first)
     out = []

@@ -14,6 +14,8 @@ from cartwise.operators import purchases as P
 from cartwise.operators import scores as S
 from cartwise.operators import serving as V
 from cartwise.operators.baskets import baskets
+from cartwise.operators.diversity import category_labels, diverse_lists
+from cartwise.operators.significance import significant_pairs as pairs_beyond_chance
 from cartwise.plans.export import ModelArtifacts
 from cartwise.plans.inputs import accepted_baskets, accepted_lines, catalogue, shared_cooccurrence
 from cartwise.session import materialize
@@ -52,6 +54,17 @@ def bundle_recs(spark: SparkSession, root: str) -> DataFrame:
     return B.bundle_lists(co.baskets, co.edges)
 
 
+def diverse_recs(spark: SparkSession, root: str) -> DataFrame:
+    """Companions that cover several categories, so that a list doesn't show five of a kind."""
+    return diverse_lists(shared_cooccurrence(accepted_baskets(spark, root)).edges, category_labels(catalogue(spark, root)))
+
+
+def significant_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs that chance does not explain."""
+    co = shared_cooccurrence(accepted_baskets(spark, root))
+    return pairs_beyond_chance(co.edges, co.totals["n"], co.totals["p"])
+
+
 def frequent_item_sets(spark: SparkSession, root: str) -> DataFrame:
     """Sets of any size that are often bought together, for bundles and shelf planning."""
     return B.closed_sets(materialize(accepted_baskets(spark, root), "baskets"))
