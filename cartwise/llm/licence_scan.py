@@ -1,11 +1,14 @@
 """Licences of files: from their own notices, or from the nearest directory that states one.
 
-A licence counts as stated where its name follows words that grant it, in an in an SPDX line, alone on a line, or heads a
-licence file; version and variant are read from the name. Otherwise lines that speak of licences or copyright, and licence files as a whole, are compared with short
-templates by the cosine of their term weights; terms are weighted by how few templates hold them. A
-file without a notice of its own takes the licence of the nearest directory above it, or its own
+Sentences that speak of licences or copyright, and licence files as a whole, are compared with templates by
+the cosine of their term weights; terms are weighted by how few templates hold them. The most similar
+template decides which licence is stated, if it is similar enough. Numbers are no terms: version and
+variant are read from the licence's name in the sentence. Sentences that deny a licence, and those that
+merely mention one, state none. An SPDX line states its identifier as it is.
+
+A file without a notice of its own takes the licence of the nearest directory above it, or its own
 directory, that has a licence file. Of several licence files in one directory, the one most like its
-template counts, then the first licence by name.
+template counts, then the first licence by name. Of equally similar sentences the first counts.
 
 Missing and empty texts have no notice. A file without a path inherits nothing. Rows that repeat a
 path are scanned one by one.
@@ -16,39 +19,61 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Notices by which the licences are stated, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
+# Names by which notices call each family of licences.
+NAMES = {
+    "AGPL": ("GNU Affero General Public License", "AGPL"),
+    "Apache": ("Apache License, Version", "Apache Software License"),
+    "BSD": ("BSD License", "BSD Clause License"),
+    "BSL": ("Boost Software License",),
+    "CC-BY": ("CC BY", "CC BY NC", "CC BY SA", "Creative Commons Attribution International License", "Creative Commons Attribution NonCommercial International License"),
+    "CC0": ("CC0", "CC0 Universal Public Domain Dedication"),
+    "EPL": ("Eclipse Public License",),
+    "GPL": ("GNU General Public License", "GNU General Public License, version", "GPL"),
+    "ISC": ("ISC License",),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL"),
+    "MIT": ("MIT License", "The MIT License (MIT)"),
+    "MPL": ("Mozilla Public License",),
+    "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
+}
+GRANTS = (
+    "{}", "Released under the {}", "Released under {}", "Licensed under the {}", "Licensed under {}", "This work is licensed under the {}",
+    "This file is released under the terms of the {}", "This program is distributed under the terms of the {}",
+)
+# What the licences say of themselves, and the notices that they ask to be put into files.
+TEXTS = {
+    "Apache": (
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
         "Apache License Version 2.0, January 2004",
     ),
-    "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
+    "GPL": (
+        "under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "GNU General Public License Version 3, 29 June 2007",
     ),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
+    "LGPL": ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",),
     "MIT": (
-        "Released under the MIT License",
-        "The MIT License (MIT)",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
 }
-NOTICE = re.compile(r"licen[cs]e|copyright|permission is hereby|redistribution and use", re.IGNORECASE)
-TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+NOTICE = re.compile(
+    r"licen[cs]e|copyright|permission (?:is hereby|to use)|redistribution and use|\b[al]?gpl|creative commons|\bcc0\b|public domain|source code form is subject", re.IGNORECASE
+)
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[A-Z])")
+DENIAL = re.compile(r"\b(?:not|never|cannot|neither|nor|without|unlike|incompatible|no\s+longer)\b|n't\b", re.IGNORECASE)
+NUMBER = re.compile(r"v?[0-9][0-9.]*")
+TERM = re.compile(r"[a-z]+")
 LICENCE_FILE = r"(?i)^(?:licen[cs]e|copying|notice)\b"
-LEAST_SIMILARITY = 0.7
+LEAST_SIMILARITY = 0.75
 
 _VERSION = r"(?:[\s,(]*(?:as\s+published\s+by\s+the\s+free\s+software\s+foundation[,;:]?\s+(?:either\s+)?)?(?:version\s*|v\.?\s*)?([1-4](?:\.[0-9])?)(?![0-9]))?"
 NAME = (
@@ -59,9 +84,6 @@ NAME = (
     r"|(?P<plain>(?:mit|isc|zlib)\s+licen[cs]e|unlicense\b|cc0\b))"
 )
 NAMED = re.compile(NAME, re.IGNORECASE)
-GRANTED = re.compile(r"\b(?:under|terms\s+of)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+|an?\s+)?" + NAME, re.IGNORECASE)
-TITLE = re.compile(r"\W*(?:the\s+)?" + NAME, re.IGNORECASE)
-NAME_ALONE = re.compile(TITLE.pattern + r"\W*(?:international)?\W*(?:licen[cs]e)?\W*", re.IGNORECASE)
 SPDX = re.compile(r"SPDX-License-Identifier:\s*\(*(?!NONE\b|NOASSERTION\b)([A-Za-z0-9][A-Za-z0-9.+-]*)")
 # By first word: the identifier, and the version meant where none is named. Without one, the GNU
 # licences allow any version.
@@ -71,10 +93,11 @@ ANY_VERSION = {"GPL": "1.0-or-later", "LGPL": "2.0-or-later", "AGPL": "1.0-or-la
 
 
 def _terms(text: str) -> Counter[str]:
-    return Counter(TERM.findall(text.lower()))
+    return Counter(TERM.findall(NUMBER.sub(" ", text.lower())))
 
 
-_TEMPLATES = [(name, _terms(text)) for name, texts in TEMPLATES.items() for text in texts]
+_TEMPLATES = [(family, _terms(grant.format(name))) for family, names in NAMES.items() for name in names for grant in GRANTS]
+_TEMPLATES += [(family, _terms(text)) for family, texts in TEXTS.items() for text in texts]
 _HOLDERS = Counter(term for _, terms in _TEMPLATES for term in terms)
 
 
@@ -89,10 +112,9 @@ _VECTORS = [(name, _weights(terms)) for name, terms in _TEMPLATES]
 
 
 def best_template(text: str) -> tuple[float, str]:
-    """The most similar template's cosine and licence."""
+    """The most similar template's cosine and family."""
     weights = _weights(_terms(text))
-    cosine = lambda vector: sum(w * weights.get(t, 0.0) for t, w in vector.items())
-    return min(((-cosine(vector), name) for name, vector in _VECTORS), default=(0.0, ""))
+    return max(((sum(w * weights.get(t, 0.0) for t, w in vector.items()), family) for family, vector in _VECTORS), key=lambda found: found[0])
 
 
 def _identifier(m: re.Match[str]) -> str | None:
@@ -116,31 +138,48 @@ def _identifier(m: re.Match[str]) -> str | None:
     return PLAIN[name.split()[0]]
 
 
-def named_licence(text: str, is_licence_file: bool) -> str | None:
-    """The first licence that the text grants by name."""
-    if m := SPDX.search(text):
-        return m[1]
-    m = (TITLE.match(text) if is_licence_file else None) or GRANTED.search(text)
-    return _identifier(m) if m else None
+def _family(identifier: str) -> str:
+    return re.match(r"CC-BY|CC0|[A-Za-z]+", identifier)[0]
+
+
+def _sentences(text: str) -> Iterator[tuple[int, int]]:
+    """Where the sentences of the lines that speak of licences begin and end."""
+    begin = 0
+    for line in text.split("\n"):
+        if NOTICE.search(line):
+            ends = [m.span() for m in SENTENCE_END.finditer(line)]
+            for a, b in zip([0, *(b for _, b in ends)], [*(a for a, _ in ends), len(line)], strict=True):
+                if NOTICE.search(line, a, b):
+                    yield begin + a, begin + b
+        begin += len(line) + 1
+
+
+def _usual(family: str, text: str) -> str:
+    """The identifier of a licence whose notice does not name its version or variant."""
+    if family == "BSD":
+        return "BSD-3-Clause" if re.search(r"neither\s+the\s+name|endorse\s+or\s+promote", text, re.IGNORECASE) else "BSD-2-Clause"
+    usual = {"CC-BY": "4.0", "CC0": "1.0", **ANY_VERSION, **dict(OTHERS.values())}
+    return f"{family}-{usual[family]}" if family in usual else family
 
 
 def stated_licence(text: str | None, is_licence_file: bool) -> tuple[str | None, float | None]:
     """The licence that a text states, and how similar its notice is to the template."""
-    if text and (name := named_licence(text, is_licence_file)):
-        return name, 1.0
     if not text or not NOTICE.search(text):
         return None, None
-    notices = [line for line in text.split("\n") if NOTICE.search(line)]
-    if alone := next(filter(None, map(NAME_ALONE.fullmatch, notices)), None):
-        return _identifier(alone), 1.0
-    distance, name = min(map(best_template, notices + [text] * bool(is_licence_file)), default=(0.0, ""))
-    if -distance < LEAST_SIMILARITY:
-        return None, None
-    if name == "BSD-3-Clause" and not re.search(r"neither\s+the\s+name|endorse\s+or\s+promote", text, re.IGNORECASE):
-        name = "BSD-2-Clause"
-    # A name in the notices knows its version and variant better than the likeness does.
-    m = next(filter(None, map(NAMED.search, notices)), None)
-    return (_identifier(m) if m else name), -distance
+    if m := SPDX.search(text):
+        return m[1], 1.0
+    similarity, licence = LEAST_SIMILARITY, None
+    for begin, end in [*_sentences(text), *([(0, len(text))] if is_licence_file else [])]:
+        cosine, family = best_template(text[begin:end])
+        if cosine <= similarity + 1e-9:
+            continue
+        # The version may follow on the next line.
+        names = (m for m in NAMED.finditer(text, begin) if m.start() < end)
+        name = next((m for m in names if _family(_identifier(m) or "BSD") == family), None)
+        if name and DENIAL.search(text, begin, name.start()):
+            continue
+        similarity, licence = cosine, (name and _identifier(name)) or _usual(family, text)
+    return licence, similarity if licence else None
 
 
 def _stated(text: Column, is_licence_file: Column) -> Column:
