@@ -10,6 +10,8 @@ from cartwise.config import ACCEPTED_STATUS
 from cartwise.operators.baskets import hot_order_splits, join_within_orders, n_orders
 from cartwise.operators.diversity import category_labels
 from cartwise.operators.lines import valid_lines
+from cartwise.operators.numbering import number_rows
+from cartwise.session import materialize
 
 
 def _within_orders(rows: DataFrame, key: str, left: list, right: list) -> DataFrame:
@@ -57,6 +59,8 @@ def revenue_pairs(lines: DataFrame, headers: DataFrame, status: str = ACCEPTED_S
         .join(accepted, "order_id", "left_semi")
         .groupBy("order_id", "product_id").agg(F.sum("revenue").alias("revenue"))
     )
+    # The count of large orders and both sides of the pair join read these rows.
+    sold = materialize(sold, "revenue")
     pairs = _within_orders(
         sold, "product_id",
         [F.col("product_id").alias("a"), F.col("revenue").alias("revenue_a")],
@@ -95,20 +99,26 @@ def category_affinity(baskets_df: DataFrame, catalogue: DataFrame) -> DataFrame:
 def next_order_lists(order_lines_df: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the other products most often in the same customer's next order.
 
+    Orders are numbered in parallel over all customers, and neighbours meet in a join, so a customer with
+    very many orders does not land in one task. Large orders are paired in slices.
     (item_id, recommended_id, rank_item, n_times)
     """
     known = order_lines_df.filter(F.col("customer_id").isNotNull())
     orders = known.groupBy("customer_id", "order_id").agg(F.min("dt").alias("dt"))
-    following = F.lead("order_id").over(Window.partitionBy("customer_id").orderBy("dt", "order_id"))
-    steps = orders.select("customer_id", "order_id", following.alias("next_id")).filter("next_id IS NOT NULL")
+    placed = number_rows(orders, [F.asc("customer_id"), F.asc("dt"), F.asc("order_id")], "place")
+    placed = materialize(placed.select("customer_id", "order_id", "place"), "placed-orders")
+    following = placed.select("customer_id", F.col("order_id").alias("next_id"), (F.col("place") - 1).alias("place"))
+    steps = placed.join(following, ["customer_id", "place"]).drop("place")
     held = known.select("customer_id", "order_id", "product_id").distinct()
-    then = held.select("customer_id", F.col("order_id").alias("next_id"), F.col("product_id").alias("recommended_id"))
-    times = (
-        steps.join(held, ["customer_id", "order_id"])
-        .join(then, ["customer_id", "next_id"])
-        .filter("product_id != recommended_id")
-        .groupBy(F.col("product_id").alias("item_id"), "recommended_id").agg(F.count("*").alias("n_times"))
+    # One order may name several customers; a purchase is one customer's part of it.
+    first = steps.join(held, ["customer_id", "order_id"]).select(
+        F.struct("customer_id", F.col("next_id").alias("order_id")).alias("order_id"), F.col("product_id").alias("item_id")
     )
+    then = held.select(F.struct("customer_id", "order_id").alias("order_id"), F.col("product_id").alias("recommended_id"))
+    splits = hot_order_splits(first.withColumnRenamed("item_id", "product_id"))
+    times = join_within_orders(first, then, "item_id", splits).filter("item_id != recommended_id").groupBy(
+        "item_id", "recommended_id"
+    ).agg(F.count("*").alias("n_times"))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("n_times"), F.desc("recommended_id")))
     return times.withColumn("rank_item", rank).filter(F.col("rank_item") <= k).select(
         "item_id", "recommended_id", "rank_item", "n_times"

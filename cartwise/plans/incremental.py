@@ -11,7 +11,7 @@ from cartwise.config import EVAL_CUTOFF, Params
 from cartwise.operators import lines as L
 from cartwise.operators.baskets import baskets, pair_count_changes
 from cartwise.plans.export import ModelArtifacts
-from cartwise.plans.inputs import accepted_lines, shared_cooccurrence
+from cartwise.plans.inputs import dated_lines, shared_cooccurrence
 from cartwise.session import scratch_path
 from cartwise.sources import published
 from cartwise.sources.changes import Snapshot, Table, Update
@@ -62,7 +62,8 @@ def merge_pair_counts_daily(spark: SparkSession, root: str, store_dir: str | Non
     """Merge the history of accepted lines at once, then its last days one by one in day order,
     and return the stored pair counts."""
     store_dir = store_dir or scratch_path(spark, "daily-counts")
-    ol = accepted_lines(spark, root)
+    # Every merge reads its days from these rows, not from the raw tables.
+    ol = dated_lines(spark, root)
     newest = ol.agg(F.to_date(F.max("dt"))).first()[0]
     if newest is not None:
         tail = [newest - dt.timedelta(days=back) for back in reversed(range(DAILY_TAIL))]
@@ -78,7 +79,7 @@ def upsert_serving_table(
     """Publish the co serving table trained before `cutoff`, then refresh it in place with
     the table trained on all lines; returns the published table after the merge."""
     publish_path = publish_path or scratch_path(spark, "serving")
-    ol = accepted_lines(spark, root)
+    ol = dated_lines(spark, root)
     before = shared_cooccurrence(baskets(L.lines_before(ol, cutoff)))
     earlier = ModelArtifacts.from_cooccurrence(before, "co", params).serving(params)
     published.publish(earlier, publish_path)
