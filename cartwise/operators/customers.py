@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.operators.evaluation import METRIC_COLUMNS, hits_upto, psum_upto
+from cartwise.session import materialize
+
 # Places of the popularity order that are broadcast; only customers who bought most of them look further.
 SHALLOW = 1_000
 
@@ -73,3 +76,34 @@ def personal_lists(bought: DataFrame, lists: DataFrame, popularity: DataFrame, k
         "customer_id", "recommended_id", (F.col("n_own") + F.col("place")).cast("int").alias("rank_item"), "score"
     )
     return own.unionByName(filled)
+
+
+def list_quality(lists: dict[str, DataFrame], truth: DataFrame, k: int = 5) -> DataFrame:
+    """(list_name, n_cases, recall_at_k, hit_rate_at_k, precision_at_k, map_at_k): how well lists of k products for
+    each customer predict the truth, (customer_id, product_id).
+
+    A case is a customer with a truth and an entry in the first of the lists. Only hits are shuffled; the
+    other cases add nothing but their number. Without cases the metrics are null.
+    """
+    with_list = next(iter(lists.values())).select("customer_id").distinct()
+    truth = materialize(truth.join(with_list, "customer_id", "left_semi"), "truth")
+    sizes = truth.groupBy("customer_id").agg(F.count("*").alias("n_true"))
+    n_cases = sizes.count()
+    spark = truth.sparkSession
+    hits = None
+    for name, entries in lists.items():
+        found = entries.select("customer_id", F.col("recommended_id").alias("product_id"), "rank_item").join(
+            truth, ["customer_id", "product_id"]
+        ).select(F.lit(name).alias("list_name"), "customer_id", "rank_item")
+        hits = found if hits is None else hits.unionByName(found)
+    ranks = hits.groupBy("list_name", "customer_id").agg(F.array_sort(F.collect_list("rank_item")).alias("ranks")).join(
+        sizes, "customer_id"
+    ).select("list_name", "n_true", hits_upto(F.col("ranks"), k).alias("hits"), psum_upto(F.col("ranks"), k).alias("psum"))
+    sums = ranks.groupBy("list_name").agg(
+        F.sum(F.col("hits") / F.col("n_true")).alias("recall_at_k"), F.count("*").cast("double").alias("hit_rate_at_k"),
+        F.sum(F.col("hits") / k).alias("precision_at_k"), F.sum(F.col("psum") / F.col("n_true")).alias("map_at_k"),
+    )
+    names = spark.createDataFrame([(name, n_cases) for name in lists], "list_name string, n_cases long")
+    return names.join(sums, "list_name", "left").select(
+        "list_name", "n_cases", *[F.try_divide(F.coalesce(m, F.lit(0.0)), F.col("n_cases")).alias(m) for m in METRIC_COLUMNS[1:]]
+    )

@@ -1,8 +1,9 @@
-"""Incremental maintenance: daily merges of pair counts and in-place serving updates."""
+"""Incremental maintenance: daily merges of pair counts and trends, and in-place serving updates."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from cartwise.config import EVAL_CUTOFF, Params
 from cartwise.operators import lines as L
 from cartwise.operators.baskets import baskets, pair_count_changes
+from cartwise.operators.trending import ORDER_WEIGHT, WEIGHT, order_weight, pair_weight_changes, trending_lists
 from cartwise.plans.export import ModelArtifacts
 from cartwise.plans.inputs import dated_lines, shared_cooccurrence
-from cartwise.session import scratch_path
+from cartwise.session import materialize, scratch_path
 from cartwise.sources import published
 from cartwise.sources.changes import Snapshot, Table, Update
 
@@ -22,6 +24,11 @@ TABLES = {
     "frequencies": Table("product_id long", "freq long", summed=True),
     "pairs": Table("item_id long, recommended_id long", "co_count long", summed=True),
 }
+TREND_TABLES = {
+    "orders": Table("order_id long", "dt timestamp_ntz"),
+    "baskets": Table("order_id long, product_id long", "change long", summed=True),
+    "weights": Table("item_id long, recommended_id long", f"weight {WEIGHT}", summed=True),
+}
 # Days merged one by one, as a daily run does, after earlier history was merged at once.
 DAILY_TAIL = 3
 
@@ -58,21 +65,62 @@ def stored_item_frequency(spark: SparkSession, store_dir: str) -> DataFrame:
     return Snapshot(spark, store_dir, TABLES).current("frequencies")
 
 
-def merge_pair_counts_daily(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the history of accepted lines at once, then its last days one by one in day order,
-    and return the stored pair counts."""
-    store_dir = store_dir or scratch_path(spark, "daily-counts")
-    # Every merge reads its days from these rows, not from the raw tables.
-    ol = dated_lines(spark, root)
+def _merge_in_day_order(ol: DataFrame, merge: Callable[[DataFrame], None]) -> None:
+    """Merge the history of dated lines at once, then its last days one by one in day order."""
     newest = ol.agg(F.to_date(F.max("dt"))).first()[0]
     if newest is not None:
         tail = [newest - dt.timedelta(days=back) for back in reversed(range(DAILY_TAIL))]
-        merge_lines(L.lines_before(ol, tail[0].isoformat()), store_dir)
+        merge(L.lines_before(ol, tail[0].isoformat()))
         for day in tail:
-            merge_day(ol, store_dir, day)
+            merge(L.lines_between(ol, day.isoformat(), (day + dt.timedelta(days=1)).isoformat()))
+
+
+def merge_pair_counts_daily(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Merge all accepted lines in day order and return the stored pair counts."""
+    store_dir = store_dir or scratch_path(spark, "daily-counts")
+    # Every merge reads its days from these rows, not from the raw tables.
+    _merge_in_day_order(dated_lines(spark, root), lambda lines: merge_lines(lines, store_dir))
     return stored_pair_counts(spark, store_dir)
 
 
+def merge_trends(order_lines_df: DataFrame, store_dir: str, as_of: str, half_life_days: float = 90) -> None:
+    """Merge accepted lines into the stored pair weights as of a fixed moment.
+
+    Only orders that gain a product, or turn out to be older than known, are paired. An order counts once, in full, at its
+    earliest line, in whatever order its days arrive, and merging lines again changes nothing.
+    A store keeps to one moment and one half-life.
+    """
+    update = Update(order_lines_df.sparkSession, store_dir, TREND_TABLES)
+    seen = order_lines_df.groupBy("order_id").agg(F.min("dt").alias("seen"))
+    sold = baskets(order_lines_df)
+    known = update.current("orders", lambda rows: rows.join(seen, "order_id", "left_semi"))
+    held = update.current("baskets", lambda rows: rows.join(seen, "order_id", "left_semi")).select(
+        "order_id", "product_id", F.lit(False).alias("is_new")
+    )
+    gained = sold.join(held, ["order_id", "product_id"], "left_anti").withColumn("is_new", F.lit(True))
+    orders = materialize(seen.join(known, "order_id", "left").select(
+        "order_id", F.col("dt").alias("known"), F.least("seen", "dt").alias("dt")
+    ), "merged-orders")
+    before, after = (order_weight(F.col(c), as_of, half_life_days) for c in ("known", "dt"))
+    rows = materialize(held.unionByName(gained).join(
+        orders.select("order_id", F.coalesce(before, F.lit(0).cast(ORDER_WEIGHT)).alias("before"), after.alias("after")), "order_id"
+    ), "merged-baskets")
+    update.write("orders", orders.filter("known IS NULL OR dt < known").select("order_id", "dt"))
+    update.write("baskets", rows.filter("is_new").select("order_id", "product_id", F.lit(1).alias("change")))
+    update.write("weights", pair_weight_changes(rows))
+    update.commit()
+
+
+def trending_recs(
+    spark: SparkSession, root: str, store_dir: str | None = None, as_of: str = "2026-06-01 00:00:00", half_life_days: float = 90
+) -> DataFrame:
+    """Companions that follow the season: merge all accepted lines in day order into pair weights that halve with
+    every half-life, and list the heaviest."""
+    store_dir = store_dir or scratch_path(spark, "trends")
+    _merge_in_day_order(dated_lines(spark, root), lambda lines: merge_trends(lines, store_dir, as_of, half_life_days))
+    return trending_lists(Snapshot(spark, store_dir, TREND_TABLES).current("weights"))
+
+
 def upsert_serving_table(
     spark: SparkSession, root: str, publish_path: str | None = None, cutoff: str = EVAL_CUTOFF, params: Params = Params()
 ) -> DataFrame:

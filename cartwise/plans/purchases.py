@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.config import EXPORT_MODEL, Params
+from cartwise.config import EVAL_CUTOFF, EXPORT_MODEL, Params
 from cartwise.functions.scoring import export_round
 from cartwise.operators import bundles as B
 from cartwise.operators import customers as C
@@ -15,6 +15,8 @@ from cartwise.operators import scores as S
 from cartwise.operators import serving as V
 from cartwise.operators.baskets import baskets
 from cartwise.operators.diversity import category_labels, diverse_lists
+from cartwise.operators.lines import lines_before, lines_since
+from cartwise.operators.sequences import purchase_sequences as find_sequences
 from cartwise.operators.significance import significant_pairs as pairs_beyond_chance
 from cartwise.plans.export import ModelArtifacts
 from cartwise.plans.inputs import accepted_baskets, accepted_lines, catalogue, shared_cooccurrence
@@ -70,13 +72,37 @@ def frequent_item_sets(spark: SparkSession, root: str) -> DataFrame:
     return B.closed_sets(materialize(accepted_baskets(spark, root), "baskets"))
 
 
-def customer_recommendations(spark: SparkSession, root: str, model: str = EXPORT_MODEL, params: Params = Params()) -> DataFrame:
-    """For every customer, what goes best with everything they have bought."""
-    lines = materialize(accepted_lines(spark, root).select("order_id", "product_id", "customer_id").distinct(), "lines")
+def purchase_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Paths of three or more products that many customers take, for follow-up campaigns."""
+    lines = accepted_lines(spark, root).select("order_id", "product_id", "customer_id", "dt")
+    return find_sequences(materialize(lines, "lines"))
+
+
+def _personal_inputs(lines: DataFrame, model: str, params: Params) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What each customer bought, the confident list entries and the popularity order of some lines."""
     found = ModelArtifacts.from_cooccurrence(shared_cooccurrence(baskets(lines)), model, params)
     confident = V.confident_rows(found.lists, found.pair_scores, found.base_scores, params)
     popularity = materialize(S.score_popularity(found.pair_scores, found.base_scores), "popularity")
-    return C.personal_lists(
+    return (
         materialize(C.bought_products(lines), "bought"), materialize(confident, "confident"),
-        popularity.withColumn("popularity", export_round(F.col("popularity"))), params.k,
+        popularity.withColumn("popularity", export_round(F.col("popularity"))),
     )
+
+
+def customer_recommendations(spark: SparkSession, root: str, model: str = EXPORT_MODEL, params: Params = Params()) -> DataFrame:
+    """For every customer, what goes best with everything they have bought."""
+    lines = materialize(accepted_lines(spark, root).select("order_id", "product_id", "customer_id").distinct(), "lines")
+    return C.personal_lists(*_personal_inputs(lines, model, params), params.k)
+
+
+def customer_recs_backtest(
+    spark: SparkSession, root: str, model: str = EXPORT_MODEL, cutoff: str = EVAL_CUTOFF, params: Params = Params()
+) -> DataFrame:
+    """Do personal lists made before the cutoff predict what customers newly buy after it, and better than popularity?"""
+    lines = materialize(accepted_lines(spark, root).select("order_id", "product_id", "customer_id", "dt").distinct(), "lines")
+    bought, confident, popularity = _personal_inputs(lines_before(lines, cutoff), model, params)
+    personal = C.personal_lists(bought, confident, popularity, params.k)
+    needs = bought.select("customer_id").distinct().withColumn("missing", F.lit(params.k))
+    popular = C.popular_products(bought, needs, popularity).withColumnRenamed("place", "rank_item")
+    later = C.bought_products(lines_since(lines, cutoff)).join(bought, ["customer_id", "product_id"], "left_anti")
+    return C.list_quality({"personal": personal, "popular": popular}, later, params.k)
