@@ -41,13 +41,52 @@ EMAIL_IN_WORDS = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?
 
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 
-# Known values, as patterns on the candidate: common top-level domains; addresses in public use;
-# number ranges of card issuers; country and area codes in use.
+# Calling codes and the lengths of the numbers behind them; codes of three digits have 5 to 12.
+NUMBER_LENGTHS = {
+    "1": "10", "7": "10", "20": "8,10", "27": "9", "30": "10", "31": "9", "32": "8,9", "33": "9", "34": "9", "36": "8,9",
+    "39": "6,12", "40": "9", "41": "9", "43": "4,13", "44": "7,10", "45": "8", "46": "7,10", "47": "8", "48": "9", "49": "5,13",
+    "51": "8,9", "52": "10", "53": "6,8", "54": "10,11", "55": "10,11", "56": "9", "57": "10", "58": "10", "60": "7,10",
+    "61": "9", "62": "7,12", "63": "8,10", "64": "8,10", "65": "8", "66": "8,9", "81": "9,10", "82": "8,10", "84": "9,10",
+    "86": "10,11", "90": "10", "91": "10", "92": "9,10", "93": "9", "94": "9", "95": "7,10", "98": "10",
+}
+THREE_DIGIT_CODES = "21[12368]|2[2-69][0-9]|35[0-9]|37[0-8]|38[0-35-79]|42[013]|50[0-9]|59[0-9]|67[02-9]|68[0-35-9]|69[0-2]|80[08]|85[02356]|88[0-368]|9[67][0-9]|99[2-68]"
+# Numbers without a calling code: a North American area code and exchange, neither of them a service
+# code such as 911, or a leading 0 with an area code behind it.
+NATIONAL_NUMBER = "1?[2-9](?!11)[0-8][0-9][2-9](?!11)[0-9]{6}|0[1-9][0-9]{7,10}"
+# Card issuers' ranges with their lengths: Visa, Mastercard, American Express, Diners Club, Discover,
+# JCB, UnionPay and Maestro.
+ISSUERS = (
+    "4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})",
+    "(?:5[1-5][0-9]{2}|222[1-9]|22[3-9][0-9]|2[3-6][0-9]{2}|27[01][0-9]|2720)[0-9]{12}",
+    "3[47][0-9]{13}",
+    "(?:30[0-5]|3[689][0-9])[0-9]{11}",
+    "(?:6011|64[4-9][0-9]|65[0-9]{2})[0-9]{12,15}",
+    "35(?:2[89]|[3-8][0-9])[0-9]{12,15}",
+    "62[0-9]{14,17}",
+    "(?:50|5[6-8]|63|67)[0-9]{11,17}",
+)
+GENERAL_DOMAINS = (
+    "com|org|net|edu|gov|mil|int|info|biz|name|pro|aero|coop|museum|jobs|mobi|travel|tel|cat|asia|post|app|dev|xyz|online|site|"
+    "shop|store|tech|cloud|blog|page|email"
+)
+# The domains of countries, by first letter.
+COUNTRY_DOMAINS = (
+    "a[cdefgilmoqrstuwxz]|b[abdefghijmnorstvwyz]|c[acdfghiklmnoruvwxyz]|d[ejkmoz]|e[ceghrstu]|f[ijkmor]|g[abdefghilmnpqrstuwy]|"
+    "h[kmnrtu]|i[delmnoqrst]|j[emop]|k[eghimnprwyz]|l[abcikrstuvy]|m[acdeghklmnopqrstuvwxyz]|n[acefgilopruz]|om|p[aefghklmnrstwy]|"
+    "qa|r[eosuw]|s[abcdeghijklmnorstuvxyz]|t[cdfghjklmnortvwz]|u[agksyz]|v[aceginu]|w[fs]|y[et]|z[amw]"
+)
+# Address blocks for special use: this network, private, shared, loopback, link-local, documentation, multicast and reserved.
+SPECIAL_ADDRESSES = (
+    r"0\.|10\.|100\.(?:6[4-9]|[7-9][0-9]|1[01][0-9]|12[0-7])\.|127\.|169\.254\.|172\.(?:1[6-9]|2[0-9]|3[01])\.|192\.168\.|"
+    r"192\.0\.2\.|198\.51\.100\.|203\.0\.113\.|22[4-9]\.|23[0-9]\.|24[0-9]\.|25[0-5]\."
+)
+_BY_CODE = "|".join(f"{code}[0-9]{{{lengths}}}" for code, lengths in NUMBER_LENGTHS.items())
+# What the lists say of a candidate. Numbers are looked up by their digits, with the plus sign if there is one.
 KNOWN = {
-    "email": r"(?i)[.)\]]\x20?(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu|us|ca|nl|ch|at|be|pt|br|mx)$",
-    "ip": r"^(?!0|127\.|255\.|22[4-9]\.|23[0-9]\.)[0-9]+\.",
-    "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|35|6011|65)",
-    "phone": r"^(?:\+|\(?0?)[1-9]",
+    "email": rf"(?i)[.)\]]\x20?(?:{GENERAL_DOMAINS}|{COUNTRY_DOMAINS})$",
+    "ip": rf"^(?!{SPECIAL_ADDRESSES}){IP_PART}(?:\.{IP_PART}){{3}}$",
+    "card": rf"^(?:{'|'.join(ISSUERS)})$",
+    "phone": rf"^(?:\+(?:{_BY_CODE}|(?:{THREE_DIGIT_CODES})[0-9]{{5,12}})|{NATIONAL_NUMBER})$",
 }
 # Words before a candidate that speak for its kind, and words that speak against any kind.
 CUES = {
@@ -149,7 +188,8 @@ def _vote(yes: Column, no: Column) -> Column:
 
 def _features(source: Source, c: Column) -> Column:
     """The three votes, then what else the classifier sees of a candidate."""
-    known = c["match"].rlike(KNOWN[source.kind])
+    value = F.regexp_replace(c["match"], "[^0-9+]", "") if source.kind in ("card", "phone") else c["match"]
+    known = value.rlike(KNOWN[source.kind])
     shape = F.when(c["match"].rlike("[()]"), "brackets").when(c["match"].rlike(r"[\x20-]"), "gaps").otherwise("solid")
     return F.array(
         _vote(c["well_formed"], ~c["well_formed"]) if source.well_formed else F.lit("0"),
