@@ -67,6 +67,7 @@ JOBS = {
     "upsert_serving_table": incremental.upsert_serving_table,
     "bundle_recs": purchases.bundle_recs,
     "customer_recommendations": purchases.customer_recommendations,
+    "trending_recs": incremental.trending_recs,
 }
 
 # Inputs with nulls, repeated rows and repeated keys; checked on the jobs most exposed to them.
@@ -74,6 +75,7 @@ ODD_JOBS = [
     "order_lines", "line_rejections", "baskets", "basket_stats", "pair_counts", "catalogue_orphan_lines",
     "train_recommenders", "save_model_scores", "export_recommendations", "serve_lookup", "evaluate_recommenders",
     "serving_table_eval", "monthly_backtest", "bundle_recs", "customer_recommendations",
+    "trending_recs",
 ]
 
 
