@@ -16,6 +16,7 @@ from cartwise.operators import serving as V
 from cartwise.operators.baskets import baskets
 from cartwise.operators.diversity import category_labels, diverse_lists
 from cartwise.operators.lines import lines_before, lines_since
+from cartwise.operators.names import similar_names
 from cartwise.operators.sequences import purchase_sequences as find_sequences
 from cartwise.operators.significance import significant_pairs as pairs_beyond_chance
 from cartwise.plans.export import ModelArtifacts
@@ -61,6 +62,11 @@ def diverse_recs(spark: SparkSession, root: str) -> DataFrame:
     return diverse_lists(shared_cooccurrence(accepted_baskets(spark, root)).edges, category_labels(catalogue(spark, root)))
 
 
+def similar_products(spark: SparkSession, root: str) -> DataFrame:
+    """The products with the most similar names, so that new products have a list before their first sale."""
+    return similar_names(catalogue(spark, root))
+
+
 def significant_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Product pairs that chance does not explain."""
     co = shared_cooccurrence(accepted_baskets(spark, root))

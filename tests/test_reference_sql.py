@@ -68,6 +68,7 @@ JOBS = {
     "bundle_recs": purchases.bundle_recs,
     "customer_recommendations": purchases.customer_recommendations,
     "trending_recs": incremental.trending_recs,
+    "similar_products": purchases.similar_products,
 }
 
 # Inputs with nulls, repeated rows and repeated keys; checked on the jobs most exposed to them.
@@ -75,7 +76,7 @@ ODD_JOBS = [
     "order_lines", "line_rejections", "baskets", "basket_stats", "pair_counts", "catalogue_orphan_lines",
     "train_recommenders", "save_model_scores", "export_recommendations", "serve_lookup", "evaluate_recommenders",
     "serving_table_eval", "monthly_backtest", "bundle_recs", "customer_recommendations",
-    "trending_recs",
+    "trending_recs", "similar_products",
 ]
 
 
