@@ -58,7 +58,7 @@ def keep_eligible(lists: DataFrame, threshold: float) -> DataFrame:
     return lists.withColumn("_best", best).filter(F.col("_best") > F.lit(float(threshold))).drop("_best")
 
 
-def _pad_from_pool(seeds: DataFrame, pool: DataFrame, observed: DataFrame) -> DataFrame:
+def pad_from_pool(seeds: DataFrame, pool: DataFrame, observed: DataFrame) -> DataFrame:
     """Unobserved pool candidates per seed.
 
     seeds (item_id, n_slots), pool (slot, recommended_id, score) with at most a bounded
@@ -106,8 +106,8 @@ def _pmi_padding(catalogue: DataFrame, scored: DataFrame, observed: DataFrame, k
     )
     deepest = needy.agg(F.max("n_slots")).first()[0] or 0
     if deepest <= POOL_BROADCAST_LIMIT:
-        return _pad_from_pool(needy, _id_pool(catalogue, max(deepest, 1)), observed)
-    shallow = _pad_from_pool(
+        return pad_from_pool(needy, _id_pool(catalogue, max(deepest, 1)), observed)
+    shallow = pad_from_pool(
         needy.select("item_id", F.least(F.col("n_slots"), F.lit(k + 1)).alias("n_slots")),
         _id_pool(catalogue, k + 1), observed,
     )
@@ -177,14 +177,14 @@ def variant_lists(
         else:
             seeds = co.freq.select(F.col("product_id").alias("item_id")).join(degree, "item_id", "left")
             seeds = seeds.filter(F.coalesce(F.col("deg"), F.lit(0)) < k)
-        pad = _pad_from_pool(seeds.select("item_id", F.lit(k + 1).alias("n_slots")), _id_pool(catalogue, k + 1), observed)
+        pad = pad_from_pool(seeds.select("item_id", F.lit(k + 1).alias("n_slots")), _id_pool(catalogue, k + 1), observed)
         parts.append(_for_models(pad, popularity_free))
 
     if popular:
         # Popularity orders the pool alike for every weight; only the scores differ.
         pool = first_rows(catalogue, [F.desc("f_j"), F.desc("recommended_id")], k + 1, "slot")
         seeds = co.freq.select(F.col("product_id").alias("item_id"), F.lit(k + 1).alias("n_slots"))
-        pad = _pad_from_pool(seeds, pool.withColumnRenamed("f_j", "score"), observed).withColumnRenamed("score", "f_j")
+        pad = pad_from_pool(seeds, pool.withColumnRenamed("f_j", "score"), observed).withColumnRenamed("score", "f_j")
         parts.append(_scored_by(pad, {
             name: (rank_base("hybrid", co.f_max, p), stored(stored_base("hybrid", co.f_max, p)))
             for name, p in popular.items()
