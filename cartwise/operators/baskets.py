@@ -183,6 +183,20 @@ def mirror_pairs(unordered: DataFrame) -> DataFrame:
     )
 
 
+# Orders of one seed after which its pairs go to a further task.
+SEED_SLICE_ORDERS = 100_000
+
+
+def laid_out_by_seed(edges: DataFrame, seed_orders: Column) -> DataFrame:
+    """The same pairs, dealt out and sorted by seed, for tables that are ranked several times.
+
+    A task that holds all pairs of a seed can cut them to the best K before anything is shuffled.
+    The pairs of a seed bought in many orders (`seed_orders`) are dealt to several tasks.
+    """
+    slices = F.floor(seed_orders / F.lit(SEED_SLICE_ORDERS)) + 1
+    return edges.repartition("item_id", F.pmod(F.xxhash64("recommended_id"), slices)).sortWithinPartitions("item_id")
+
+
 @dataclass
 class Cooccurrence:
     """Everything the six models need, computed once from the baskets.

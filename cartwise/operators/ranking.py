@@ -23,6 +23,8 @@ rows per map task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ POOL_BROADCAST_LIMIT = 100_000
 def rank_candidates(cands: DataFrame, k: int) -> DataFrame:
     """Keep the k best (model, item_id, recommended_id, score) rows per model and seed, with their
     `stored_score` if they carry one."""
-    w = Window.partitionBy("model", "item_id").orderBy(F.desc("score"), F.desc("recommended_id"))
+    w = Window.partitionBy("item_id", "model").orderBy(F.desc("score"), F.desc("recommended_id"))
     ranked = cands.withColumn("rank_item", F.row_number().over(w)).filter(F.col("rank_item") <= k)
     return ranked.select(
         "model", "item_id", "recommended_id", F.col("rank_item").cast("int").alias("rank_item"),
@@ -54,7 +56,7 @@ def keep_eligible(lists: DataFrame, threshold: float) -> DataFrame:
     Applied after the top-K cut, so the window sees at most K rows per seed and needs no
     further shuffle.
     """
-    best = F.max("rank_score").over(Window.partitionBy("model", "item_id"))
+    best = F.max("rank_score").over(Window.partitionBy("item_id", "model"))
     return lists.withColumn("_best", best).filter(F.col("_best") > F.lit(float(threshold))).drop("_best")
 
 
@@ -72,7 +74,18 @@ def pad_from_pool(seeds: DataFrame, pool: DataFrame, observed: DataFrame) -> Dat
 
 
 def _scored_by(df: DataFrame, scores: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """One row per candidate and list set, with that set's ranking and stored scores (a bounded fan-out)."""
+    """One row per candidate and list set, with that set's ranking and stored scores.
+
+    Each set reads the candidates anew, so that a task sorts the rows of one set only and need not spill.
+    """
+    return reduce(DataFrame.unionAll, [
+        df.select(F.lit(name).alias("model"), "item_id", "recommended_id", score.alias("score"), stored.alias("stored_score"))
+        for name, (score, stored) in scores.items()
+    ])
+
+
+def _scored_together(df: DataFrame, scores: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """The rows of `_scored_by` from one pass, for the few candidates that a join has built."""
     by_set = [
         F.struct(F.lit(name).alias("model"), score.alias("score"), stored.alias("stored_score"))
         for name, (score, stored) in scores.items()
@@ -84,7 +97,10 @@ def _scored_by(df: DataFrame, scores: dict[str, tuple[Column, Column]]) -> DataF
 
 def _for_models(df: DataFrame, models: list[str]) -> DataFrame:
     """The same unobserved candidates for several list sets that store 0 for them."""
-    return _scored_by(df, {m: (F.col("score"), F.lit(0.0).cast("float")) for m in models})
+    return df.select(
+        F.explode(F.array(*[F.lit(m) for m in models])).alias("model"), "item_id", "recommended_id", "score",
+        F.lit(0.0).cast("float").alias("stored_score"),
+    )
 
 
 def _id_pool(catalogue: DataFrame, n: int) -> DataFrame:
@@ -130,9 +146,8 @@ def all_model_lists(
 ) -> DataFrame:
     """(model, item_id, recommended_id, rank_item, rank_score): top-K lists of several models.
 
-    All models are ranked in one window keyed by (model, seed): every observed pair fans
-    out into one scored row per model, padding rows shared by several models are built
-    once, and the top-K cut runs as one partial limit before one shuffle.
+    All models are ranked in one window keyed by (seed, model): every observed pair is
+    scored once per model, padding rows shared by several models are built once, and the top-K cut runs as one partial limit before one shuffle.
     With `thresholded`, a seed keeps its list only if its best candidate scores above
     p.threshold; otherwise every catalogue product gets a list. `with_stored` adds each entry's
     `stored_score`, so that an export need not look it up among all pairs.
@@ -185,7 +200,8 @@ def variant_lists(
         pool = first_rows(catalogue, [F.desc("f_j"), F.desc("recommended_id")], k + 1, "slot")
         seeds = co.freq.select(F.col("product_id").alias("item_id"), F.lit(k + 1).alias("n_slots"))
         pad = pad_from_pool(seeds, pool.withColumnRenamed("f_j", "score"), observed).withColumnRenamed("score", "f_j")
-        parts.append(_scored_by(pad, {
+        # One join serves all weights.
+        parts.append(_scored_together(pad, {
             name: (rank_base("hybrid", co.f_max, p), stored(stored_base("hybrid", co.f_max, p)))
             for name, p in popular.items()
         }))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import lines as L
 from cartwise.operators.baskets import (
-    Cooccurrence, baskets, cooccurrence, cooccurrence_edges, item_frequency, mirror_pairs, running_item_frequency,
+    Cooccurrence, baskets, cooccurrence, cooccurrence_edges, item_frequency, laid_out_by_seed, mirror_pairs, running_item_frequency,
     running_pair_counts,
 )
 from cartwise.session import materialize
@@ -51,7 +51,7 @@ def shared_cooccurrence(baskets_df: DataFrame, written: bool = False) -> Cooccur
     that `baskets_df` already reads a written table, which is then not copied again."""
     bk = baskets_df if written else materialize(baskets_df)
     freq = materialize(item_frequency(bk))
-    edges = materialize(cooccurrence_edges(bk, freq))
+    edges = materialize(laid_out_by_seed(cooccurrence_edges(bk, freq), F.col("f_i")))
     return Cooccurrence(baskets=bk, freq=freq, edges=edges).with_totals()
 
 
@@ -70,7 +70,8 @@ def cooccurrence_before(lines: DataFrame, cutoffs: list[str]) -> list[Cooccurren
         .join(freq.select(F.col("product_id").alias("item_a"), F.col("counts").alias("f_a")), "item_a")
         .join(freq.select(F.col("product_id").alias("item_b"), F.col("counts").alias("f_b")), "item_b")
     )
-    pairs = materialize(pairs, "running-pairs")
+    both_ways = mirror_pairs(pairs.withColumnRenamed("counts", "co_count"))
+    pairs = materialize(laid_out_by_seed(both_ways, F.col("f_i")[n - 1]), "running-pairs")
 
     first = entered.groupBy("order_id").agg(F.min("period").alias("period"))
     orders = first.agg(*[F.count_if(F.col("period") <= i) for i in range(n)]).first()
@@ -78,14 +79,13 @@ def cooccurrence_before(lines: DataFrame, cutoffs: list[str]) -> list[Cooccurren
     products = freq.agg(*[F.count_if(F.col("counts")[i] > 0) for i in range(n)]).first()
     found = []
     for i in range(n):
-        upto = pairs.filter(F.col("counts")[i] > 0).select(
-            "item_a", "item_b", F.col("f_a")[i].alias("f_a"), F.col("f_b")[i].alias("f_b"),
-            F.col("counts")[i].alias("co_count"),
+        upto = pairs.filter(F.col("co_count")[i] > 0).select(
+            "item_id", "recommended_id", *[F.col(c)[i].alias(c) for c in ("co_count", "f_i", "f_j")]
         )
         found.append(Cooccurrence(
             baskets=entered.filter(F.col("period") <= i).select("order_id", "product_id"),
             freq=freq.filter(F.col("counts")[i] > 0).select("product_id", F.col("counts")[i].alias("freq")),
-            edges=mirror_pairs(upto),
+            edges=upto,
             totals={"n": orders[i], "f_max": largest[i] or 0, "p": products[i]},
         ))
     return found
