@@ -10,9 +10,8 @@ in the truth, and psum adds (hits at or above the rank) / rank over the hit entr
 
 Average precision divides by n_true, not by min(K, n_true). Means over no cases are NULL.
 
-Hits come from joining basket pairs with list entries on (seed, candidate): each list
-entry meets only the orders that hold both products, and the per-case ranks form an
-array of at most K elements.
+Each case meets its seed's lists with the whole basket in one array, and the hits' ranks form an
+array of at most K elements. Only orders too large for that are paired product by product.
 """
 
 from __future__ import annotations
@@ -58,20 +57,57 @@ def basket_pairs(baskets_df: DataFrame, hot_size: int = HOT_BASKET_SIZE, sampled
     return pairs.filter(F.col("item_id") != F.col("recommended_id"))
 
 
-def case_hit_ranks(
-    lists: DataFrame, baskets_df: DataFrame, k: int, key: str = "model", sampled: Column | None = None
+def _cases_of_whole_baskets(
+    lists: DataFrame, baskets_df: DataFrame, k: int, key: str, sampled: Column | None, hits_only: bool
 ) -> DataFrame:
-    """(key, order_id, item_id, n_true, ranks): the sorted ranks (<= k) of each case's hits."""
+    """(key, order_id, item_id, n_true, ranks): each case with a list, its basket beside it in one array.
+
+    A basket's products travel together, so that neither pairs nor hits are shuffled one by one.
+    """
+    orders = baskets_df.groupBy("order_id").agg(F.collect_list("product_id").alias("basket")).filter(F.size("basket") > 1)
+    cases = orders.select("order_id", F.explode("basket").alias("item_id"), "basket")
+    cases = cases if sampled is None else cases.filter(sampled)
+    entries = lists.filter(F.col("rank_item") <= k).groupBy("item_id", key).agg(
+        F.array_sort(F.collect_list(F.struct("rank_item", "recommended_id"))).alias("entries")
+    )
+    hit = F.arrays_overlap(F.col("entries.recommended_id"), "basket")
+    met = cases.join(entries, "item_id")
+    in_basket = F.filter("entries", lambda entry: F.array_contains("basket", entry["recommended_id"]))
+    return (met.filter(hit) if hits_only else met).select(
+        key, "order_id", "item_id", (F.size("basket") - 1).alias("n_true"),
+        F.when(hit, in_basket["rank_item"]).otherwise(F.array().cast("array<int>")).alias("ranks"),
+    )
+
+
+def _cases_by_pair(
+    lists: DataFrame, baskets_df: DataFrame, k: int, key: str, sampled: Column | None, hits_only: bool
+) -> DataFrame:
+    """The same for orders too large for one array: their pairs are built by several tasks."""
     entries = lists.filter(F.col("rank_item") <= k).select(key, "item_id", "recommended_id", "rank_item")
     hits = basket_pairs(baskets_df, sampled=sampled).join(entries, ["item_id", "recommended_id"])
     per_case = hits.groupBy(key, "order_id", "item_id").agg(F.array_sort(F.collect_list("rank_item")).alias("ranks"))
     cases = eval_cases(lists, baskets_df, key, sampled)
-    return cases.join(per_case, [key, "order_id", "item_id"], "left").select(
+    return cases.join(per_case, [key, "order_id", "item_id"], "inner" if hits_only else "left").select(
         key, "order_id", "item_id", "n_true",
         F.coalesce(F.col("ranks"), F.array().cast("array<int>")).alias("ranks"),
     )
 
 
+def case_hit_ranks(
+    lists: DataFrame, baskets_df: DataFrame, k: int, key: str = "model", sampled: Column | None = None,
+    hits_only: bool = False,
+) -> DataFrame:
+    """(key, order_id, item_id, n_true, ranks): the sorted ranks (<= k) of each case's hits; with
+    `hits_only`, of the cases that have one."""
+    hot = hot_order_splits(baskets_df)
+    if hot is None:
+        return _cases_of_whole_baskets(lists, baskets_df, k, key, sampled, hits_only)
+    usual = _cases_of_whole_baskets(lists, baskets_df.join(hot, "order_id", "left_anti"), k, key, sampled, hits_only)
+    return usual.unionByName(
+        _cases_by_pair(lists, baskets_df.join(hot, "order_id", "left_semi"), k, key, sampled, hits_only)
+    )
+
+
 def hits_upto(ranks: Column, k: Column | int) -> Column:
     k = F.lit(k) if isinstance(k, int) else k
     return F.size(F.filter(ranks, lambda r: r <= k)).cast("int")
@@ -110,18 +146,6 @@ def case_counts(lists: DataFrame, baskets_df: DataFrame, key: str = "model") ->
     return list_seeds(lists, key).join(held, "item_id").groupBy(key).agg(F.sum("n").alias("n_cases"))
 
 
-def hit_ranks(lists: DataFrame, baskets_df: DataFrame, k: int, key: str = "model") -> DataFrame:
-    """(key, order_id, item_id, n_true, ranks) of the cases with a hit; the others are never built."""
-    sized = baskets_df.join(basket_sizes(baskets_df), "order_id").select(
-        "order_id", F.col("product_id").alias("item_id"), (F.col("basket_size") - 1).alias("n_true")
-    )
-    others = baskets_df.select("order_id", F.col("product_id").alias("recommended_id"))
-    entries = lists.filter(F.col("rank_item") <= k).select(key, "item_id", "recommended_id", "rank_item")
-    pairs = join_within_orders(sized, others, "item_id", hot_order_splits(baskets_df))
-    hits = pairs.filter(F.col("item_id") != F.col("recommended_id")).join(entries, ["item_id", "recommended_id"])
-    return hits.groupBy(key, "order_id", "item_id", "n_true").agg(F.array_sort(F.collect_list("rank_item")).alias("ranks"))
-
-
 def _metrics(lists: DataFrame, baskets_df: DataFrame, ks: tuple[int, ...], names: tuple, key: str) -> DataFrame:
     """(key, k, *METRIC_COLUMNS) for every named list set and length, from lists of length max(ks).
 
@@ -129,7 +153,7 @@ def _metrics(lists: DataFrame, baskets_df: DataFrame, ks: tuple[int, ...], names
     pass finds all hit ranks and each k filters them. Cases without a hit add nothing to the
     sums; they only count in the means' denominators.
     """
-    per_k = hit_ranks(lists, baskets_df, max(ks), key).select(
+    per_k = case_hit_ranks(lists, baskets_df, max(ks), key, hits_only=True).select(
         key, "n_true", "ranks", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k")
     )
     n_true, hits = F.col("n_true").cast("double"), F.col("hits").cast("double")

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.operators import baskets as B
+from cartwise.operators import evaluation as E
 from cartwise.plans.inputs import cooccurrence_before, shared_cooccurrence
 
+from test_plan_shapes import plan_text
+
 
 @pytest.fixture(scope="module")
 def bk(spark):
@@ -44,3 +47,21 @@ def test_a_seed_in_many_orders_is_dealt_to_several_tasks(bk, many_files):
     parts = dealt.withColumn("part", F.spark_partition_id()).groupBy("item_id").agg(F.countDistinct("part").alias("n"))
     assert parts.agg(F.max("n")).first()[0] > 1
     assert sorted(dealt.collect()) == sorted(edges.collect())
+
+
+def test_cases_are_built_without_shuffling_pairs(spark, bk, monkeypatch):
+    lists = spark.createDataFrame(
+        [(m, i, 1 + (i - 1 + r * step) % 40, r) for m, step in (("co", 7), ("gc", 14)) for i in range(1, 41, 2) for r in (1, 2, 3)],
+        "model string, item_id long, recommended_id long, rank_item int",
+    )
+    whole = E.case_hits(lists, bk, 3)
+    assert "recommended_id" not in "".join(
+        line for line in plan_text(E.case_hit_ranks(lists, bk, 3)).splitlines() if "hashpartitioning" in line
+    )
+    metrics = E.compare_models(lists, bk, 3, ("co", "gc")).collect()
+    assert whole.filter("hits > 0").count() and whole.filter("hits = 0").count()
+    # The same cases, with all orders above two products taken as too large for one array.
+    monkeypatch.setattr(E, "hot_order_splits", lambda rows, size=2: B.hot_order_splits(rows, 2))
+    assert sorted(E.case_hits(lists, bk, 3).collect()) == sorted(whole.collect())
+    for one, other in zip(sorted(metrics), sorted(E.compare_models(lists, bk, 3, ("co", "gc")).collect())):
+        assert one[:2] == other[:2] and one[2:] == pytest.approx(other[2:])
