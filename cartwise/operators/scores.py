@@ -12,6 +12,8 @@ Self pairs are absent and score 0.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,8 @@ def stored_base_scores(co: Cooccurrence, model: str, p: Params = Params()) -> Da
 
 
 def all_stored_pair_scores(co: Cooccurrence, p: Params = Params(), models: tuple[str, ...] = MODELS) -> DataFrame:
-    """The stored pair scores of several models, from one pass over the pairs."""
-    by_model = [
-        F.struct(F.lit(m).alias("model"), to_float32(stored_score(m, co.n, co.f_max, p)).alias("score")) for m in models
-    ]
-    return co.edges.select("item_id", "recommended_id", F.explode(F.array(*by_model)).alias("s")).select(
-        "s.model", "item_id", "recommended_id", "s.score"
-    )
+    """The stored pair scores of several models; each model reads the pairs anew, so one can be had alone."""
+    return reduce(DataFrame.unionAll, [stored_pair_scores(co, m, p) for m in models])
 
 
 def all_stored_base_scores(co: Cooccurrence, p: Params = Params(), models: tuple[str, ...] = MODELS) -> DataFrame:

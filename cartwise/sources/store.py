@@ -75,8 +75,13 @@ def write(root: str, tables: dict[str, DataFrame], models: tuple[str, ...]) -> N
     spark = next(iter(tables.values())).sparkSession
     version = next_version(spark, root)
     for kind, rows in tables.items():
-        columns = _SCHEMAS[kind].fieldNames()
-        rows.select(columns).write.partitionBy("model").parquet(f"{root}/data/v={version:08d}/{kind}")
+        rows, folder = rows.select(_SCHEMAS[kind].fieldNames()), f"{root}/data/v={version:08d}/{kind}"
+        if kind == PAIR_SCORES:
+            # Written together, these many rows would first be sorted by model.
+            for model in models:
+                rows.filter(F.col("model") == model).drop("model").write.parquet(f"{folder}/model={model}")
+        else:
+            rows.write.partitionBy("model").parquet(folder)
     entries = _manifest(spark, root) | {(kind, model): version for kind in tables for model in models}
     manifest = spark.createDataFrame([(*key, v) for key, v in entries.items()], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.parquet(f"{root}/manifest/v={version:08d}")

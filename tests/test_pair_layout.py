@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.config import Params
 from cartwise.operators import baskets as B
 from cartwise.operators import evaluation as E
+from cartwise.operators import scores as S
 from cartwise.plans.inputs import cooccurrence_before, shared_cooccurrence
 
 from test_plan_shapes import plan_text
@@ -65,3 +67,9 @@ def test_cases_are_built_without_shuffling_pairs(spark, bk, monkeypatch):
     assert sorted(E.case_hits(lists, bk, 3).collect()) == sorted(whole.collect())
     for one, other in zip(sorted(metrics), sorted(E.compare_models(lists, bk, 3, ("co", "gc")).collect())):
         assert one[:2] == other[:2] and one[2:] == pytest.approx(other[2:])
+
+
+def test_scores_of_one_model_are_had_alone(bk):
+    scores = S.all_stored_pair_scores(shared_cooccurrence(bk), Params())
+    text = plan_text(scores.filter("model = 'gc'"))
+    assert text.count("FileScan") == 1 and "Generate" not in text
