@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cartwise.config import Params
 from cartwise.operators.baskets import (
-    hot_order_splits, item_frequency, join_within_orders, mirror_pairs, n_orders, unordered_pair_counts,
+    hot_order_splits, item_frequency, join_within_orders, mirror_pairs, n_orders, pair_tasks,
+    unordered_pair_counts,
 )
 from cartwise.operators.ranking import keep_eligible, rank_candidates
 
@@ -55,7 +56,7 @@ def approx_item_frequency_top(baskets_df: DataFrame, min_support: float = 0.002)
 def approx_pair_counts(baskets_df: DataFrame) -> DataFrame:
     """(item_id, recommended_id, approx_count) for every observed ordered pair."""
     unweighted = baskets_df.withColumn("freq", F.lit(0))
-    pairs = mirror_pairs(unordered_pair_counts(unweighted, hot_order_splits(baskets_df)))
+    pairs = mirror_pairs(unordered_pair_counts(unweighted, hot_order_splits(baskets_df), pair_tasks(baskets_df)))
     return pairs.select("item_id", "recommended_id", F.col("co_count").cast("double").alias("approx_count"))
 
 

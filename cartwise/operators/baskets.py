@@ -6,6 +6,7 @@ as an edge table of observed pairs only; the P x P matrix is never built.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,16 +86,38 @@ def hot_order_splits(baskets_df: DataFrame, hot_size: int = HOT_BASKET_SIZE) ->
     return F.broadcast(splits) if n_hot <= HOT_ORDERS_BROADCAST_LIMIT else splits
 
 
-def join_within_orders(left: DataFrame, right: DataFrame, left_key: str, splits: DataFrame | None) -> DataFrame:
+# Unordered pairs that one task counts. A task keeps its pairs in memory until they are combined.
+PAIRS_PER_TASK = 1_000_000
+
+
+def pair_tasks(baskets_df: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> int | None:
+    """How many tasks the pairs of these baskets need, or None if the usual number will do.
+
+    Adaptive execution sizes tasks by the baskets they read, which says little about the pairs they build.
+    """
+    size = F.col("basket_size").cast("double")
+    n_pairs = basket_sizes(baskets_df).agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    n_tasks = math.ceil(n_pairs / pairs_per_task)
+    return n_tasks if n_tasks > baskets_df.sparkSession.sparkContext.defaultParallelism else None
+
+
+def join_within_orders(
+    left: DataFrame, right: DataFrame, left_key: str, splits: DataFrame | None, n_tasks: int | None = None
+) -> DataFrame:
     """Inner join of `left` and `right` on order_id, every pair of rows of one order.
 
     Without hot orders this is the plain join. Otherwise each hot order is cut into
     n_split slices: a left row goes to the slice given by the hash of its `left_key`
     column and each right row is copied to every slice of its order, so the pairs of one
     huge order are built by n_split tasks instead of one. Other orders keep one slice.
+    `n_tasks`, if given, is the number of tasks that build the pairs.
     """
+
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows if n_tasks is None else rows.repartition(n_tasks, *keys)
+
     if splits is None:
-        return left.join(right, "order_id")
+        return dealt(left, "order_id").join(dealt(right, "order_id"), "order_id")
     n = F.coalesce(F.col("n_split"), F.lit(1))
     sliced = left.join(splits, "order_id", "left").select(
         *left.columns, F.pmod(F.xxhash64(left_key), n).cast("int").alias("_slice")
@@ -102,10 +125,11 @@ def join_within_orders(left: DataFrame, right: DataFrame, left_key: str, splits:
     copied = right.join(splits, "order_id", "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), n - 1)).alias("_slice")
     )
-    return sliced.join(copied, ["order_id", "_slice"]).drop("_slice")
+    keys = ["order_id", "_slice"]
+    return dealt(sliced, *keys).join(dealt(copied, *keys), keys).drop("_slice")
 
 
-def unordered_pair_counts(bf: DataFrame, splits: DataFrame | None = None) -> DataFrame:
+def unordered_pair_counts(bf: DataFrame, splits: DataFrame | None = None, n_tasks: int | None = None) -> DataFrame:
     """Co-occurrence of unordered pairs item_a < item_b, carrying both frequencies.
 
     `bf` is (order_id, product_id, freq). Without hot orders the self-join on order_id
@@ -115,7 +139,7 @@ def unordered_pair_counts(bf: DataFrame, splits: DataFrame | None = None) -> Dat
     """
     a = bf.select("order_id", F.col("product_id").alias("item_a"), F.col("freq").alias("f_a"))
     b = bf.select("order_id", F.col("product_id").alias("item_b"), F.col("freq").alias("f_b"))
-    pairs = join_within_orders(a, b, "item_a", splits).filter(F.col("item_a") < F.col("item_b"))
+    pairs = join_within_orders(a, b, "item_a", splits, n_tasks).filter(F.col("item_a") < F.col("item_b"))
     return pairs.groupBy("item_a", "item_b", "f_a", "f_b").agg(F.count(F.lit(1)).alias("co_count"))
 
 
@@ -127,7 +151,9 @@ def running_pair_counts(entered: DataFrame, n_periods: int) -> DataFrame:
     """
     a = entered.select("order_id", F.col("product_id").alias("item_a"), F.col("period").alias("period_a"))
     b = entered.select("order_id", F.col("product_id").alias("item_b"), F.col("period").alias("period_b"))
-    pairs = join_within_orders(a, b, "item_a", hot_order_splits(entered)).filter(F.col("item_a") < F.col("item_b"))
+    pairs = join_within_orders(a, b, "item_a", hot_order_splits(entered), pair_tasks(entered)).filter(
+        F.col("item_a") < F.col("item_b")
+    )
     return _running_counts(pairs, ["item_a", "item_b"], F.greatest("period_a", "period_b"), n_periods)
 
 
@@ -257,7 +283,7 @@ def cooccurrence(baskets_df: DataFrame, hot_size: int = HOT_BASKET_SIZE) -> Cooc
 def cooccurrence_edges(baskets_df: DataFrame, freq: DataFrame, hot_size: int = HOT_BASKET_SIZE) -> DataFrame:
     """(item_id, recommended_id, co_count, f_i, f_j) for every observed ordered pair."""
     splits = hot_order_splits(baskets_df, hot_size)
-    return mirror_pairs(unordered_pair_counts(baskets_df.join(freq, "product_id"), splits))
+    return mirror_pairs(unordered_pair_counts(baskets_df.join(freq, "product_id"), splits, pair_tasks(baskets_df)))
 
 
 def pair_counts(co: Cooccurrence) -> DataFrame:

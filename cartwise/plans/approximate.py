@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import approx as A
 from cartwise.plans.inputs import accepted_baskets, accepted_lines
+from cartwise.session import materialize
 
 
 def approx_basket_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +21,7 @@ def approx_item_frequency_top(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """The co-occurrence count of every observed pair, without the other figures of a pair."""
-    return A.approx_pair_counts(accepted_baskets(spark, root))
+    return A.approx_pair_counts(materialize(accepted_baskets(spark, root), "baskets"))
 
 
 def approx_cosine_recs(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,15 @@ def test_a_seed_in_many_orders_is_dealt_to_several_tasks(bk, many_files):
     assert sorted(dealt.collect()) == sorted(edges.collect())
 
 
+def test_number_of_tasks_follows_the_pairs(spark, bk):
+    n_pairs = B.cooccurrence(bk).edges.agg(F.sum("co_count")).first()[0] // 2
+    assert B.pair_tasks(bk) is None
+    assert B.pair_tasks(bk, 1) == n_pairs
+    counted = [B.unordered_pair_counts(bk.withColumn("freq", F.lit(0)), splits, n_tasks).collect()
+               for splits in (None, B.hot_order_splits(bk, 3)) for n_tasks in (None, 50)]
+    assert all(sorted(rows) == sorted(counted[0]) for rows in counted)
+
+
 def test_cases_are_built_without_shuffling_pairs(spark, bk, monkeypatch):
     lists = spark.createDataFrame(
         [(m, i, 1 + (i - 1 + r * step) % 40, r) for m, step in (("co", 7), ("gc", 14)) for i in range(1, 41, 2) for r in (1, 2, 3)],
