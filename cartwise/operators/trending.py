@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.operators.baskets import hot_order_splits, join_within_orders
+from cartwise.operators.baskets import hot_order_splits, join_within_orders, pair_tasks
 
 # Weights are summed as decimals, so that the order of merges cannot change a sum.
 # An order's own weight has room to spare: arithmetic on the widest decimals would lose their last digit.
@@ -34,7 +34,7 @@ def pair_weight_changes(rows: DataFrame) -> DataFrame:
     changed = F.col("is_new") | (F.col("before") != F.col("after"))
     left = rows.filter(changed).select("order_id", F.col("product_id").alias("a"), F.col("is_new").alias("new_a"), "before", "after")
     right = rows.select("order_id", F.col("product_id").alias("b"), F.col("is_new").alias("new_b"), changed.alias("changed_b"))
-    pairs = join_within_orders(left, right, "a", hot_order_splits(rows)).filter("a != b")
+    pairs = join_within_orders(left, right, "a", hot_order_splits(rows), pair_tasks(rows)).filter("a != b")
     change = F.when(F.col("new_a") | F.col("new_b"), F.col("after")).otherwise(F.col("after") - F.col("before"))
     # Two changed products meet from both sides, a changed and an unchanged one only from the first.
     there = F.struct(F.col("a").alias("item_id"), F.col("b").alias("recommended_id"))
