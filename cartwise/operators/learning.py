@@ -19,6 +19,7 @@ from cartwise.functions.scoring import rank_base, rank_score
 from cartwise.operators.baskets import Cooccurrence
 from cartwise.operators.numbering import first_rows
 from cartwise.operators.ranking import pad_from_pool, rank_candidates
+from cartwise.session import materialize
 
 
 @dataclass(frozen=True)
@@ -60,13 +61,14 @@ def learn_weights(before: Cooccurrence, later: Cooccurrence, p: Params = Params(
     """
     orders = later.freq.join(before.freq.select("product_id"), "product_id").select(F.col("product_id").alias("item_id"), F.col("freq").alias("trials"))
     both = later.edges.select("item_id", "recommended_id", F.col("co_count").alias("hits"))
-    seen = before.edges.join(orders, "item_id").join(both, ["item_id", "recommended_id"], "left").withColumn(
-        "hits", F.coalesce("hits", F.lit(0))
-    )
+    # The fit passes over its rows many times, so what it counts is joined once and written.
+    seen = materialize(before.edges.join(orders, "item_id").join(both, ["item_id", "recommended_id"], "left").select(
+        "recommended_id", "co_count", "f_i", "f_j", "trials", F.coalesce("hits", F.lit(0)).alias("hits")
+    ), "seen-pairs")
     of_seen = seen.groupBy("recommended_id").agg(F.sum("trials").alias("seen_trials"), F.sum("hits").alias("seen_hits"))
     of_all = both.join(orders, "item_id").groupBy("recommended_id").agg(F.sum("hits").alias("all_hits"))
     n_trials = orders.agg(F.sum("trials")).first()[0] or 0
-    new = (
+    new = materialize(
         before.freq.select(F.col("product_id").alias("recommended_id"), F.col("freq").alias("f_j"))
         .join(of_seen, "recommended_id", "left").join(of_all, "recommended_id", "left")
         .join(orders.select(F.col("item_id").alias("recommended_id"), F.col("trials").alias("own")), "recommended_id", "left")
@@ -74,7 +76,7 @@ def learn_weights(before: Cooccurrence, later: Cooccurrence, p: Params = Params(
         .select(
             "f_j", (F.lit(n_trials) - F.col("own") - F.col("seen_trials")).alias("trials"),
             (F.col("all_hits") - F.col("seen_hits")).alias("hits"),
-        )
+        ), "new-pairs",
     )
     return Weights(
         seen=_fitted(seen, seen_inputs(before, p)) or UNTAUGHT.seen, new=_fitted(new, new_inputs(before, p)) or UNTAUGHT.new

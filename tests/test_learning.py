@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.config import EVAL_CUTOFF, MODELS, Params
+from cartwise.operators import learning as learning_steps
 from cartwise.operators.baskets import cooccurrence
 from cartwise.operators.learning import UNTAUGHT, Weights, learn_weights, learned_lists
 from cartwise.plans import learning
@@ -97,3 +98,12 @@ def test_job_learns_from_the_past_and_beats_plain_counts(spark, workdir):
     again = learned_lists(known, learning.read_weights(spark, workdir))
     columns = ("item_id", "rank_item", "recommended_id")
     assert rows(again, *columns) == rows(lists, *columns)
+
+
+def test_fits_read_pairs_joined_beforehand(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(learning_steps, "_fitted", lambda counts, inputs: fitted.append(counts.inputFiles()))
+    learn_weights(cooccurrence(basket_df(spark, _orders(5, 20, 9))), cooccurrence(basket_df(spark, _orders(6, 20, 9))))
+    assert len(fitted) == 2
+    for files, name in zip(fitted, ("seen-pairs", "new-pairs"), strict=True):
+        assert files and all(name in file for file in files)
