@@ -173,25 +173,24 @@ def pair_count_changes(held: DataFrame, changed: DataFrame) -> DataFrame:
 
     `held` is (order_id, product_id), the baskets before the change, of the changed orders at
     least; `changed` is (order_id, product_id, change) with 1 for a product gained and -1 for one
-    lost. Only pairs with a changed product are built. A lost pair meets `held` from both sides
-    and itself once: -1 - 1 + 1 = -1.
+    lost. Only pairs with a changed product are built, once each; both directions follow from the
+    counts. A lost pair meets `held` from both sides and itself once: -1 - 1 + 1 = -1.
     """
     left = changed.select("order_id", F.col("product_id").alias("item_a"), F.col("change").alias("change_a"))
     right = changed.select("order_id", F.col("product_id").alias("item_b"), F.col("change").alias("change_b"))
     kept = held.join(changed, "order_id", "left_semi").select("order_id", F.col("product_id").alias("item_b"))
     # A long-running order's earlier products are the large side: slice them, copy the changes.
-    mixed = join_within_orders(kept, left, "item_b", hot_order_splits(kept)).select(
-        "item_a", "item_b", F.col("change_a").alias("change")
+    mixed = join_within_orders(kept, left, "item_b", hot_order_splits(kept)).filter(F.col("item_a") != F.col("item_b")).select(
+        F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"), F.col("change_a").alias("change")
     )
-    both = join_within_orders(left, right, "item_a", hot_order_splits(changed)).select(
-        "item_a", "item_b", (F.col("change_a") * F.col("change_b")).alias("change")
-    )
-    mirrored = mixed.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "change")
-    pairs = mixed.unionByName(mirrored).unionByName(both).filter(F.col("item_a") != F.col("item_b"))
-    counts = pairs.groupBy(F.col("item_a").alias("item_id"), F.col("item_b").alias("recommended_id")).agg(
-        F.sum("change").alias("co_count")
-    )
-    return counts.filter(F.col("co_count") != 0)
+    both = join_within_orders(left, right, "item_a", hot_order_splits(changed), pair_tasks(changed)).filter(
+        F.col("item_a") < F.col("item_b")
+    ).select("item_a", "item_b", (F.col("change_a") * F.col("change_b")).alias("change"))
+    counts = mixed.unionByName(both).groupBy("item_a", "item_b").agg(F.sum("change").alias("co_count"))
+    ways = F.array(*[
+        F.struct(F.col(a).alias("item_id"), F.col(b).alias("recommended_id")) for a, b in (("item_a", "item_b"), ("item_b", "item_a"))
+    ])
+    return counts.filter(F.col("co_count") != 0).select(F.inline(ways), "co_count")
 
 
 def mirror_pairs(unordered: DataFrame) -> DataFrame:

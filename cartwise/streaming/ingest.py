@@ -16,6 +16,8 @@ or counted twice. `refresh` applies changed headers when no new line arrives.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,13 @@ TABLES = {
 }
 
 
+def _until_closed(df: DataFrame, kept: ExitStack) -> DataFrame:
+    """`df`, computed at its first use and kept by the executors until `kept` closes."""
+    df = df.persist()
+    kept.callback(df.unpersist)
+    return df
+
+
 @dataclass
 class LineIngest:
     """State and outputs of one ingest pipeline, all under `out_dir`."""
@@ -74,11 +83,17 @@ class LineIngest:
             self._apply(self.spark.createDataFrame([], RAW_LINES_SCHEMA), last)
 
     def _apply(self, raw: DataFrame, label: int) -> None:
+        # What a batch looks up in all of history is read by several steps, and so kept until its end.
+        with ExitStack() as kept:
+            self._update(raw, label, lambda found: _until_closed(found, kept))
+
+    def _update(self, raw: DataFrame, label: int, keep: Callable[[DataFrame], DataFrame]) -> None:
         before, update = self._tables(), Update(self.spark, self.out_dir, TABLES)
         decided, moved = self._see_headers(L.valid_lines(raw), before, update)
+        moved = keep(moved)
         sold = self._decide_lines(raw, decided, moved, before, update)
 
-        held = before.current("baskets", lambda rows: rows.join(decided, "order_id", "left_semi")).drop("change")
+        held = keep(before.current("baskets", lambda rows: rows.join(decided, "order_id", "left_semi")).drop("change"))
         gained = sold.join(held, ["order_id", "product_id"], "left_anti").withColumn("change", F.lit(1))
         lost = held.join(moved, "order_id", "left_semi").join(sold, ["order_id", "product_id"], "left_anti")
         changed = update.write("baskets", gained.unionByName(lost.withColumn("change", F.lit(-1))))

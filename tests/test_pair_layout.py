@@ -1,5 +1,7 @@
 """How pairs and baskets are dealt out to tasks, so that work and shuffles keep to the size of the input."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,13 @@ def test_scores_of_one_model_are_had_alone(bk):
     scores = S.all_stored_pair_scores(shared_cooccurrence(bk), Params())
     text = plan_text(scores.filter("model = 'gc'"))
     assert text.count("FileScan") == 1 and "Generate" not in text
+
+
+def test_changed_pairs_are_built_once(bk):
+    held, changed = bk.filter("product_id < 20"), bk.filter("product_id >= 20").withColumn("change", F.lit(1))
+    changes = B.pair_count_changes(held, changed)
+    assert re.search(r"item_a#\d+L < item_b#\d+L", plan_text(changes))
+    both = changes.alias("x").join(
+        changes.alias("y"), F.expr("x.item_id = y.recommended_id AND x.recommended_id = y.item_id AND x.co_count = y.co_count")
+    )
+    assert both.count() == changes.count() > 0
