@@ -16,6 +16,7 @@ array of at most K elements. Only orders too large for that are paired product b
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -70,12 +71,15 @@ def _cases_of_whole_baskets(
     entries = lists.filter(F.col("rank_item") <= k).groupBy("item_id", key).agg(
         F.array_sort(F.collect_list(F.struct("rank_item", "recommended_id"))).alias("entries")
     )
-    hit = F.arrays_overlap(F.col("entries.recommended_id"), "basket")
     met = cases.join(entries, "item_id")
-    in_basket = F.filter("entries", lambda entry: F.array_contains("basket", entry["recommended_id"]))
-    return (met.filter(hit) if hits_only else met).select(
-        key, "order_id", "item_id", (F.size("basket") - 1).alias("n_true"),
-        F.when(hit, in_basket["rank_item"]).otherwise(F.array().cast("array<int>")).alias("ranks"),
+    # A list has at most k entries. Each is looked up by itself, which compiled code does; 0 marks a miss.
+    places = [F.get("entries", F.lit(i)) for i in range(k)]
+    looked_up = F.array(*[
+        F.when(F.array_contains("basket", entry["recommended_id"]), entry["rank_item"]).otherwise(0) for entry in places
+    ])
+    found = met.withColumn("ranks", F.array_remove(looked_up, 0))
+    return (found.filter(F.size("ranks") > 0) if hits_only else found).select(
+        key, "order_id", "item_id", (F.size("basket") - 1).alias("n_true"), "ranks"
     )
 
 
@@ -108,17 +112,25 @@ def case_hit_ranks(
     )
 
 
-def hits_upto(ranks: Column, k: Column | int) -> Column:
-    k = F.lit(k) if isinstance(k, int) else k
-    return F.size(F.filter(ranks, lambda r: r <= k)).cast("int")
+def _first_places(ranks: Column, k: Column | int, longest: int | None) -> list[tuple[Column, Column]]:
+    """(rank, whether it is a hit at rank <= k) for each place where the sorted ranks can hold one."""
+    places = [F.get(ranks, F.lit(i)) for i in range(k if longest is None else longest)]
+    return [(rank, rank <= k) for rank in places]
 
 
-def psum_upto(ranks: Column, k: Column | int) -> Column:
+def hits_upto(ranks: Column, k: Column | int, longest: int | None = None) -> Column:
+    """How many of the sorted ranks are at most k; `longest` is the largest k if k is a column."""
+    hits = [F.when(hit, 1).otherwise(0) for _, hit in _first_places(ranks, k, longest)]
+    return reduce(Column.__add__, hits).cast("int")
+
+
+def psum_upto(ranks: Column, k: Column | int, longest: int | None = None) -> Column:
     """Sum over the hits at rank r <= k of (hits at ranks <= r) / r; ranks are sorted."""
-    k = F.lit(k) if isinstance(k, int) else k
-    kept = F.filter(ranks, lambda r: r <= k)
-    terms = F.transform(kept, lambda r, i: (i + 1).cast("double") / r.cast("double"))
-    return F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
+    terms = [
+        F.when(hit, F.lit(float(i)) / rank.cast("double")).otherwise(0.0)
+        for i, (rank, hit) in enumerate(_first_places(ranks, k, longest), 1)
+    ]
+    return reduce(Column.__add__, terms)
 
 
 def case_hits(
@@ -158,7 +170,8 @@ def _metrics(lists: DataFrame, baskets_df: DataFrame, ks: tuple[int, ...], names
     )
     n_true, hits = F.col("n_true").cast("double"), F.col("hits").cast("double")
     sums = per_k.select(
-        key, "k", "n_true", hits_upto(F.col("ranks"), F.col("k")).alias("hits"), psum_upto(F.col("ranks"), F.col("k")).alias("psum")
+        key, "k", "n_true", hits_upto(F.col("ranks"), F.col("k"), max(ks)).alias("hits"),
+        psum_upto(F.col("ranks"), F.col("k"), max(ks)).alias("psum"),
     ).groupBy(key, "k").agg(
         F.sum(hits / n_true).alias("recall_at_k"), F.count_if(hits > 0).alias("hit_rate_at_k"),
         F.sum(hits / F.col("k")).alias("precision_at_k"), F.sum(F.col("psum") / n_true).alias("map_at_k"),

@@ -94,3 +94,8 @@ def test_changed_pairs_are_built_once(bk):
         changes.alias("y"), F.expr("x.item_id = y.recommended_id AND x.recommended_id = y.item_id AND x.co_count = y.co_count")
     )
     assert both.count() == changes.count() > 0
+
+
+def test_hits_are_looked_up_by_compiled_code(spark, bk):
+    lists = spark.createDataFrame([("co", 1, 2, 1), ("co", 1, 3, 2)], "model string, item_id long, recommended_id long, rank_item int")
+    assert "lambda" not in plan_text(E.case_hits(lists, bk, 3)) + plan_text(E.compare_models(lists, bk, 3))
