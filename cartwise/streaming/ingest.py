@@ -99,7 +99,7 @@ class LineIngest:
         changed = update.write("baskets", gained.unionByName(lost.withColumn("change", F.lit(-1))))
         update.write("frequencies", changed.groupBy("product_id").agg(F.sum("change").alias("freq")))
         pairs = update.write("pairs", pair_count_changes(held, changed))
-        self._rank_lists(pairs.select("item_id").distinct(), before, update)
+        self._rank_lists(pairs.select("item_id").distinct(), before, update, keep)
         update.commit(label)
 
     def _see_headers(self, valid: DataFrame, before: Snapshot, update: Update) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +132,9 @@ class LineIngest:
         accepted = stored.filter((F.col("reason") == "accepted") & (F.col("copies") > 0))
         return accepted.select("order_id", "product_id").distinct()
 
-    def _rank_lists(self, seeds: DataFrame, before: Snapshot, update: Update) -> None:
+    def _rank_lists(
+        self, seeds: DataFrame, before: Snapshot, update: Update, keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Rank the lists of `seeds` again. Short lists are padded with the highest product ids:
         when those change, every product with fewer than K neighbours is ranked too."""
         k = self.params.k
@@ -145,7 +147,8 @@ class LineIngest:
             degree = update.current("pairs").groupBy("item_id").agg(F.count(F.lit(1)).alias("degree"))
             seeds = seeds.unionByName(degree.filter(F.col("degree") < k).select("item_id")).distinct()
         pairs = update.current("pairs", lambda rows: rows.join(seeds, "item_id", "left_semi"))
-        edges = pairs.withColumns({"f_i": F.lit(None).cast("long"), "f_j": F.lit(None).cast("long")})
+        # Ranking and padding read these pairs several times, so they are added up once.
+        edges = keep(pairs).withColumns({"f_i": F.lit(None).cast("long"), "f_j": F.lit(None).cast("long")})
         # These lists rank by co_count alone: no frequencies or totals are needed.
         co = Cooccurrence(baskets=edges, freq=freq, edges=edges, totals={"n": 0, "f_max": 0, "p": 0})
         lists = all_model_lists(co, self.params, ("co",)).groupBy("item_id").agg(

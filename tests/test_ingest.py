@@ -7,9 +7,11 @@ from cartwise.operators.baskets import baskets, cooccurrence, item_frequency, pa
 from cartwise.operators.ranking import model_lists
 from cartwise.sources import changes
 from cartwise.sources.tables import RAW_LINES_SCHEMA
+from cartwise.streaming import ingest as streamed
 from cartwise.streaming.ingest import LineIngest, raw_line_stream
 
 from helpers import headers, raw_lines, rows
+from test_plan_shapes import plan_text
 
 OPEN, DONE = "wc-pending", "wc-processing"
 LINES = [
@@ -97,3 +99,12 @@ def test_no_lines(spark, workdir):
     ingest = LineIngest(spark, heads.path, f"{workdir}/out")
     ingest.process_batch(spark.createDataFrame([], RAW_LINES_SCHEMA), 0)
     assert ingest.accepted_lines().count() == ingest.recs_co().count() == 0
+
+
+def test_pairs_of_changed_products_are_added_up_once(spark, workdir, monkeypatch):
+    heads = Headers(spark, workdir)
+    heads.set((1, 5, DONE), (2, 6, DONE))
+    plans, rank = [], streamed.all_model_lists
+    monkeypatch.setattr(streamed, "all_model_lists", lambda co, *rest: plans.append(plan_text(co.edges)) or rank(co, *rest))
+    LineIngest(spark, heads.path, f"{workdir}/out").process_batch(raw_lines(spark, LINES), 0)
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
