@@ -6,8 +6,9 @@ pairs all score the same per candidate (0, or a popularity term for hybrid), so
 of them are the first few products of one global order. Each seed therefore ranks its
 observed pairs plus a small "pool" of unobserved candidates:
 
-* co, cos, gc, lift: observed pairs score above 0, so only seeds with fewer than K
-  neighbours need padding, from the K+1 highest product ids.
+* co, cos, gc, lift: observed pairs score above 0, so only lists with fewer than K
+  entries need padding, from the K+1 highest product ids. Such a list holds all neighbours of
+  its seed, so it is filled up after the ranking without another look at the pairs.
 * hybrid: every seed ranks its observed pairs plus the first K+1 products by
   (frequency, id) descending; any other unobserved candidate scores lower than all of them.
   With lam = 1 the popularity term vanishes and hybrid pads like gc.
@@ -108,6 +109,34 @@ def _id_pool(catalogue: DataFrame, n: int) -> DataFrame:
     return pool.select("slot", "recommended_id", F.lit(0.0).alias("score"))
 
 
+def fill_up(lists: DataFrame, co: Cooccurrence, k: int, models: list[str], every_product: bool = False) -> DataFrame:
+    """Appends the highest product ids, scored 0, to the lists of `models` with fewer than k entries.
+
+    A short list holds every observed pair of its seed, so whatever it lacks is unobserved. With
+    `every_product`, products without a list get one, too.
+    """
+    values = [c for c in lists.columns if c not in ("model", "item_id")]
+    filled = lists.groupBy("item_id", "model").agg(F.collect_list(F.struct(*values)).alias("entries"))
+    if every_product:
+        wanted = co.freq.select(F.col("product_id").alias("item_id"), F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+        filled = filled.join(wanted, ["item_id", "model"], "full_outer")
+        filled = filled.withColumn("entries", F.coalesce("entries", F.array().cast(filled.schema["entries"].dataType)))
+    highest = co.freq.select("product_id").orderBy(F.desc("product_id")).limit(k + 1)
+    pool = highest.agg(F.sort_array(F.collect_list("product_id"), asc=False)).scalar()
+    free = F.filter("pool", lambda i: (i != F.col("item_id")) & ~F.array_contains("entries.recommended_id", i))
+    n = F.size("entries")
+    score = {"rank_score": F.lit(0.0), "stored_score": F.lit(0.0).cast("float")}
+
+    def entry(product: Column, place: Column) -> Column:
+        known = {"recommended_id": product, "rank_item": n + place + 1} | score
+        return F.struct(*[known[c].alias(c) for c in values])
+
+    short = F.col("model").isin(models) & (n < k)
+    more = F.transform(F.slice(free, F.lit(1), F.greatest(F.lit(k) - n, F.lit(0))), entry)
+    whole = F.when(short, F.concat("entries", more)).otherwise(F.col("entries"))
+    return filled.withColumn("pool", pool).select("model", "item_id", F.inline(whole))
+
+
 def _pmi_padding(catalogue: DataFrame, scored: DataFrame, observed: DataFrame, k: int) -> DataFrame:
     """pmi: a seed with fewer than k positive pairs needs the k+1+d highest ids, d being
     its negative pairs. The deepest pool decides the plan: up to POOL_BROADCAST_LIMIT ids
@@ -181,20 +210,8 @@ def variant_lists(
     })
     parts = [scored]
 
-    # Observed pairs score above 0 here, so only seeds with fewer than k neighbours pad,
-    # from the k+1 highest ids.
     popular = {name: p for name, (m, p) in variants.items() if m == "hybrid" and p.lam != 1}
     popularity_free = [name for name, (m, _) in variants.items() if m != "pmi" and name not in popular]
-    if popularity_free:
-        degree = observed.groupBy("item_id").agg(F.count(F.lit(1)).alias("deg"))
-        if thresholded:
-            seeds = degree.filter(F.col("deg") < k)
-        else:
-            seeds = co.freq.select(F.col("product_id").alias("item_id")).join(degree, "item_id", "left")
-            seeds = seeds.filter(F.coalesce(F.col("deg"), F.lit(0)) < k)
-        pad = pad_from_pool(seeds.select("item_id", F.lit(k + 1).alias("n_slots")), _id_pool(catalogue, k + 1), observed)
-        parts.append(_for_models(pad, popularity_free))
-
     if popular:
         # Popularity orders the pool alike for every weight; only the scores differ.
         pool = first_rows(catalogue, [F.desc("f_j"), F.desc("recommended_id")], k + 1, "slot")
@@ -215,6 +232,9 @@ def variant_lists(
         cands = cands.unionByName(part)
     lists = rank_candidates(cands, k)
     lists = keep_eligible(lists, threshold) if thresholded else lists
+    if popularity_free:
+        # Observed pairs score above 0 here, so unobserved ones come last.
+        lists = fill_up(lists, co, k, popularity_free, every_product=not thresholded)
     return lists.select("model", *LIST_COLUMNS, *(["stored_score"] if with_stored else []))
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cartwise.config import Params
 from cartwise.operators import baskets as B
 from cartwise.operators import evaluation as E
+from cartwise.operators import ranking as R
 from cartwise.operators import scores as S
 from cartwise.plans.inputs import cooccurrence_before, shared_cooccurrence
 
+from helpers import lists_by_seed
 from test_plan_shapes import plan_text
 
 
@@ -99,3 +101,17 @@ def test_changed_pairs_are_built_once(bk):
 def test_hits_are_looked_up_by_compiled_code(spark, bk):
     lists = spark.createDataFrame([("co", 1, 2, 1), ("co", 1, 3, 2)], "model string, item_id long, recommended_id long, rank_item int")
     assert "lambda" not in plan_text(E.case_hits(lists, bk, 3)) + plan_text(E.compare_models(lists, bk, 3))
+
+
+@pytest.mark.parametrize("thresholded", [True, False])
+def test_short_lists_are_filled_without_reading_the_pairs_again(bk, thresholded):
+    lists = R.model_lists(shared_cooccurrence(bk), "co", Params(k=30), thresholded)
+    assert plan_text(lists).count("ReadSchema: struct<item_id") == 1
+    products = {r[0] for r in bk.select("product_id").distinct().collect()}
+    found = lists_by_seed(lists)
+    assert set(found) == products
+    for seed, entries in found.items():
+        n = sum(score > 0 for _, score in entries)
+        bought = {item for item, _ in entries[:n]}
+        rest = sorted(products - bought - {seed}, reverse=True)
+        assert entries[n:] == [(item, 0.0) for item in rest[:30 - n]]
