@@ -7,6 +7,8 @@ The header's customer wins over the line's. Exact repeats collapse to one row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +32,32 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(is_valid_line(lines))
 
 
-def order_lines(lines: DataFrame, headers: DataFrame, status: str = ACCEPTED_STATUS) -> DataFrame:
+# Raw lines that one task checks. A task keeps its lines in memory until repeats are removed.
+LINES_PER_TASK = 500_000
+
+
+def line_tasks(lines: DataFrame) -> int | None:
+    """How many tasks these raw lines need, or None if the usual number will do."""
+    n_tasks = math.ceil(lines.count() / LINES_PER_TASK)
+    return n_tasks if n_tasks > lines.sparkSession.sparkContext.defaultParallelism else None
+
+
+def order_lines(
+    lines: DataFrame, headers: DataFrame, status: str = ACCEPTED_STATUS, n_tasks: int | None = None
+) -> DataFrame:
     """Accepted order lines: (order_id, product_id, prod_qty, customer_id, dt, status).
 
     The status comparison is exact, so differently cased or padded statuses are rejected.
     The filter reaches the header scan, and the inner join drops lines with no header.
+    `n_tasks`, if given, is the number of tasks that join the lines and remove repeats.
     """
     heads = headers.filter(F.col("status") == F.lit(status)).select(
         "order_id", F.col("customer_id").alias("header_customer_id"), "status"
     )
-    joined = valid_lines(lines).join(heads, "order_id", "inner")
+    valid = valid_lines(lines)
+    if n_tasks is not None:
+        valid, heads = valid.repartition(n_tasks, "order_id"), heads.repartition(n_tasks, "order_id")
+    joined = valid.join(heads, "order_id", "inner")
     return joined.select(
         "order_id",
         "product_id",

@@ -17,7 +17,7 @@ from cartwise.sources.tables import CATALOGUE_TABLE, OrderTables, read_catalogue
 def accepted_lines(spark: SparkSession, root: str | OrderTables) -> DataFrame:
     """Accepted order lines of the tables under `root`, or of order tables given as DataFrames."""
     lines, headers = read_order_tables(spark, root)
-    return L.order_lines(lines, headers)
+    return L.order_lines(lines, headers, n_tasks=L.line_tasks(lines))
 
 
 def catalogue(spark: SparkSession, root: str | OrderTables) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from cartwise.config import Params
 from cartwise.operators import baskets as B
 from cartwise.operators import evaluation as E
+from cartwise.operators import lines as L
 from cartwise.operators import ranking as R
 from cartwise.operators import scores as S
-from cartwise.plans.inputs import cooccurrence_before, shared_cooccurrence
+from cartwise.plans.inputs import accepted_lines, cooccurrence_before, shared_cooccurrence
+from cartwise.sources.tables import OrderTables
 
-from helpers import lists_by_seed
+from helpers import headers, lists_by_seed, raw_lines, rows
 from test_plan_shapes import plan_text
 
 
@@ -115,3 +117,15 @@ def test_short_lists_are_filled_without_reading_the_pairs_again(bk, thresholded)
         bought = {item for item, _ in entries[:n]}
         rest = sorted(products - bought - {seed}, reverse=True)
         assert entries[n:] == [(item, 0.0) for item in rest[:30 - n]]
+
+
+def test_lines_are_checked_in_tasks_of_bounded_size(spark, monkeypatch):
+    # Invented lines: every order holds one product twice and another once.
+    lines = raw_lines(spark, [(o, p, 1, 7) for o in range(50) for p in (1, 1, 2)])
+    tables = OrderTables(lines, headers(spark, [(o, 7, "wc-processing") for o in range(50)]))
+    assert L.line_tasks(lines) is None
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(L, "LINES_PER_TASK", 150 / n_tasks)
+    accepted = accepted_lines(spark, tables)
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_text(accepted)
+    assert rows(accepted, "order_id", "product_id") == [(o, p) for o in range(50) for p in (1, 2)]
